@@ -13,8 +13,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hyetos.operators import extremes, records
+from hyetos.operators import basins, design, extremes, frequency, records, runoff, scaling, statistics, status
 from hyetos.settings import DEFAULTS, Settings
 from hyetos.sources.tables import ensure_checkpoint_dir, read_table
 
@@ -30,6 +31,7 @@ class Network:
         basins: DataFrame | None = None,
         manifest_log: DataFrame | None = None,
         settings: Settings = DEFAULTS,
+        cut_lineage: bool = True,
     ) -> None:
         self.spark = spark
         self.gauge_days = gauge_days
@@ -37,10 +39,12 @@ class Network:
         self.basins_raw = basins
         self.manifest_log = manifest_log
         self.settings = settings
-        self._materialized: dict[str, DataFrame] = {}
+        self.cut_lineage = cut_lineage
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Network:
+    def from_folder(
+        cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, cut_lineage: bool = True
+    ) -> Network:
         return cls(
             spark,
             read_table(spark, folder, "gauge_days"),
@@ -48,19 +52,24 @@ class Network:
             read_table(spark, folder, "basins"),
             read_table(spark, folder, "manifest_log"),
             settings,
+            cut_lineage,
         )
 
     def with_settings(self, settings: Settings) -> Network:
-        return Network(self.spark, self.gauge_days, self.gauge_files, self.basins_raw, self.manifest_log, settings)
+        return Network(
+            self.spark, self.gauge_days, self.gauge_files, self.basins_raw, self.manifest_log, settings, self.cut_lineage
+        )
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Reliable checkpoint of a small derived table (station-year grain or coarser).
 
-    def materialize(self, *names: str) -> Network:
-        """Checkpoint the named layers (reliably, in the shared checkpoint folder)."""
+        Later layers then plan against a short lineage, and a lost executor
+        re-reads the checkpoint instead of recomputing the hourly work.
+        """
+        if not self.cut_lineage:
+            return df
         ensure_checkpoint_dir(self.spark)
-        for name in names:
-            df = getattr(self, name)
-            self._materialized[name] = df.checkpoint(eager=True)
-            self.__dict__[name] = self._materialized[name]
-        return self
+        return df.checkpoint(eager=True)
 
     # -- records -----------------------------------------------------------
     @cached_property
@@ -82,7 +91,7 @@ class Network:
     # -- years and maxima ----------------------------------------------------
     @cached_property
     def years(self) -> DataFrame:
-        return extremes.year_completeness(extremes.station_years(self.days, self.settings), self.settings)
+        return self._cut(extremes.year_completeness(extremes.station_years(self.days, self.settings), self.settings))
 
     @cached_property
     def maxima(self) -> DataFrame:
@@ -102,4 +111,155 @@ class Network:
 
     @cached_property
     def ams(self) -> DataFrame:
-        return extremes.annual_maxima(self.maxima, self.ams_ok)
+        return self._cut(extremes.annual_maxima(self.maxima, self.ams_ok))
+
+    # -- descriptive statistics ----------------------------------------------
+    @cached_property
+    def value_counts(self) -> DataFrame:
+        return statistics.value_counts(self.days)
+
+    @cached_property
+    def descriptive(self) -> DataFrame:
+        return statistics.descriptive_stats(self.days, self.value_counts)
+
+    @cached_property
+    def l_moments(self) -> DataFrame:
+        return statistics.l_moments(self.value_counts)
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return statistics.block_aggregate(self.days, self.settings)
+
+    @cached_property
+    def scale_stats(self) -> DataFrame:
+        return statistics.scale_stats(self.value_counts, self.blocks)
+
+    @cached_property
+    def lag1(self) -> DataFrame:
+        return statistics.lag1_autocorrelation(self.days, self.blocks)
+
+    @cached_property
+    def qc(self) -> DataFrame:
+        return statistics.qc_report(self.years)
+
+    # -- frequency analysis --------------------------------------------------
+    @cached_property
+    def ams_lmom(self) -> DataFrame:
+        return frequency.ams_l_moments(self.ams)
+
+    @cached_property
+    def gev_lmom(self) -> DataFrame:
+        return frequency.gev_fit_lmom(self.ams_lmom, self.settings)
+
+    @cached_property
+    def gev_mle(self) -> DataFrame:
+        return frequency.gev_fit_mle(self.ams, self.gev_lmom, self.settings)
+
+    @cached_property
+    def gev(self) -> DataFrame:
+        """The fits the run uses, by the configured method."""
+        if self.settings.fit_method == "mle":
+            return self.gev_mle.select("station_id", "duration_hr", "n_years", "mu", "sigma", "xi")
+        return self.gev_lmom
+
+    @cached_property
+    def gev_ok(self) -> DataFrame:
+        return frequency.stations_with_all_durations(self.gev, self.settings)
+
+    @cached_property
+    def idf(self) -> DataFrame:
+        return self._cut(frequency.idf_table(self.gev, self.settings))
+
+    # -- scaling -------------------------------------------------------------
+    @cached_property
+    def log_moments(self) -> DataFrame:
+        return scaling.log_moments(self.ams)
+
+    @cached_property
+    def scaling(self) -> DataFrame:
+        return scaling.moment_scaling(self.log_moments)
+
+    @cached_property
+    def scaling_class(self) -> DataFrame:
+        return scaling.scaling_class(self.scaling)
+
+    # -- design storm and runoff ---------------------------------------------
+    @cached_property
+    def interp(self) -> DataFrame:
+        return design.idf_interpolation(self.idf, self.settings)
+
+    @cached_property
+    def storm(self) -> DataFrame:
+        return self._cut(design.design_storm(self.interp, self.settings))
+
+    @cached_property
+    def storm_metrics(self) -> DataFrame:
+        return design.design_storm_metrics(self.storm, self.interp, self.settings)
+
+    @cached_property
+    def storm_ok(self) -> DataFrame:
+        return self.storm_metrics.where("mass_ok").select("station_id")
+
+    @cached_property
+    def basin_scan(self) -> DataFrame:
+        return basins.basin_table_scan(self.basins_raw, self.settings)
+
+    @cached_property
+    def basin_valid(self) -> DataFrame:
+        return basins.basin_validation(self.basin_scan, self.settings)
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        """Every distinct station id of the file listing."""
+        return self.gauge_files.select("station_id").distinct()
+
+    @cached_property
+    def basin_lookup(self) -> DataFrame:
+        return basins.basin_lookup(self.stations, self.basin_valid)
+
+    @cached_property
+    def run_basins(self) -> DataFrame:
+        """(station, basin) rows the runoff stage routes, for stations with a storm."""
+        mode = self.settings.basin_source
+        if mode == "table":
+            rows = self.basin_lookup.where(F.col("error").isNull()).select(
+                "station_id", "basin", "area_km2", "cn", "tc_hr"
+            )
+            return rows.join(self.storm_ok, "station_id", "left_semi")
+        return basins.basin_scenarios(self.storm_ok, mode, self.settings.amc)
+
+    @cached_property
+    def routed(self) -> dict[str, DataFrame]:
+        return runoff.route(self.storm.join(self.storm_ok, "station_id", "left_semi"), self.run_basins, self.settings)
+
+    @cached_property
+    def runoff_ok(self) -> DataFrame:
+        """Stations whose every basin routes without error and conserves volume."""
+        m = self.routed["metrics"].where("volume_ok").groupBy("station_id").agg(F.count(F.lit(1)).alias("n_ok"))
+        want = self.run_basins.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_want"))
+        failed_lookup = (
+            self.basin_lookup.where(F.col("error").isNotNull()).select("station_id")
+            if self.settings.basin_source == "table"
+            else None
+        )
+        ok = want.join(m, "station_id").where(F.col("n_ok") == F.col("n_want")).select("station_id")
+        if failed_lookup is not None:
+            ok = ok.join(failed_lookup, "station_id", "left_anti")
+        return ok
+
+    # -- stage audit ---------------------------------------------------------
+    @cached_property
+    def stage_flags(self) -> DataFrame:
+        return status.stage_flags(
+            self.stations,
+            self.valid_files.select("station_id").distinct(),
+            self.descriptive_ok,
+            self.ams_ok,
+            self.gev_ok,
+            self.storm_ok,
+            self.runoff_ok,
+        )
+
+    @cached_property
+    def stage_status(self) -> DataFrame:
+        return status.stage_status(self.stage_flags)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -37,3 +38,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, reusing the configured folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         work_dir(spark, "checkpoint")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Jobs with Pandas functions run library code in executor processes; the
+    package is zipped once per application into a folder made for it and
+    added with ``addPyFile``, so executors on any host can import it.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import hyetos
+
+    root = os.path.dirname(os.path.abspath(hyetos.__file__))
+    out = tempfile.mkdtemp(prefix="hyetos-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "hyetos"), "zip", os.path.dirname(root), "hyetos")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
