@@ -13,38 +13,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lanczos approximation of the gamma function, g = 7 and nine coefficients
-# (the widely published set; relative error about 1e-15 for real arguments).
-LANCZOS_G = 7.0
-LANCZOS_COEFFS = (
-    0.99999999999980993,
-    676.5203681218851,
-    -1259.1392167224028,
-    771.32342877765313,
-    -176.61503916999185,
-    12.507343278686905,
-    -0.13857109526572012,
-    9.9843695780195716e-6,
-    1.5056327351493116e-7,
-)
 # Euler-Mascheroni constant.
 EULER_GAMMA = 0.5772156649015329
+# Stirling series for ln Gamma(w): coefficients of w^-1, w^-3, w^-5, w^-7, w^-9
+# (B_2k / (2k (2k - 1)) for k = 1..5).
+STIRLING_COEFFS = (1.0 / 12.0, -1.0 / 360.0, 1.0 / 1260.0, -1.0 / 1680.0, 1.0 / 1188.0)
+_SHIFT = 10
 
 
-def _lanczos(z: Column) -> Column:
-    """Gamma(z) for z >= 0.5."""
-    x = z - 1.0
-    a = F.lit(LANCZOS_COEFFS[0])
-    for i, c in enumerate(LANCZOS_COEFFS[1:], start=1):
-        a = a + F.lit(c) / (x + float(i))
-    t = x + LANCZOS_G + 0.5
-    return math.sqrt(2 * math.pi) * F.pow(t, x + 0.5) * F.exp(-t) * a
+def _gamma_positive(z: Column) -> Column:
+    """Gamma(z) for z > 0: Stirling's series at z + 10, divided by z (z+1) ... (z+9)."""
+    w = z + float(_SHIFT)
+    series = F.lit(0.0)
+    for k, c in enumerate(STIRLING_COEFFS):
+        series = series + F.lit(c) / F.pow(w, float(2 * k + 1))
+    log_gamma_w = (w - 0.5) * F.log(w) - w + 0.5 * math.log(2 * math.pi) + series
+    product = F.lit(1.0)
+    for i in range(_SHIFT):
+        product = product * (z + float(i))
+    return F.exp(log_gamma_w) / product
 
 
 def gamma(z: Column) -> Column:
-    """Gamma function of a double column, using reflection below 0.5."""
-    reflected = F.lit(math.pi) / (F.sin(F.lit(math.pi) * z) * _lanczos(1.0 - z))
-    return F.when(z < 0.5, reflected).otherwise(_lanczos(z))
+    """Gamma function of a double column (relative error about 1e-14), reflection for z <= 0."""
+    reflected = F.lit(math.pi) / (F.sin(F.lit(math.pi) * z) * _gamma_positive(1.0 - z))
+    return F.when(z > 0, _gamma_positive(z)).otherwise(reflected)
 
 
 def clean_double(c: Column) -> Column:
