@@ -3,9 +3,10 @@
 A :class:`Network` wires the operators into one plan per request. Each layer
 is built once per instance and reused by every output that needs it, so a job
 that reports several results from the same records shares their scans and
-shuffles (Spark reuses identical exchanges within a plan). ``materialize``
-cuts the lineage of the expensive layers with reliable checkpoints in the
-shared checkpoint folder, for multi-output runs.
+shuffles (Spark reuses identical exchanges within a plan). Small derived
+layers (station-years, annual maxima, IDF, storms) are written once to the
+shared checkpoint folder and read back, which cuts the lineage for every
+later layer.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hyetos.operators import basins, design, extremes, frequency, records, runoff, scaling, statistics, status
 from hyetos.settings import DEFAULTS, Settings
-from hyetos.sources.tables import ensure_checkpoint_dir, read_table
+from hyetos.sources.tables import read_table, work_dir
 
 
 class Network:
@@ -60,16 +61,19 @@ class Network:
             self.spark, self.gauge_days, self.gauge_files, self.basins_raw, self.manifest_log, settings, self.cut_lineage
         )
 
-    def _cut(self, df: DataFrame) -> DataFrame:
-        """Reliable checkpoint of a small derived table (station-year grain or coarser).
+    def _cut(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a small derived table (station-year grain or coarser) and read it back.
 
-        Later layers then plan against a short lineage, and a lost executor
-        re-reads the checkpoint instead of recomputing the hourly work.
+        The table goes to a fresh folder under the session's shared checkpoint
+        folder. Later layers then plan against a short lineage, scans of it
+        prune columns, and a lost executor re-reads the file instead of
+        recomputing the hourly work.
         """
         if not self.cut_lineage:
             return df
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = work_dir(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # -- records -----------------------------------------------------------
     @cached_property
@@ -91,7 +95,7 @@ class Network:
     # -- years and maxima ----------------------------------------------------
     @cached_property
     def years(self) -> DataFrame:
-        return self._cut(extremes.year_completeness(extremes.station_years(self.days, self.settings), self.settings))
+        return self._cut(extremes.year_completeness(extremes.station_years(self.days, self.settings), self.settings), "years")
 
     @cached_property
     def maxima(self) -> DataFrame:
@@ -111,7 +115,7 @@ class Network:
 
     @cached_property
     def ams(self) -> DataFrame:
-        return self._cut(extremes.annual_maxima(self.maxima, self.ams_ok))
+        return self._cut(extremes.annual_maxima(self.maxima, self.ams_ok), "ams")
 
     # -- descriptive statistics ----------------------------------------------
     @cached_property
@@ -168,7 +172,7 @@ class Network:
 
     @cached_property
     def idf(self) -> DataFrame:
-        return self._cut(frequency.idf_table(self.gev, self.settings))
+        return self._cut(frequency.idf_table(self.gev, self.settings), "idf")
 
     # -- scaling -------------------------------------------------------------
     @cached_property
@@ -190,7 +194,7 @@ class Network:
 
     @cached_property
     def storm(self) -> DataFrame:
-        return self._cut(design.design_storm(self.interp, self.settings))
+        return self._cut(design.design_storm(self.interp, self.settings), "storm")
 
     @cached_property
     def storm_metrics(self) -> DataFrame:

@@ -1,0 +1,5 @@
+"""No streaming jobs: every analysis runs in batch over a fixed set of files.
+
+New or re-delivered station files are handled incrementally by the run
+manifest (see ``hyetos.plans.runs``), which skips stations already finished.
+"""
