@@ -33,7 +33,7 @@ def neg_loglik(params: np.ndarray, x: np.ndarray) -> float:
     return float(n * log_sigma + (1.0 + 1.0 / xi) * lz.sum() + np.exp(-lz / xi).sum())
 
 
-def _nelder_mead(f, x0: np.ndarray, step: np.ndarray, tol: float = 1e-13, max_iter: int = 4000):
+def _nelder_mead(f, x0: np.ndarray, step: np.ndarray, tol: float = 1e-12, max_iter: int = 2000):
     dim = x0.size
     simplex = [x0] + [x0 + np.eye(dim)[i] * step[i] for i in range(dim)]
     values = [f(p) for p in simplex]
@@ -83,7 +83,6 @@ def fit(x: np.ndarray, start: tuple[float, float, float] | None = None) -> tuple
         starts.append(np.array([start[0], math.log(start[1]), start[2]]))
     g_sigma = sd * math.sqrt(6.0) / math.pi
     starts.append(np.array([x.mean() - _EULER * g_sigma, math.log(g_sigma), 0.1]))
-    starts.append(np.array([x.mean() - _EULER * g_sigma, math.log(g_sigma), -0.1]))
 
     def f(p):
         return neg_loglik(p, x)
@@ -93,12 +92,12 @@ def fit(x: np.ndarray, start: tuple[float, float, float] | None = None) -> tuple
         if not math.isfinite(f(s)):
             continue
         p, v = s, f(s)
-        for _ in range(8):
+        for _ in range(4):
             step = np.array([0.1 * sd, 0.1, 0.05])
             p_new, v_new = _nelder_mead(f, p, step)
             improved = v - v_new
             p, v = p_new, v_new
-            if improved < 1e-12:
+            if improved < 1e-10:
                 break
         if v < best_v:
             best_p, best_v = p, v

@@ -22,8 +22,8 @@ from hyetos.sources.manifest import manifest_scan as scan_manifest
 from hyetos.sources.tables import read_table
 
 
-def _net(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> Network:
-    return Network.from_folder(spark, tables_dir, settings)
+def _net(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS, share_days: bool = False) -> Network:
+    return Network.from_folder(spark, tables_dir, settings, share_days=share_days)
 
 
 # -- files and records ---------------------------------------------------------
@@ -98,7 +98,7 @@ def station_inspect_of(net: Network) -> DataFrame:
 
 
 def station_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_inspect_of(_net(spark, tables_dir))
+    return station_inspect_of(_net(spark, tables_dir, share_days=True))
 
 
 # -- windows -------------------------------------------------------------------
@@ -128,15 +128,15 @@ def l_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def block_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _net(spark, tables_dir).blocks
+    return _net(spark, tables_dir, share_days=True).blocks
 
 
 def scale_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _net(spark, tables_dir).scale_stats
+    return _net(spark, tables_dir, share_days=True).scale_stats
 
 
 def lag1_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _net(spark, tables_dir).lag1
+    return _net(spark, tables_dir, share_days=True).lag1
 
 
 def descriptive_profile_of(net: Network) -> DataFrame:
@@ -167,7 +167,7 @@ def descriptive_profile_of(net: Network) -> DataFrame:
 
 
 def descriptive_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return descriptive_profile_of(_net(spark, tables_dir))
+    return descriptive_profile_of(_net(spark, tables_dir, share_days=True))
 
 
 # -- annual maxima -------------------------------------------------------------
@@ -467,7 +467,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per station (failed ones included) with every stage's scalars."""
-    net = _net(spark, tables_dir)
+    net = _net(spark, tables_dir, share_days=True)
     lists = status_ops.stage_lists(net.stage_flags)
     return runs.summary_table(net).join(lists, "station_id").select(
         F.lit(net.settings.config_hash()).alias("config_hash"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ class Network:
         manifest_log: DataFrame | None = None,
         settings: Settings = DEFAULTS,
         cut_lineage: bool = True,
+        share_days: bool = False,
     ) -> None:
         self.spark = spark
         self.gauge_days = gauge_days
@@ -41,10 +43,16 @@ class Network:
         self.manifest_log = manifest_log
         self.settings = settings
         self.cut_lineage = cut_lineage
+        self.share_days = share_days
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, cut_lineage: bool = True
+        cls,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        cut_lineage: bool = True,
+        share_days: bool = False,
     ) -> Network:
         return cls(
             spark,
@@ -54,11 +62,19 @@ class Network:
             read_table(spark, folder, "manifest_log"),
             settings,
             cut_lineage,
+            share_days,
         )
 
     def with_settings(self, settings: Settings) -> Network:
         return Network(
-            self.spark, self.gauge_days, self.gauge_files, self.basins_raw, self.manifest_log, settings, self.cut_lineage
+            self.spark,
+            self.gauge_days,
+            self.gauge_files,
+            self.basins_raw,
+            self.manifest_log,
+            settings,
+            self.cut_lineage,
+            self.share_days,
         )
 
     def _cut(self, df: DataFrame, name: str) -> DataFrame:
@@ -90,7 +106,17 @@ class Network:
 
     @cached_property
     def days(self) -> DataFrame:
-        return records.station_days(self.kept, self.settings)
+        """The dense day grid; persisted (memory, then disk) when several reports branch from it.
+
+        Branches that need different columns cannot share one shuffle, so a
+        report that fans out (statistics at seven scales, profiles, full runs)
+        computes the grid once and reads it back; lost blocks are recomputed
+        from lineage.
+        """
+        days = records.station_days(self.kept, self.settings)
+        if self.share_days:
+            days = days.persist(StorageLevel.MEMORY_AND_DISK)
+        return days
 
     # -- years and maxima ----------------------------------------------------
     @cached_property

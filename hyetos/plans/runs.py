@@ -58,7 +58,7 @@ def restrict(net: Network, stations: DataFrame) -> Network:
     """The same network limited to the given stations' files and rows."""
     files = net.gauge_files.join(stations.select("station_id"), "station_id", "left_semi")
     days = net.gauge_days.join(files.select("source_file"), "source_file", "left_semi")
-    return Network(net.spark, days, files, net.basins_raw, net.manifest_log, net.settings, net.cut_lineage)
+    return Network(net.spark, days, files, net.basins_raw, net.manifest_log, net.settings, net.cut_lineage, net.share_days)
 
 
 def _stamp(df: DataFrame, config_hash: str, run_id: str) -> DataFrame:
@@ -134,14 +134,14 @@ def station_run(
     out_dir = out_dir or work_dir(spark, "station_run")
     run_id = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     config_hash = settings.config_hash()
-    full = Network.from_folder(spark, tables_dir, settings)
+    full = Network.from_folder(spark, tables_dir, settings, share_days=True)
     files = first_n_files(full.gauge_files, limit)
     if resume:
         todo = incremental_stations(files, full.manifest_log)
     else:
         todo = files.select("station_id").distinct()
     limited_files = full.gauge_files.join(files.select("source_file"), "source_file", "left_semi")
-    base = Network(spark, full.gauge_days, limited_files, full.basins_raw, full.manifest_log, settings)
+    base = Network(spark, full.gauge_days, limited_files, full.basins_raw, full.manifest_log, settings, share_days=True)
     net = restrict(base, todo)
     tables = {
         "ams": net.ams,
@@ -208,7 +208,7 @@ def run_summary(spark: SparkSession, tables_dir: str, settings: Settings = DEFAU
 def station_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """One folder per station with CSV files of its long results; returns what was written."""
     out_dir = out_dir or work_dir(spark, "station_csv")
-    net = Network.from_folder(spark, tables_dir, settings)
+    net = Network.from_folder(spark, tables_dir, settings, share_days=True)
     tables = {
         "ams": net.ams,
         "idf": net.idf,
