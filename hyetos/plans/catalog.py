@@ -19,7 +19,7 @@ from hyetos.plans import runs
 from hyetos.plans.network import Network
 from hyetos.settings import DEFAULTS, SINGLE_BASIN, Settings
 from hyetos.sources.manifest import manifest_scan as scan_manifest
-from hyetos.sources.tables import read_table
+from hyetos.sources.tables import read_table, work_dir
 
 
 def _net(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS, share_days: bool = False) -> Network:
@@ -371,9 +371,19 @@ def peak_flow_amc_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def scenario_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flood peaks of every station's design storm on the three archetype catchments."""
-    net = _net(spark, tables_dir, DEFAULTS.with_(basin_source="scenarios"))
+    settings = DEFAULTS.with_(basin_source="scenarios")
+    net = _net(spark, tables_dir, settings)
+    ok = net.runoff_ok
+    summary = net.run_basins.join(ok, "station_id", "left_semi").groupBy("station_id").agg(
+        F.count(F.lit(1)).cast("int").alias("runoff__n_basins")
+    )
+    runs.write_tables(
+        {"hydrograph": net.routed["hydrograph"].join(ok, "station_id", "left_semi"), "summary": summary},
+        work_dir(spark, "scenario_screening"),
+        settings.config_hash(),
+    )
     m = net.routed["metrics"].join(net.routed["losses"], ["station_id", "basin"])
-    return m.join(net.runoff_ok, "station_id", "left_semi").select(
+    return m.join(ok, "station_id", "left_semi").select(
         "station_id",
         "basin",
         "peak_q_cms",
@@ -400,6 +410,12 @@ def catchment_runoff(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(~F.col("volume_ok"), "volume")
     )
     good = error.isNull()
+    clean = j.where(good).select("station_id")
+    runs.write_tables(
+        {"hydrograph": net.routed["hydrograph"].join(clean, "station_id", "left_semi")},
+        work_dir(spark, "catchment_runoff"),
+        net.settings.config_hash(),
+    )
     return j.select(
         "station_id",
         "basin",

@@ -205,6 +205,14 @@ def run_summary(spark: SparkSession, tables_dir: str, settings: Settings = DEFAU
     ).select("matched", "skipped", "ok", "failed", F.lit(settings.config_hash()).alias("config_hash"))
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str, config_hash: str) -> str:
+    """Append result tables under ``out_dir/<name>/run_id=<id>``, stamped with the settings hash."""
+    run_id = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    for name, df in tables.items():
+        _stamp(df, config_hash, run_id).write.mode("append").partitionBy("run_id").parquet(os.path.join(out_dir, name))
+    return run_id
+
+
 def station_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """One folder per station with CSV files of its long results; returns what was written."""
     out_dir = out_dir or work_dir(spark, "station_csv")
