@@ -175,3 +175,79 @@ ANNUAL_MAXIMA_SQL = f"""
 WITH {_CLEAN_HOURS}, {_YEARS}, {_WINDOWS}, {_AMS}
 SELECT station_id, duration_hr, year, depth_mm, window_completeness, end_time FROM ams
 """
+
+DAILY_TOTALS_SQL = f"""
+WITH {_CLEAN_HOURS}
+SELECT station_id, CAST(ts AS DATE) AS day,
+       CAST(sum(CAST(precip_mm AS DECIMAL(18, 6))) AS DOUBLE) AS total_mm,
+       CAST(count(precip_mm) AS INTEGER) AS n_observed
+FROM hourly GROUP BY station_id, CAST(ts AS DATE)
+"""
+
+DESCRIPTIVE_STATS_SQL = f"""
+WITH {_CLEAN_HOURS}
+SELECT station_id, count(precip_mm) AS n_valid, avg(precip_mm) AS mean_mm,
+       var_samp(precip_mm) AS variance, stddev_samp(precip_mm) AS std_mm,
+       CASE WHEN avg(precip_mm) <> 0 THEN stddev_samp(precip_mm) / avg(precip_mm) END AS cv,
+       count(*) FILTER (WHERE precip_mm = 0) / count(precip_mm) AS prob_dry
+FROM hourly GROUP BY station_id
+"""
+
+STATION_FILE_COLLISIONS_SQL = """
+SELECT station_id, count(*) AS n_files, list_sort(list(source_file)) AS files, min(source_file) AS first_file
+FROM gauge_files GROUP BY station_id HAVING count(*) >= 2
+"""
+
+_BASIN_SCAN = """
+scan AS (
+    SELECT station_id, region, area_km2, cn,
+           CASE WHEN tc_hr IS NOT NULL THEN tc_hr
+                WHEN length_m IS NOT NULL AND slope IS NOT NULL AND length_m > 0 AND slope > 0
+                THEN 0.0195 * pow(length_m, 0.77) * pow(slope, -0.385) / 60 END AS tc_hr,
+           CASE WHEN tc_hr IS NOT NULL THEN 'given'
+                WHEN length_m IS NOT NULL AND slope IS NOT NULL AND length_m > 0 AND slope > 0
+                THEN 'kirpich' END AS tc_source,
+           coalesce(label, station_id) AS basin,
+           CASE WHEN tc_hr IS NULL AND length_m IS NOT NULL AND slope IS NOT NULL
+                     AND NOT (length_m > 0 AND slope > 0) THEN 'bad_length_slope' END AS load_error
+    FROM basins
+)"""
+
+BASIN_TABLE_SCAN_SQL = f"""
+WITH {_BASIN_SCAN}
+SELECT * FROM scan
+"""
+
+# Validation at the default wetness class (II) and time step 0.25 h.
+BASIN_VALIDATION_SQL = f"""
+WITH {_BASIN_SCAN}
+SELECT station_id, basin, area_km2, cn, tc_hr, 0.125 + 0.6 * tc_hr AS tp_hr,
+       CASE WHEN load_error IS NOT NULL THEN load_error
+            WHEN tc_hr IS NULL THEN 'no_tc'
+            WHEN area_km2 IS NULL OR area_km2 < 0.05 OR area_km2 > 250 THEN 'area'
+            WHEN cn IS NULL OR cn < 30 OR cn > 98 THEN 'cn'
+            WHEN 0.125 + 0.6 * tc_hr < 0.5 THEN 'tp' END AS reason
+FROM scan
+"""
+
+_MANIFEST_OK = """
+ok_lines AS (
+    SELECT entry_id, json_extract_string(line, '$.station_id') AS station_id
+    FROM manifest_log
+    WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+      AND json_type(line, '$.station_id') = 'VARCHAR'
+      AND json_type(line, '$.ok') = 'BOOLEAN'
+      AND CAST(json_extract(line, '$.ok') AS BOOLEAN)
+)"""
+
+MANIFEST_SCAN_SQL = f"""
+WITH {_MANIFEST_OK}
+SELECT station_id, count(*) AS n_ok_lines, max(entry_id) AS last_entry_id FROM ok_lines GROUP BY station_id
+"""
+
+INCREMENTAL_STATIONS_SQL = f"""
+WITH {_MANIFEST_OK}
+SELECT station_id, count(*) AS n_files FROM gauge_files
+WHERE station_id NOT IN (SELECT station_id FROM ok_lines)
+GROUP BY station_id
+"""

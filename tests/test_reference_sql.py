@@ -44,3 +44,27 @@ def test_annual_maxima_and_gate(spark, data_dir, folder):
     )
     _same(net.gate.toPandas(), con.execute(reference_sql.AMS_YEAR_GATE_SQL).df(), ["station_id", "duration_hr"])
     _same(net.ams.toPandas(), con.execute(reference_sql.ANNUAL_MAXIMA_SQL).df(), ["station_id", "duration_hr", "year"])
+
+
+SIMPLE = {
+    "daily_totals": ["station_id", "day"],
+    "descriptive_stats": ["station_id"],
+    "station_file_collisions": ["station_id"],
+    "basin_table_scan": ["station_id", "basin", "area_km2"],
+    "basin_validation": ["station_id", "basin", "area_km2"],
+    "manifest_scan": ["station_id"],
+    "incremental_stations": ["station_id"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(SIMPLE))
+def test_reports_match_sql(spark, data_dir, name):
+    from hyetos.plans import catalog
+
+    path = os.path.join(data_dir, "sf0.01")
+    got = getattr(catalog, name)(spark, path).toPandas()
+    want = _duck(path).execute(getattr(reference_sql, name.upper() + "_SQL")).df()
+    if name == "station_file_collisions":
+        got["files"] = got["files"].map(list)
+        want["files"] = want["files"].map(list)
+    _same(got, want, SIMPLE[name])
