@@ -61,9 +61,19 @@ def restrict(net: Network, stations: DataFrame) -> Network:
     return Network(net.spark, days, files, net.basins_raw, net.manifest_log, net.settings, net.cut_lineage, net.share_days)
 
 
-def _stamp(df: DataFrame, config_hash: str, run_id: str) -> DataFrame:
+def _stamp(df: DataFrame, config_hash: str) -> DataFrame:
     rest = [c for c in df.columns if c not in ("config_hash", "run_id")]
-    return df.select(F.lit(config_hash).alias("config_hash"), F.lit(run_id).alias("run_id"), *rest)
+    return df.select(F.lit(config_hash).alias("config_hash"), *rest)
+
+
+def _append(df: DataFrame, out_dir: str, name: str, config_hash: str, run_id: str) -> None:
+    """Write one run's rows of a table into its own ``run_id=<id>`` folder.
+
+    A plain (unpartitioned) write into the run's folder leaves a schema-bearing
+    file even when the run has no rows, and readers see ``run_id`` as a
+    partition column of the table folder.
+    """
+    _stamp(df, config_hash).write.mode("overwrite").parquet(os.path.join(out_dir, name, f"run_id={run_id}"))
 
 
 def summary_table(net: Network) -> DataFrame:
@@ -136,8 +146,9 @@ def station_run(
     config_hash = settings.config_hash()
     full = Network.from_folder(spark, tables_dir, settings, share_days=True)
     files = first_n_files(full.gauge_files, limit)
+    log = full.manifest_log.unionByName(run_manifest(spark, out_dir))
     if resume:
-        todo = incremental_stations(files, full.manifest_log)
+        todo = incremental_stations(files, log)
     else:
         todo = files.select("station_id").distinct()
     limited_files = full.gauge_files.join(files.select("source_file"), "source_file", "left_semi")
@@ -151,7 +162,7 @@ def station_run(
         "scaling": net.scaling,
     }
     for name, df in tables.items():
-        _stamp(df, config_hash, run_id).write.mode("append").partitionBy("run_id").parquet(os.path.join(out_dir, name))
+        _append(df, out_dir, name, config_hash, run_id)
     lists = status_ops.stage_lists(net.stage_flags)
     n_stations = max(lists.count(), 1)
     elapsed = (time.time() - start) / n_stations
@@ -164,8 +175,8 @@ def station_run(
         F.lit(float(elapsed)).alias("elapsed_s"),
     )
     summary = summary_table(net).join(runs.select("station_id", "ok", "elapsed_s"), "station_id")
-    _stamp(summary, config_hash, run_id).write.mode("append").partitionBy("run_id").parquet(os.path.join(out_dir, "summary"))
-    _stamp(runs, config_hash, run_id).write.mode("append").partitionBy("run_id").parquet(os.path.join(out_dir, "runs"))
+    _append(summary, out_dir, "summary", config_hash, run_id)
+    _append(runs, out_dir, "runs", config_hash, run_id)
     # The manifest is written last: a run that stops earlier records nothing.
     errors = net.stage_status.where(F.col("status").isin("failed", "skipped")).groupBy("station_id").agg(
         F.collect_list(F.struct("stage", F.concat(F.col("stage"), F.lit(" "), F.col("status")).alias("error"))).alias("errors")
@@ -180,6 +191,17 @@ def station_run(
     )
 
 
+def run_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Manifest lines appended by earlier runs into ``out_dir`` (empty when none), as (entry_id, line)."""
+    path = os.path.join(out_dir, "manifest")
+    empty = spark.createDataFrame([], "entry_id long, line string")
+    if not os.path.isdir(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
+        return empty
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("f"))
+    # Entry order across appended runs: run folders sort by time, lines keep their file order.
+    return lines.select((F.lit(1 << 40) + F.monotonically_increasing_id()).alias("entry_id"), "line")
+
+
 def latest_results(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Rows of a result table from each station's latest recorded run only."""
     runs = spark.read.parquet(os.path.join(out_dir, "runs"))
@@ -209,7 +231,7 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, config_hash: str) -
     """Append result tables under ``out_dir/<name>/run_id=<id>``, stamped with the settings hash."""
     run_id = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     for name, df in tables.items():
-        _stamp(df, config_hash, run_id).write.mode("append").partitionBy("run_id").parquet(os.path.join(out_dir, name))
+        _append(df, out_dir, name, config_hash, run_id)
     return run_id
 
 
