@@ -225,9 +225,29 @@ def station_days(kept: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "cc",
         "last_obs",
     ).withColumn("year", F.year("day")).withColumn("month", F.month("day"))
+    days = days.select("*", *[_last_block(w, settings).alias(f"last_{label}") for label, w in SUB_DAILY_SCALES])
     lags = [F.lag(F.col(c), k).over(ordered).alias(f"{c}{k}") for k in (1, 2, 3) for c in ("cu", "cc")]
-    prev_last = F.last("last_obs", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    return days.select("*", *lags, prev_last.alias("prev_last"))
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    carried = [
+        F.last(f"last_{label}", ignorenulls=True).over(before).alias(f"prev_{label}") for label, _ in SUB_DAILY_SCALES
+    ]
+    prev_last = F.last("last_obs", ignorenulls=True).over(before)
+    return days.select("*", *lags, prev_last.alias("prev_last"), *carried)
+
+
+# Block scales that never cross midnight: label and width in hours.
+SUB_DAILY_SCALES = (("3h", 3), ("6h", 6), ("12h", 12), ("1D", 24))
+
+
+def block_value(w: int, b: int, settings: Settings = DEFAULTS) -> Column:
+    """Total (mm) of sub-daily block b of width w, NULL when its observed share is below the threshold."""
+    a, e = b * w, (b + 1) * w
+    observed = F.col("cc")[e] - F.col("cc")[a]
+    return F.when(observed / w >= settings.min_window_completeness, (F.col("cu")[e] - F.col("cu")[a]) / float(UNITS_PER_MM))
+
+
+def _last_block(w: int, settings: Settings) -> Column:
+    return F.coalesce(*[block_value(w, b, settings) for b in reversed(range(24 // w))])
 
 
 def gap_days(days: DataFrame) -> DataFrame:

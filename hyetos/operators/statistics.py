@@ -239,27 +239,77 @@ def scale_stats(vc: DataFrame, blocks: DataFrame) -> DataFrame:
     return hourly.select(*cols).unionByName(others.select(*cols))
 
 
-def lag1_autocorrelation(days: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Lag-one Pearson correlation of consecutive non-null values at each scale.
+def _pair_sums(days: DataFrame, values: list[Column], prev: Column) -> DataFrame:
+    """Per-day sums over pairs (previous non-null value, value) of a day's series.
 
-    Nulls are dropped first, so pairs bridge gaps. The window runs per
-    station and scale, whose length is bounded by the record's span.
+    ``prev`` is the last non-null value before the day, so pairs bridge gaps
+    and midnights. The running "previous" is built one projection per slot,
+    which keeps the generated code linear in the number of slots.
     """
-    series = scale_series(days, blocks).where(F.col("value").isNotNull())
-    w = Window.partitionBy("station_id", "scale").orderBy("t")
-    pairs = series.select("station_id", "scale", F.lag("value").over(w).alias("x"), F.col("value").alias("y"))
-    sums = pairs.groupBy("station_id", "scale").agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.count("x").alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum(F.when(F.col("x").isNotNull(), F.col("y"))).alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.when(F.col("x").isNotNull(), F.col("y") * F.col("y"))).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    m = len(values)
+    df = days.select("station_id", *[v.alias(f"_v{i}") for i, v in enumerate(values)], prev.alias("_p0"))
+    for i in range(1, m):
+        df = df.withColumn(f"_p{i}", F.coalesce(F.col(f"_v{i - 1}"), F.col(f"_p{i - 1}")))
+    zero = F.lit(0.0)
+
+    def total(term):
+        out = zero
+        for i in range(m):
+            x, y = F.col(f"_p{i}"), F.col(f"_v{i}")
+            out = out + F.when(x.isNotNull() & y.isNotNull(), term(x, y)).otherwise(zero)
+        return out
+
+    return df.select(
+        "station_id",
+        sum((F.when(F.col(f"_v{i}").isNotNull(), 1).otherwise(0) for i in range(m)), F.lit(0)).alias("n_values"),
+        total(lambda x, y: F.lit(1.0)).alias("n"),
+        total(lambda x, y: x).alias("sx"),
+        total(lambda x, y: y).alias("sy"),
+        total(lambda x, y: x * x).alias("sxx"),
+        total(lambda x, y: y * y).alias("syy"),
+        total(lambda x, y: x * y).alias("sxy"),
     )
-    r1 = pearson_from_sums(
-        F.col("n").cast("double"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy")
+
+
+_SUMS = ("n_values", "n", "sx", "sy", "sxx", "syy", "sxy")
+
+
+def lag1_autocorrelation(days: DataFrame, blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Lag-one Pearson correlation of consecutive non-null values at each scale.
+
+    Nulls are dropped first, so pairs bridge gaps. Scales up to one day are
+    paired inside each day row, with the last non-null value of the days
+    before carried by the station window; no hourly sort is needed. The 7-
+    and 15-day series are short and use a window over the block table.
+    """
+    from hyetos.operators.records import SUB_DAILY_SCALES, block_value
+
+    parts = [_pair_sums(days, [F.col("q")[i] for i in range(24)], F.col("prev_last")).select(F.lit("1h").alias("scale"), "*")]
+    for label, w in SUB_DAILY_SCALES:
+        vals = [block_value(w, b, settings) for b in range(24 // w)]
+        parts.append(_pair_sums(days, vals, F.col(f"prev_{label}")).select(F.lit(label).alias("scale"), "*"))
+    long_blocks = blocks.where(F.col("scale").isin("7D", "15D") & F.col("total_mm").isNotNull())
+    w = Window.partitionBy("station_id", "scale").orderBy("block_start")
+    lagged = long_blocks.select("station_id", "scale", F.lag("total_mm").over(w).alias("x"), F.col("total_mm").alias("y"))
+    paired = F.col("x").isNotNull()
+    parts.append(
+        lagged.select(
+            "scale",
+            "station_id",
+            F.lit(1).alias("n_values"),
+            F.when(paired, 1.0).otherwise(0.0).alias("n"),
+            F.when(paired, F.col("x")).otherwise(0.0).alias("sx"),
+            F.when(paired, F.col("y")).otherwise(0.0).alias("sy"),
+            F.when(paired, F.col("x") * F.col("x")).otherwise(0.0).alias("sxx"),
+            F.when(paired, F.col("y") * F.col("y")).otherwise(0.0).alias("syy"),
+            F.when(paired, F.col("x") * F.col("y")).otherwise(0.0).alias("sxy"),
+        )
     )
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    sums = rows.groupBy("station_id", "scale").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    r1 = pearson_from_sums(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy"))
     present = days.select("station_id").distinct().select(
         "station_id", F.explode(F.array(*[F.lit(s) for s, _ in SCALES])).alias("scale")
     )

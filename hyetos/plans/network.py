@@ -166,7 +166,7 @@ class Network:
 
     @cached_property
     def lag1(self) -> DataFrame:
-        return statistics.lag1_autocorrelation(self.days, self.blocks)
+        return statistics.lag1_autocorrelation(self.days, self.blocks, self.settings)
 
     @cached_property
     def qc(self) -> DataFrame:
