@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyetos.operators import status as status_ops
-from hyetos.operators.records import file_collisions
 from hyetos.plans.network import Network
 from hyetos.settings import DEFAULTS, Settings
 from hyetos.sources.manifest import manifest_records, manifest_scan
@@ -265,5 +264,3 @@ def station_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None
         out = out.unionByName(w)
     return out
 
-
-__all__ = ["file_collisions", "first_n_files", "incremental_stations", "station_run", "station_sample", "run_summary"]
