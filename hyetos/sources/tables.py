@@ -18,41 +18,47 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """A fresh folder path under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``. Only when the session has
-    none (a local run) is one created and registered, so that checkpoints and
-    written tables always land in the same shared place.
+    The base is ``spark.checkpoint.dir``, else the folder that the session
+    registered with ``setCheckpointDir``. A session with neither gets a
+    temporary folder if its executors run on this machine; on a cluster that
+    folder would differ per host, so the call fails instead.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="hyetos-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
 
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, reusing the configured folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        work_dir(spark, "checkpoint")
+    Later steps then start from files that outlive any executor, and nothing
+    above them is computed twice.
+    """
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would).
 
-    Jobs with Pandas functions run library code in executor processes; the
-    package is zipped once per application into a folder made for it and
+    Jobs with Pandas or Arrow functions run library code in executor processes;
+    the package is zipped once per application into a folder made for it and
     added with ``addPyFile``, so executors on any host can import it.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     import hyetos
 
@@ -60,4 +66,4 @@ def ship_package(spark: SparkSession) -> None:
     out = tempfile.mkdtemp(prefix="hyetos-pkg-")
     archive = shutil.make_archive(os.path.join(out, "hyetos"), "zip", os.path.dirname(root), "hyetos")
     sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    _SHIPPED.add(sc.applicationId)
