@@ -13,8 +13,8 @@ confirmed on the full sets:
 1. Documents with equal sets collapse to one representative.
 2. Each representative is compared with the smallest one it shares most bands
    with, which joins large groups of copies with one comparison per member.
-3. Only pairs that share a band and still lie in different groups are left.
-   They are compared, most similar sketches first, until none is left.
+3. Only pairs that share a band and still lie in different groups are left. The
+   join that pairs them compares their full sets and returns the links alone.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyetos.llm.components import connected_components
@@ -157,6 +157,17 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct()
 
 
+def full_sets(docs: DataFrame, width: int) -> DataFrame:
+    """The distinct shingles of each document, as ``rep`` and ``shingles``."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", 2_000_000):
+            sets = pa.array([x.view(np.int64) for x in shingle_sets(batch["text"], width)], pa.list_(pa.int64()))
+            yield pa.record_batch([batch["doc_id"], sets], names=["rep", "shingles"])
+
+    return docs.mapInArrow(collect, "rep long, shingles array<bigint>")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar.
 
@@ -192,30 +203,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     links = links.unionByName(rows.join(several, "doc_id").select("a", F.col("rep").alias("b")).where("a != b"))
     groups = connected_components(spark, links)
 
-    bits = own.groupBy(F.col("doc_id").alias("rep")).agg(F.max("n_shingles").alias("size"), F.min(F.struct(*[F.col("bits")[i].alias(f"b{i}") for i in range(3)])).alias("bits"))
+    bits = own.select(F.col("doc_id").alias("rep"), "bits")
     grouped = shared.select("bucket", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    open_rows = stored(spark, grouped.join(mixed, "bucket", "left_semi").join(bits, "rep"), "open")
-    left, right = (open_rows.select("bucket", *[F.col(c).alias(c + s) for c in ("rep", "component", "size", "bits")]) for s in ("_a", "_b"))
-    differing = sum(F.bit_count(F.col(f"bits_a.b{i}").bitwiseXOR(F.col(f"bits_b.b{i}"))) for i in range(3))
-    close = (F.col("component_a") < F.col("component_b")) & (differing <= MOST_DIFFERENT_BITS)
-    close &= (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    pairs = left.join(right, "bucket").where(close).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"), differing.alias("differing")).distinct()
-    pairs = stored(spark, pairs, "pairs")
-    batch = 1
-    while True:
-        group = [groups.select(F.col("node").alias(c), F.col("component").alias("component_" + c)) for c in ("a", "b")]
-        pairs = pairs.join(group[0], "a", "left").join(group[1], "b", "left").select("a", "b", "differing", *[F.coalesce("component_" + c, c).alias("g" + c) for c in ("a", "b")])
-        between = Window.partitionBy(F.least("ga", "gb"), F.greatest("ga", "gb")).orderBy("differing", "a", "b")
-        pairs = stored(spark, pairs.where("ga != gb").withColumn("k", F.row_number().over(between)), "pairs")
-        if pairs.isEmpty():
-            break
-        found = stored(spark, confirmed(pairs.where(F.col("k") <= batch), docs, width, percent), "confirmed")
-        pairs = pairs.where(F.col("k") > batch).select("a", "b", "differing")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = connected_components(spark, links)
-        batch *= 16
+    apart = stored(spark, grouped.join(mixed, "bucket", "left_semi"), "apart")
+    sets_apart = stored(spark, full_sets(docs.join(apart.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), width), "full-sets")
+    compared = apart.join(bits, "rep").join(sets_apart, "rep")
+    left, right = (compared.select("bucket", *[F.col(c).alias(c + s) for c in ("rep", "component", "bits", "shingles")]) for s in ("_a", "_b"))
+    sizes = F.size("shingles_a"), F.size("shingles_b")
+    differing = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(3))
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    # The cheap tests come first; only confirmed links leave the join.
+    linked = (F.col("component_a") < F.col("component_b")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    linked &= (differing <= MOST_DIFFERENT_BITS) & (100 * both >= percent * (sizes[0] + sizes[1] - both))
+    found = stored(spark, left.join(right, "bucket").where(linked).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct(), "confirmed")
+    if not found.isEmpty():
+        groups = connected_components(spark, links.unionByName(found))
     result = rows.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     component = F.coalesce("component", "rep", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
