@@ -1,0 +1,37 @@
+"""Spark session for the corpus tests."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import SparkSession
+
+
+@pytest.fixture(scope="session")
+def spark():
+    builder = SparkSession.builder.master("local[4]").appName("hyetos-llm-tests")
+    options = {"spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", "spark.driver.memory": "6g"}
+    session = builder.config(map=options | {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="hyetos-test-")}).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def vocabulary():
+    return lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.fixture(scope="session")
+def make_docs(spark):
+    """Documents from (doc_id, text), with a column whose name the operators use inside."""
+
+    def make(rows):
+        full = [(i, t, "en", f"src{n % 4}", len(t or ""), "x") for n, (i, t) in enumerate(rows)]
+        return spark.createDataFrame(full, DOCS + ", length string")
+
+    return make
