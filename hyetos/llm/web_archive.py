@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyetos.sources.tables import ship_package
+from hyetos.sources.tables import ship_package, stored
 
 FILE_BYTES = 16_000_000
 RECORD_URN = "urn:page:"
@@ -34,13 +34,14 @@ def _records(pages: DataFrame, least_bytes: int, first_capture: str) -> DataFram
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace(F.coalesce("url", F.lit("")), "[\\x00-\\x20]", "").alias("url"), payload.alias("html"))
     pages = pages.withColumn("digest", base32_sha1(F.col("html"))).withColumn("bytes", F.octet_length("html"))
-    n_files = 1 + int((pages.agg(F.sum("bytes")).first()[0] or 0) // FILE_BYTES)
-    # Only ids and digests are grouped; the content moves once, to its archive file.
-    same = pages.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("response"))
-    refers = pages.select("page_id", "digest").distinct().join(same, "digest").where(~F.col("page_id").eqNullSafe(F.col("response")) & F.col("response").isNotNull())
-    refers = refers.select(F.col("page_id").alias("of_page"), F.col("digest").alias("of_digest"), "response")
-    rows = pages.repartition(n_files, "page_id").join(
-        refers.repartition(n_files, "of_page"), F.col("page_id").eqNullSafe(F.col("of_page")) & (F.col("digest") == F.col("of_digest")), "left"
+    # Ids and digests alone are grouped; the content moves once, to its archive file.
+    ids = stored(pages.sparkSession, pages.select("page_id", "digest", "bytes"), "digests")
+    n_files = 1 + int((ids.agg(F.sum("bytes")).first()[0] or 0) // FILE_BYTES)
+    same = ids.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("response"))
+    refers = ids.select("page_id", "digest").distinct().join(same, "digest").where(~F.col("page_id").eqNullSafe(F.col("response")) & F.col("response").isNotNull())
+    key = F.coalesce("page_id", F.lit(-(2**63)))
+    rows = pages.withColumn("key", key).repartition(n_files, "key", "digest").join(
+        refers.select(key.alias("key"), "digest", "response").repartition(n_files, "key", "digest"), ["key", "digest"], "left"
     )
     revisit = F.col("response").isNotNull()
     name = F.coalesce(F.col("page_id").cast("string"), F.lit("none"))
