@@ -226,7 +226,11 @@ def ams_histogram(ams: DataFrame, duration_hr: int = 1, bins: int = 12) -> DataF
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    idx = F.least(F.floor((F.col("depth_mm") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins))
+    near = F.floor((F.col("depth_mm") - F.col("lo")) / F.col("w")).cast("int") + 1
+    # Rounding can put a value on an edge one bin off; the edges as returned decide.
+    below = F.col("depth_mm") < F.col("lo") + (near - 1) * F.col("w")
+    above = F.col("depth_mm") >= F.col("lo") + near * F.col("w")
+    idx = F.least(near - below.cast("int") + above.cast("int"), F.lit(bins))
     counted = (
         x.join(bounds, "station_id")
         .select("station_id", F.greatest(idx, F.lit(1)).alias("bin"))

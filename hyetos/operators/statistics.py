@@ -108,6 +108,8 @@ def l_moments_from_counts(vc: DataFrame, keys: list[str], min_n: int = 4) -> Dat
         F.first("n").alias("n"),
         (F.sum(F.col("x") * F.col("c")) / F.first("n")).alias("b0"),
         *[F.sum(terms[r]).alias(f"s{r}") for r in (1, 2, 3)],
+        F.min("x").alias("least"),
+        (F.min("x") == F.max("x")).alias("constant"),
     )
     n = F.col("n").cast("double")
     binom = {1: n - 1, 2: (n - 1) * (n - 2) / 2.0, 3: (n - 1) * (n - 2) * (n - 3) / 6.0}
@@ -117,6 +119,9 @@ def l_moments_from_counts(vc: DataFrame, keys: list[str], min_n: int = 4) -> Dat
     l1, l2 = b[0], 2 * b[1] - b[0]
     l3 = 6 * b[2] - 6 * b[1] + b[0]
     l4 = 20 * b[3] - 30 * b[2] + 12 * b[1] - b[0]
+    # Equal values have no spread at all; rounding in the sums must not give them some.
+    l1 = F.when(F.col("constant"), F.col("least")).otherwise(l1)
+    l2, l3, l4 = (F.when(F.col("constant"), 0.0).otherwise(x) for x in (l2, l3, l4))
     out = agg.where(F.col("n") >= min_n).select(
         *keys, F.col("n").cast("long").alias("n"), l1.alias("l1"), l2.alias("l2"), l3.alias("l3"), l4.alias("l4")
     )
@@ -239,6 +244,10 @@ def scale_stats(vc: DataFrame, blocks: DataFrame) -> DataFrame:
     return hourly.select(*cols).unionByName(others.select(*cols))
 
 
+# Least and greatest first and second member of the pairs: a member that never changes has no variance.
+_EXTREMES = (("x_min", F.array_min, "_p"), ("x_max", F.array_max, "_p"), ("y_min", F.array_min, "_v"), ("y_max", F.array_max, "_v"))
+
+
 def _pair_sums(days: DataFrame, values: list[Column], prev: Column) -> DataFrame:
     """Per-day sums over pairs (previous non-null value, value) of a day's series.
 
@@ -259,8 +268,13 @@ def _pair_sums(days: DataFrame, values: list[Column], prev: Column) -> DataFrame
             out = out + F.when(x.isNotNull() & y.isNotNull(), term(x, y)).otherwise(zero)
         return out
 
+    def members(side):
+        pairs = [F.when(F.col(f"_p{i}").isNotNull() & F.col(f"_v{i}").isNotNull(), F.col(f"{side}{i}")) for i in range(m)]
+        return F.array(*pairs)
+
     return df.select(
         "station_id",
+        *[f(members(side)).alias(name) for name, f, side in _EXTREMES],
         sum((F.when(F.col(f"_v{i}").isNotNull(), 1).otherwise(0) for i in range(m)), F.lit(0)).alias("n_values"),
         total(lambda x, y: F.lit(1.0)).alias("n"),
         total(lambda x, y: x).alias("sx"),
@@ -296,6 +310,7 @@ def lag1_autocorrelation(days: DataFrame, blocks: DataFrame, settings: Settings
         lagged.select(
             "scale",
             "station_id",
+            *[F.when(paired, F.col(name[0])).alias(name) for name, _, _ in _EXTREMES],
             F.lit(1).alias("n_values"),
             F.when(paired, 1.0).otherwise(0.0).alias("n"),
             F.when(paired, F.col("x")).otherwise(0.0).alias("sx"),
@@ -308,7 +323,11 @@ def lag1_autocorrelation(days: DataFrame, blocks: DataFrame, settings: Settings
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    sums = rows.groupBy("station_id", "scale").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    sums = rows.groupBy("station_id", "scale").agg(
+        *[F.sum(c).alias(c) for c in _SUMS],
+        *[(F.min if name.endswith("min") else F.max)(name).alias(name) for name, _, _ in _EXTREMES],
+    )
+    varies = (F.col("x_min") < F.col("x_max")) & (F.col("y_min") < F.col("y_max"))
     r1 = pearson_from_sums(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy"))
     present = days.select("station_id").distinct().select(
         "station_id", F.explode(F.array(*[F.lit(s) for s, _ in SCALES])).alias("scale")
@@ -317,7 +336,7 @@ def lag1_autocorrelation(days: DataFrame, blocks: DataFrame, settings: Settings
         "station_id",
         "scale",
         F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"),
-        F.when(F.col("n_values") > 2, r1).alias("r1"),
+        F.when((F.col("n_values") > 2) & varies, r1).alias("r1"),
     )
 
 

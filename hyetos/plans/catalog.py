@@ -418,10 +418,7 @@ def catchment_runoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return j.select(
         "station_id",
-        "basin",
-        "area_km2",
-        "cn",
-        "tc_hr",
+        *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in ("basin", "area_km2", "cn", "tc_hr")],
         F.when(good, F.col("peak_q_cms")).alias("peak_q_cms"),
         F.when(good, F.col("time_to_peak_hr")).alias("time_to_peak_hr"),
         F.when(good, F.col("total_runoff_mm")).alias("total_runoff_mm"),
@@ -448,9 +445,10 @@ def station_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).alias("message")
     ).select("station_id", F.lit("ams").alias("stage"), F.lit(None).cast("string").alias("error_class"), "message")
     read = net.rejected_files.groupBy("station_id").agg(
-        F.concat(F.lit("SchemaError: "), F.array_join(F.collect_list(F.concat("source_file", F.lit(" "), "reason")), "; ")).alias(
-            "message"
-        )
+        F.concat(
+            F.lit("SchemaError: "), F.min(F.concat("source_file", F.lit(" "), "reason")),
+            F.lit("; files rejected: "), F.count(F.lit(1)).cast("string"),
+        ).alias("message")
     ).select("station_id", F.lit("read").alias("stage"), F.lit(None).cast("string").alias("error_class"), "message")
     reasons = gate.unionByName(read)
     return status_ops.station_errors(net.stage_status, reasons)

@@ -8,11 +8,12 @@ run is fully described by its settings and its input tables.
 from __future__ import annotations
 
 import hashlib
-import json
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 
 # Rain durations (hours) for rolling depths, annual maxima and the IDF table.
 DURATIONS_HR = (1, 3, 6, 12, 24, 48, 72)
+# Moving depths are differences of running totals that reach three days back.
+LONGEST_WINDOW_HR = 72
 # Return periods (years) of the IDF table.
 RETURN_PERIODS_YR = (2, 5, 10, 25, 50, 100)
 # Aggregation scales of the scale statistics: label and block width in hours.
@@ -56,6 +57,15 @@ HOUR_FIELDS = tuple(f"HRF{i:02d}" for i in range(1, 25))
 REQUIRED_COLUMNS = DAY_FIELDS + HOUR_FIELDS
 
 
+def _one_of(default: str, *others: str):
+    return field(default=default, metadata={"rule": lambda s, v: v in (default, *others), "says": f"must be one of {(default, *others)}"})
+
+
+def _checked(default, says: str, rule):
+    """A field whose value must satisfy ``rule(settings, value)``."""
+    return field(default=default, metadata={"rule": rule, "says": says})
+
+
 @dataclass(frozen=True)
 class Settings:
     """Result-affecting parameters of a run; see the README for their meaning."""
@@ -64,47 +74,38 @@ class Settings:
     max_plausible_hourly_mm: float = 250.0
     min_year_completeness: float = 0.90
     min_window_completeness: float = 0.90
-    require_months: tuple[int, ...] = ()
-    durations_hr: tuple[int, ...] = DURATIONS_HR
+    require_months: tuple[int, ...] = _checked((), "must hold months from 1 to 12", lambda s, v: set(v) <= set(range(1, 13)))
+    durations_hr: tuple[int, ...] = _checked(
+        DURATIONS_HR, "must be whole hours from 1 to 72", lambda s, v: all(1 <= d <= LONGEST_WINDOW_HR for d in v)
+    )
     return_periods_yr: tuple[int, ...] = RETURN_PERIODS_YR
-    fit_method: str = "lmom"
+    fit_method: str = _one_of("lmom", "mle")
     min_years: int = 15
     xi_bounds: tuple[float, float] = (-0.5, 0.5)
-    storm_duration_hr: int = 24
-    design_return_period_yr: int = 50
-    peak_position: float = 0.5
-    dt_hr: float = 0.25
-    basin_source: str = "single"
-    amc: str = "II"
+    storm_duration_hr: int = _checked(24, "must be one of durations_hr", lambda s, v: v in s.durations_hr)
+    design_return_period_yr: int = _checked(50, "must be one of return_periods_yr", lambda s, v: v in s.return_periods_yr)
+    peak_position: float = _checked(0.5, "must lie between 0 and 1", lambda s, v: 0 <= v <= 1)
+    dt_hr: float = _checked(0.25, "must be above 0", lambda s, v: v > 0)
+    basin_source: str = _one_of("single", "scenarios", "table")
+    amc: str = _one_of("II", "I", "III")
     tc_from_area: bool = False
     tc_area_coeffs: tuple[float, float] = (0.5, 0.38)
-    stages: tuple[str, ...] = field(default=STAGES[1:])
 
     def __post_init__(self) -> None:
-        if self.fit_method not in ("lmom", "mle"):
-            raise ValueError(f"fit_method must be 'lmom' or 'mle', not {self.fit_method!r}")
-        if self.basin_source not in ("single", "scenarios", "table"):
-            raise ValueError(f"basin_source must be single, scenarios or table, not {self.basin_source!r}")
-        if self.amc not in ("I", "II", "III"):
-            raise ValueError(f"amc must be 'I', 'II' or 'III', not {self.amc!r}")
-        if not 0.0 <= self.peak_position <= 1.0:
-            raise ValueError("peak_position must lie in [0, 1]")
-        if self.storm_duration_hr not in self.durations_hr:
-            raise ValueError("storm_duration_hr must be one of durations_hr")
-        if self.design_return_period_yr not in self.return_periods_yr:
-            raise ValueError("design_return_period_yr must be one of return_periods_yr")
-        if self.dt_hr <= 0:
-            raise ValueError("dt_hr must be positive")
-        if any(not 1 <= m <= 12 for m in self.require_months):
-            raise ValueError("require_months must be month numbers 1..12")
+        for f in fields(self):
+            value = getattr(self, f.name)
+            if f.metadata and not f.metadata["rule"](self, value):
+                raise ValueError(f"{f.name} {f.metadata['says']}, not {value!r}")
 
     def with_(self, **changes) -> Settings:
         return replace(self, **changes)
 
     def config_hash(self) -> str:
-        """12 hex digits of SHA-256 over the result-affecting settings."""
-        blob = json.dumps(asdict(self), sort_keys=True, default=list)
-        return hashlib.sha256(blob.encode()).hexdigest()[:12]
+        """12 hex digits that identify all parameters and their values."""
+        digest = hashlib.sha256()
+        for f in fields(self):
+            digest.update(f"{f.name} = {getattr(self, f.name)!r}\n".encode())
+        return digest.hexdigest()[:12]
 
 
 DEFAULTS = Settings()

@@ -11,16 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = (
-    "station_id string, ok boolean, stages array<string>, "
-    "errors array<struct<stage:string,error:string>>, elapsed_s double, config_hash string"
-)
-
-
 def parse_manifest(manifest_log: DataFrame) -> DataFrame:
     """Well-formed records: entry_id, station_id, ok, config_hash (malformed lines dropped)."""
     v = F.try_parse_json(F.col("line"))
-    parsed = manifest_log.select("entry_id", v.alias("v"))
+    # The parser ignores text after a complete value. Inside brackets or a field such text is an
+    # error, unless it closes them itself, which it can't do for both.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]"))).isNotNull()
+    alone &= F.try_parse_json(F.concat(F.lit('{"line":'), F.col("line"), F.lit("}"))).isNotNull()
+    parsed = manifest_log.where(alone).select("entry_id", v.alias("v"))
     sid = F.try_variant_get(F.col("v"), "$.station_id", "string")
     ok = F.try_variant_get(F.col("v"), "$.ok", "boolean")
     kind = F.schema_of_variant(F.col("v"))
