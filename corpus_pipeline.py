@@ -22,7 +22,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_regular(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the rules on length, repetition and likeness to trusted text."""
-    return quality_rules.apply_rules(spark, docs, queries.trusted_documents(spark, tables_dir)).where("kept").select(docs.columns)
+    # Written first: a filter on the verdict would otherwise repeat its whole computation.
+    judged = stored(spark, quality_rules.apply_rules(spark, docs, queries.trusted_documents(spark, tables_dir)), "judged")
+    return judged.where("kept").select(docs.columns)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
