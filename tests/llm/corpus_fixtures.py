@@ -1,21 +1,10 @@
-"""Spark session for the corpus tests."""
+"""Fixtures of the corpus tests."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
-
-
-@pytest.fixture(scope="session")
-def spark():
-    builder = SparkSession.builder.master("local[4]").appName("hyetos-llm-tests")
-    options = {"spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", "spark.driver.memory": "6g"}
-    session = builder.config(map=options | {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="hyetos-test-")}).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    return session
 
 
 @pytest.fixture(scope="session")

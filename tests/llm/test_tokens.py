@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from corpus_fixtures import make_docs, vocabulary  # fixtures
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
