@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyetos.llm.components import connected_components
@@ -36,10 +37,11 @@ BINS = 192
 ROWS = 5
 BANDS = BINS // ROWS
 SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<bigint>, bits array<bigint>"
-# Sketch bits of pairs at the similarity threshold differ in 19 of 192 places on
-# average, with a standard deviation below 4.2; pairs beyond this bound are
-# seven deviations away.
-MOST_DIFFERENT_BITS = 50
+# Of each bin's value, this many bits are kept to compare whole sketches.
+KEPT_BITS = 4
+# Pairs at the similarity threshold differ in 36 of 192 bins on average in these bits,
+# with a standard deviation below 5.5; pairs beyond this bound are seven deviations away.
+MOST_DIFFERENT_BINS = 75
 
 _DIGITS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _DIGITS[65:91] = _DIGITS[97:123]  # A-Z count as a-z
@@ -133,7 +135,8 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                     continue
                 bins = sketch(shingles)
                 bands = mix((bins[: BANDS * ROWS].reshape(BANDS, ROWS) * band_factors).sum(axis=1, dtype=np.uint64))
-                bits = np.packbits((mix(bins) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+                planes = mix(bins) >> np.arange(KEPT_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+                bits = np.packbits(planes.astype(np.uint8)).view(np.int64)
                 key = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
                 rows.append((doc_id, len(shingles), key, bands.view(np.int64), bits))
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[f.split()[0] for f in SIGNATURE.split(", ")])
@@ -157,6 +160,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct()
 
 
+def differing_bins(a: str, b: str) -> Column:
+    """In how many bins the kept bits of two sketches differ."""
+    words = BINS // 64
+    changed = [[F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(word, KEPT_BITS * words, words)] for word in range(words)]
+    return sum(F.bit_count(reduce(Column.bitwiseOR, planes)) for planes in changed)
+
+
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
     """The distinct shingles of each document, as ``rep`` and ``shingles``."""
 
@@ -203,19 +213,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     links = links.unionByName(rows.join(several, "doc_id").select("a", F.col("rep").alias("b")).where("a != b"))
     groups = connected_components(spark, links)
 
-    bits = own.select(F.col("doc_id").alias("rep"), "bits")
+    sketches = own.select(F.col("doc_id").alias("rep"), "bits", "bands")
     grouped = shared.select("bucket", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
     apart = stored(spark, grouped.join(mixed, "bucket", "left_semi"), "apart")
     sets_apart = stored(spark, full_sets(docs.join(apart.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), width), "full-sets")
-    compared = apart.join(bits, "rep").join(sets_apart, "rep")
-    left, right = (compared.select("bucket", *[F.col(c).alias(c + s) for c in ("rep", "component", "bits", "shingles")]) for s in ("_a", "_b"))
+    compared = apart.join(sketches, "rep").join(sets_apart, "rep")
+    left, right = (compared.select("bucket", *[F.col(c).alias(c + s) for c in ("rep", "component", "bits", "bands", "shingles")]) for s in ("_a", "_b"))
     sizes = F.size("shingles_a"), F.size("shingles_b")
-    differing = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(3))
+    first_shared = F.array_min(F.array_intersect("bands_a", "bands_b"))
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    # The cheap tests come first; only confirmed links leave the join.
+    # The cheap tests come first, and a pair that shares several bands is compared in one of them.
+    # Only confirmed links leave the join.
     linked = (F.col("component_a") < F.col("component_b")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-    linked &= (differing <= MOST_DIFFERENT_BITS) & (100 * both >= percent * (sizes[0] + sizes[1] - both))
+    linked &= (differing_bins("bits_a", "bits_b") <= MOST_DIFFERENT_BINS) & (F.col("bucket") == first_shared)
+    linked &= (100 * both >= percent * (sizes[0] + sizes[1] - both))
     found = stored(spark, left.join(right, "bucket").where(linked).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct(), "confirmed")
     if not found.isEmpty():
         groups = connected_components(spark, links.unionByName(found))
