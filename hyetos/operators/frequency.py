@@ -10,8 +10,9 @@ values, through Arrow-batched Pandas functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -32,7 +33,7 @@ def ams_l_moments(ams: DataFrame) -> DataFrame:
     return l_moments_from_counts(vc, KEYS)
 
 
-def gev_fit_lmom(lmom: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def gev_fit_lmom(lmom: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = KEYS) -> DataFrame:
     """GEV parameters by L-moments (Hosking's approximation); failed fits give no row."""
     t3 = F.col("l3") / F.col("l2")
     c = 2.0 / (3.0 + t3) - math.log(2.0) / math.log(3.0)
@@ -44,14 +45,14 @@ def gev_fit_lmom(lmom: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     fitted = (
         lmom.where((F.col("n") >= settings.min_years) & (F.col("l2") > 0))
-        .select(*KEYS, "n", "l1", "l2", k.alias("k"))
-        .select(*KEYS, "n", "l1", "k", sigma.alias("sigma"), g.alias("g"))
+        .select(*keys, "n", "l1", "l2", k.alias("k"))
+        .select(*keys, "n", "l1", "k", sigma.alias("sigma"), g.alias("g"))
     )
     mu = F.when(F.abs(F.col("k")) < 1e-6, F.col("l1") - EULER_GAMMA * F.col("sigma")).otherwise(
         F.col("l1") - F.col("sigma") * (1.0 - F.col("g")) / F.col("k")
     )
     xi = F.when(F.abs(F.col("k")) < 1e-6, F.lit(0.0)).otherwise(-F.col("k"))
-    out = fitted.select(*KEYS, F.col("n").alias("n_years"), mu.alias("mu"), "sigma", xi.alias("xi"))
+    out = fitted.select(*keys, F.col("n").alias("n_years"), mu.alias("mu"), "sigma", xi.alias("xi"))
     inf = float("inf")
     ok = F.coalesce(
         ~(F.isnan("mu") | F.isnan("sigma") | F.isnan("xi"))
@@ -61,9 +62,9 @@ def gev_fit_lmom(lmom: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     # The generator keeps the row filter above it, so the optimizer does not
     # copy the whole fit expression into a pushed-down predicate.
     kept = out.select(
-        *KEYS, "n_years", F.explode_outer(F.array(F.when(ok, F.struct("mu", "sigma", "xi")))).alias("fit")
+        *keys, "n_years", F.explode_outer(F.array(F.when(ok, F.struct("mu", "sigma", "xi")))).alias("fit")
     )
-    return kept.where(F.col("fit").isNotNull()).select(*KEYS, "n_years", "fit.mu", "fit.sigma", "fit.xi")
+    return kept.where(F.col("fit").isNotNull()).select(*keys, "n_years", "fit.mu", "fit.sigma", "fit.xi")
 
 
 def stations_with_all_durations(fits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,6 +91,54 @@ def idf_table(fits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def left_out_l_moments(ams: DataFrame) -> DataFrame:
+    """L-moments of each sample of maxima without one of its values: a row per value left out (``rank``).
+
+    Values above the one left out move down a rank. Their weighted sums and those
+    of the values below come from two window frames, so no sample is copied.
+    """
+    sample = Window.partitionBy(*KEYS)
+    ranked = ams.select(
+        *KEYS, F.col("depth_mm").alias("x"), F.row_number().over(sample.orderBy("depth_mm")).alias("rank"), F.count("*").over(sample).alias("size")
+    )
+    by_rank = sample.orderBy("rank")
+    below = by_rank.rowsBetween(Window.unboundedPreceding, -1)
+    above = by_rank.rowsBetween(1, Window.unboundedFollowing)
+
+    def weighted(order: int) -> Column:
+        """Sum of the remaining values, each times the ways to choose ``order`` smaller ones."""
+        ways = [lambda smaller: F.lit(1.0), lambda smaller: smaller, lambda smaller: smaller * (smaller - 1) / 2.0][order]
+        parts = F.sum(ways(F.col("rank") - 1) * F.col("x")).over(below), F.sum(ways(F.col("rank") - 2) * F.col("x")).over(above)
+        return sum(F.coalesce(part, F.lit(0.0)) for part in parts)
+
+    least = F.least(F.min("x").over(below), F.min("x").over(above))
+    greatest = F.greatest(F.max("x").over(below), F.max("x").over(above))
+    sums = ranked.select(*KEYS, "rank", (F.col("size") - 1).alias("n"), *[weighted(r).alias(f"s{r}") for r in range(3)], (least == greatest).alias("constant"))
+    n = F.col("n")
+    b0, b1, b2 = F.col("s0") / n, F.try_divide("s1", n * (n - 1)), F.try_divide(2 * F.col("s2"), n * (n - 1) * (n - 2))
+    l2 = F.when(F.col("constant"), 0.0).otherwise(2 * b1 - b0)
+    return sums.where("n > 0").select(*KEYS, "rank", "n", b0.alias("l1"), l2.alias("l2"), (6 * b2 - 6 * b1 + b0).alias("l3"))
+
+
+def idf_uncertainty(ams: DataFrame, idf: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Jackknife standard error of every design depth of ``idf``.
+
+    The distribution is fitted again without each of the maxima in turn. The error
+    is null if one of these fits fails.
+    """
+    fits = gev_fit_lmom(left_out_l_moments(ams), settings.with_(min_years=1), [*KEYS, "rank"])
+    periods = F.array(*[F.lit(t) for t in settings.return_periods_yr])
+    depth = gev_return_level(F.col("mu"), F.col("sigma"), F.col("xi"), F.col("return_period_yr").cast("double"))
+    depths = fits.select("*", F.explode(periods).alias("return_period_yr")).select(*KEYS, "return_period_yr", depth.alias("d"))
+    spread = depths.groupBy(*KEYS, "return_period_yr").agg(F.count("d").alias("n_fits"), F.var_pop("d").alias("variance"))
+    years = ams.groupBy(*KEYS).agg(F.count("*").alias("n_years"))
+    error = F.when(F.col("n_fits") == F.col("n_years"), F.sqrt((F.col("n_years") - 1) * F.col("variance")))
+    rows = idf.join(years, KEYS).join(spread, [*KEYS, "return_period_yr"], "left").withColumn("se_mm", error)
+    return rows.select(
+        *KEYS, "return_period_yr", "n_years", "depth_mm", "se_mm", F.try_divide("se_mm", "depth_mm").alias("relative_se")
+    )
+
+
 def idf_monotonic_check(idf: DataFrame, tol: float = 1e-9) -> DataFrame:
     """Flags: intensity falls with duration and rises with return period (within tol)."""
     by_t = Window.partitionBy("station_id", "return_period_yr").orderBy("duration_hr")

@@ -114,6 +114,39 @@ def dedup_readings(rows: DataFrame) -> DataFrame:
     )
 
 
+def revised_days(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Days whose repeated readings disagree, and the rain that the kept one misses.
+
+    Equal readings collapse before days are compared, so a record delivered many
+    times costs one row per version of a day. Blank and NaN hours are alike.
+    """
+    hours = F.array(*[clean_double(F.col(c)) for c in HOUR_FIELDS])
+    place = F.struct("source_file", "line_no")
+    read = rows.select("station_id", "day", hours.alias("hours"), place.alias("place"))
+    versions = read.groupBy("station_id", "day", "hours").agg(F.count("*").alias("n"), F.min("place").alias("place"))
+    valid = F.filter("hours", lambda v: v.between(settings.valid_min, settings.max_plausible_hourly_mm))
+    units = F.aggregate(valid, F.lit(0).cast("long"), lambda total, v: total + F.floor(v * UNITS_PER_MM + 0.5))
+    same_day = Window.partitionBy("station_id", "day")
+    compared = versions.select(
+        "*",
+        F.when(F.size(valid) > 0, units / float(UNITS_PER_MM)).alias("mm"),
+        F.count("*").over(same_day).alias("n_versions"),
+        F.first("hours").over(same_day.orderBy("place")).alias("kept"),
+    ).where("n_versions > 1")
+    differs = [F.when(F.col("hours")[i].eqNullSafe(F.col("kept")[i]), 0).otherwise(1 << i) for i in range(24)]
+    found = compared.withColumn("differing", sum(differs[1:], differs[0])).groupBy("station_id", "day").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("*").alias("n_versions"),
+        F.bit_count(F.bit_or("differing")).alias("n_hours_differing"),
+        F.min(F.struct("place", "mm")).alias("first"),
+        F.max("mm").alias("max_mm"),
+    )
+    return found.select(
+        "station_id", "day", "n_rows", "n_versions", "n_hours_differing",
+        F.col("first.place.source_file").alias("kept_file"), F.col("first.mm").alias("kept_mm"), "max_mm",
+    )
+
+
 def _running_totals(df: DataFrame, families: dict[str, str], n: int = 24) -> DataFrame:
     """Add running-total arrays ``[0, v0, v0+v1, ...]`` for columns ``<src>0..<src>{n-1}``.
 

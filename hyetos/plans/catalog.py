@@ -18,6 +18,7 @@ from hyetos.operators import status as status_ops
 from hyetos.plans import runs
 from hyetos.plans.network import Network
 from hyetos.settings import DEFAULTS, SINGLE_BASIN, Settings
+from hyetos.sources.manifest import failure_triage as triage_failures
 from hyetos.sources.manifest import manifest_scan as scan_manifest
 from hyetos.sources.tables import read_table, work_dir
 
@@ -41,6 +42,12 @@ def dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.dedup_output(_net(spark, tables_dir).kept)
 
 
+def revised_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On which days do repeated readings of a gauge disagree, and how much rain does the kept one miss?"""
+    net = _net(spark, tables_dir)
+    return records.revised_days(records.valid_rows(net.gauge_days, net.valid_files), net.settings)
+
+
 def hourly_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.hourly_unpivot(_net(spark, tables_dir).days)
 
@@ -239,6 +246,12 @@ def idf_check_of(net: Network) -> DataFrame:
     return frequency.idf_monotonic_check(net.idf)
 
 
+def idf_uncertainty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How uncertain are the design depths, given how few annual maxima they rest on?"""
+    net = _net(spark, tables_dir)
+    return frequency.idf_uncertainty(net.ams, net.idf, net.settings)
+
+
 def idf_monotonic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return idf_check_of(_net(spark, tables_dir))
 
@@ -458,6 +471,11 @@ def manifest_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_manifest(read_table(spark, tables_dir, "manifest_log"))
 
 
+def failure_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What made stations fail in past runs, and how many still wait for a fix?"""
+    return triage_failures(read_table(spark, tables_dir, "manifest_log"))
+
+
 def first_n_stations(spark: SparkSession, tables_dir: str, n: int = 0) -> DataFrame:
     return runs.first_n_files(read_table(spark, tables_dir, "gauge_files"), n)
 

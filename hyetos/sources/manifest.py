@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def parse_manifest(manifest_log: DataFrame) -> DataFrame:
-    """Well-formed records: entry_id, station_id, ok, config_hash (malformed lines dropped)."""
+    """Well-formed records: entry_id, station_id, ok, config_hash, errors (malformed lines dropped)."""
     v = F.try_parse_json(F.col("line"))
     # The parser ignores text after a complete value. Inside brackets or a field such text is an
     # error, unless it closes them itself, which it can't do for both.
@@ -29,6 +30,7 @@ def parse_manifest(manifest_log: DataFrame) -> DataFrame:
         F.when(sid_kind == "STRING", sid).alias("station_id"),
         F.when(ok_kind == "BOOLEAN", ok).alias("ok"),
         F.try_variant_get(F.col("v"), "$.config_hash", "string").alias("config_hash"),
+        F.try_variant_get(F.col("v"), "$.errors", "array<variant>").alias("errors"),
     )
 
 
@@ -40,6 +42,35 @@ def manifest_scan(manifest_log: DataFrame) -> DataFrame:
     )
 
 
+def failure_triage(manifest_log: DataFrame) -> DataFrame:
+    """What made stations fail, per settings, stage and error class.
+
+    The class is the error text before its first colon. Lines written twice are
+    one attempt. ``n_unfinished`` counts the stations that no attempt, under any
+    settings, has finished since or before. Counts are taken per station first,
+    so an error that most stations share is spread over many tasks.
+    """
+    once = manifest_log.groupBy("line").agg(F.max("entry_id").alias("entry_id"))
+    attempts = parse_manifest(once).where(F.col("station_id").isNotNull())
+    errors = attempts.select("entry_id", "station_id", "config_hash", F.explode("errors").alias("e"))
+    kinds = errors.select(
+        "entry_id",
+        "station_id",
+        "config_hash",
+        F.try_variant_get("e", "$.stage", "string").alias("stage"),
+        F.substring_index(F.try_variant_get("e", "$.error", "string"), ":", 1).alias("error_class"),
+    ).distinct()
+    keys = ["config_hash", "stage", "error_class"]
+    per_station = kinds.groupBy(*keys, "station_id").agg(F.count("*").alias("n"), F.max("entry_id").alias("last"))
+    finished = manifest_scan(manifest_log).select("station_id", F.lit(True).alias("finished"))
+    return per_station.join(finished, "station_id", "left").groupBy(*keys).agg(
+        F.sum("n").alias("n_attempts"),
+        F.count("*").alias("n_stations"),
+        F.count_if(F.col("finished").isNull()).alias("n_unfinished"),
+        F.max("last").alias("last_entry_id"),
+    )
+
+
 def manifest_records(runs: DataFrame) -> DataFrame:
     """JSON lines for run rows (station_id, ok, stages, errors, elapsed_s, config_hash)."""
     return runs.select(

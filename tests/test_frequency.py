@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hyetos.functions import gev_mle
 from hyetos.functions.kolmogorov import ks_pvalue
 from hyetos.operators import frequency, scaling
+from hyetos.settings import DEFAULTS
 
 # The sample station's 33 one-hour annual maxima (mm), ascending.
 SAMPLE_1H = [
@@ -41,6 +42,23 @@ def test_return_levels_match_sample(spark, sample_ams):
     assert abs(depth[100.0] - 189.3577734127547) < 1e-8
 
 
+def test_design_depth_errors_match_sample(spark, sample_ams):
+    settings = DEFAULTS.with_(durations_hr=(1,), storm_duration_hr=1)
+    idf = frequency.idf_table(frequency.gev_fit_lmom(frequency.ams_l_moments(sample_ams), settings), settings)
+    error = {r.return_period_yr: r for r in frequency.idf_uncertainty(sample_ams, idf, settings).collect()}
+    assert len(error) == 6 and error[2].n_years == 33
+    assert abs(error[2].se_mm - 2.397936) < 1e-6 and abs(error[100].se_mm - 77.173720) < 1e-6
+    assert error[2].relative_se == error[2].se_mm / error[2].depth_mm
+
+
+def test_no_design_depth_error_if_a_left_out_fit_fails(spark):
+    # Without the one larger value, the sample is constant and has no fit.
+    rows = [("S", 1, 1990 + i, 9.0 if i == 7 else 8.1, 1.0) for i in range(20)]
+    ams = spark.createDataFrame(rows, "station_id string, duration_hr int, year int, depth_mm double, window_completeness double")
+    idf = spark.createDataFrame([("S", 1, 2, 8.2, 8.2)], "station_id string, duration_hr int, return_period_yr int, intensity_mm_hr double, depth_mm double")
+    assert [tuple(r) for r in frequency.idf_uncertainty(ams, idf).collect()] == [("S", 1, 2, 20, 8.2, None, None)]
+
+
 def test_ks_pvalue_matches_sample(spark, sample_ams):
     fits = frequency.gev_fit_lmom(frequency.ams_l_moments(sample_ams))
     ks = frequency.gev_ks_test(sample_ams, fits).collect()[0]

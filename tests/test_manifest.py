@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from hyetos.plans import runs
-from hyetos.sources.manifest import manifest_scan
+from hyetos.sources.manifest import failure_triage, manifest_scan
 
 
 def test_only_complete_ok_lines_count(spark):
@@ -30,6 +30,27 @@ def test_only_complete_ok_lines_count(spark):
     assert todo == {"B", "C", "D"}
 
 
+def test_failures_per_settings_stage_and_class(spark):
+    # Made-up manifest lines for the test.
+    def line(station, ok, errors, config='"x"'):
+        return f'{{"station_id": "{station}", "ok": {ok}, "errors": [{errors}], "config_hash": {config}}}'
+
+    no_years = '{"stage": "ams", "error": "TooFewYears: 3 of 15"}'
+    lines = [
+        line("A", "false", no_years),
+        line("A", "false", no_years),
+        line("A", "false", no_years + ', {"stage": "ams", "error": "TooFewYears: again"}'),
+        line("B", "false", '{"stage": "ams", "error": "TooFewYears"}'),
+        line("B", "true", ""),
+        line("C", "false", '{"error": "Torn"}', "null"),
+        line("D", "false", no_years)[:-1],
+        "",
+    ]
+    log = spark.createDataFrame(list(enumerate(lines)), "entry_id long, line string")
+    got = {tuple(r) for r in failure_triage(log).collect()}
+    assert got == {("x", "ams", "TooFewYears", 3, 2, 1, 3), (None, None, "Torn", 1, 1, 1, 5)}
+
+
 def test_first_n_files_in_path_order(spark):
     files = spark.createDataFrame([(f"{c}/x.csv", c) for c in "dcba"], "source_file string, station_id string")
     assert [r.source_file for r in runs.first_n_files(files, 2).collect()] == ["a/x.csv", "b/x.csv"]

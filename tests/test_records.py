@@ -123,3 +123,21 @@ def test_all_dry_station_survives(spark):
     assert d.mean_mm == 0.0 and d.variance == 0.0 and d.cv is None and d.prob_dry == 1.0
     r1 = statistics.lag1_autocorrelation(net.days, net.blocks).where(F.col("scale") == "1h").collect()[0]
     assert r1.r1 is None
+
+
+def test_revised_days_compare_all_readings(spark):
+    day = dt.date(2001, 5, 1)
+    wet, rewritten = [1.0] * 24, [1.0] * 22 + [None, 3.5]
+    rows = [
+        day_row("A", day, -99, "a.csv", 1),
+        day_row("A", day, wet, "a.csv", 2),
+        day_row("A", day, wet, "b.csv", 1),
+        day_row("B", day, wet, "c.csv", 1),
+        day_row("B", day, rewritten, "d.csv", 1),
+        day_row("C", day, [float("nan")] * 24, "e.csv", 1),
+        day_row("C", day, [None] * 24, "e.csv", 2),
+        day_row("D", day, wet, "f.csv", 1),
+    ]
+    days, files = tables(spark, rows)
+    got = {tuple(r) for r in records.revised_days(records.valid_rows(days, files)).collect()}
+    assert got == {("A", day, 3, 2, 24, "a.csv", None, 24.0), ("B", day, 2, 2, 2, "c.csv", 24.0, 25.5)}
