@@ -8,6 +8,8 @@ is judged on its own: a bad row rejects itself, never the table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +44,8 @@ def basin_tc_kirpich(basins: DataFrame) -> DataFrame:
     )
 
 
-def basin_table_scan(basins: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The basin table with derived tc, its source, basin label and per-row load error."""
+def basin_table_scan(basins: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
+    """The basin table with derived tc, its source, basin label and per-row load error, after the columns ``keep``."""
     need = F.col("tc_hr").isNull() & F.col("length_m").isNotNull() & F.col("slope").isNotNull()
     ok = (F.col("length_m") > 0) & (F.col("slope") > 0)
     tc = (
@@ -52,6 +54,7 @@ def basin_table_scan(basins: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
     source = F.when(F.col("tc_hr").isNotNull(), "given").when(need & ok, "kirpich")
     out = basins.select(
+        *keep,
         "station_id",
         "region",
         "area_km2",

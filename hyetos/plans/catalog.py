@@ -18,6 +18,7 @@ from hyetos.operators import status as status_ops
 from hyetos.plans import runs
 from hyetos.plans.network import Network
 from hyetos.settings import DEFAULTS, SINGLE_BASIN, Settings
+from hyetos.sources import csv_lines
 from hyetos.sources.manifest import failure_triage as triage_failures
 from hyetos.sources.manifest import manifest_scan as scan_manifest
 from hyetos.sources.tables import read_table, work_dir
@@ -34,6 +35,17 @@ def station_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _net(spark, tables_dir).rejected_files
 
 
+def station_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day rows of newly delivered station files, read by column name."""
+    return csv_lines.station_rows(read_table(spark, tables_dir, "raw_lines"))
+
+
+def basin_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catchments of newly delivered sheets, with derived times of concentration."""
+    sheets = csv_lines.sheet_rows(read_table(spark, tables_dir, "raw_lines"))
+    return basin_ops.basin_table_scan(sheets, keep=("source_file", "line_no"))
+
+
 def station_file_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.file_collisions(read_table(spark, tables_dir, "gauge_files"))
 
