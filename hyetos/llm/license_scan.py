@@ -1,10 +1,14 @@
-"""Licence notices in documents, by a trained paragraph classifier.
+"""Licence notices in documents, by a trained passage classifier.
 
 A sparse logistic regression over single words and word pairs names the licence
-family of a paragraph, or none. It learns from known notices with words left out, from
-wording that all notices share, and from ordinary paragraphs of the corpus. A
-prediction stands if its probability is high enough and the paragraph has most
+family of a passage, or none. It learns from known notices with words left out, from
+wording that all notices share, and from ordinary lines of the corpus. A
+prediction stands if its probability is high enough and the passage has most
 of the words of a notice of that family. Scanning uses DataFrame functions only.
+
+Notices are often wrapped, as in the headers of source files. Passages are therefore
+single lines and all runs of neighbouring lines that a wrapped notice can cover.
+Of passages that overlap, those that together match their notices best count.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hyetos.sources.tables import stored
@@ -32,9 +36,9 @@ NOTICES = (
     ("cc-by", "this work is licensed under a creative commons attribution 4.0 international license"),
     ("cc-by", "licensed under cc by 4.0"),
     ("cc-by-sa", "licensed under cc by sa 4.0"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4.0 international license"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4.0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4.0"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4.0 international license"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4.0 international license"),
     ("public-domain", "this work is dedicated to the public domain under cc0 1.0 universal"),
 )
 # Wording around licences that names none.
@@ -43,9 +47,13 @@ GENERAL = (
     "a driving license is required", "permission is required", "terms of the contract", "the public library is free of charge", "version 2.0 of this software",
 )
 FAMILIES = ("none", *dict.fromkeys(f for f, _ in NOTICES))
-# Each notice has one of these; a paragraph without any has no licence notice.
-KEY_WORDS = r"(?i)licen[sc]e|permission|redistribut|public domain"
+# Each notice has one of these; a passage without any has no licence notice.
+KEY_WORDS = r"(?i)licen[sc]e|permission|redistribut|public[^\p{L}\p{N}]+domain|\bcc0?\b"
 WORDS = r"[\p{L}\p{N}]+"
+# Comment marks that are words; all others are no part of any word.
+COMMENT_WORD = r"^[^\p{L}\p{N}]*(?i:rem|dnl)\s"
+# One or more lines without a word part two paragraphs.
+GAP = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 
 
 def _python_words(text: str) -> list[str]:
@@ -56,13 +64,70 @@ def _python_grams(words: list[str]) -> set[str]:
     return {*words, *(f"{a} {b}" for a, b in pairwise(words))}
 
 
-def grams(paragraph: Column) -> Column:
-    """Distinct lower-case words and word pairs of a paragraph."""
-    words = F.regexp_extract_all(F.lower(paragraph), F.lit(WORDS), F.lit(0))
+LONGEST = max(len(_python_words(n)) for _, n in NOTICES)
+
+
+def grams(words: Column) -> Column:
+    """Distinct words and word pairs of a list of words."""
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_distinct(F.filter(F.concat(words, pairs), lambda g: g.isNotNull()))
 
 
+def passages(paragraphs: DataFrame) -> DataFrame:
+    """Single lines of each paragraph, and runs of lines that one wrapped notice can cover.
+
+    ``paragraphs`` has row, paragraph and text. Returns row, paragraph, the numbers of the
+    ``first`` and ``last`` line, and ``words``. A run has less than a notice's words
+    between its first and last line, and of those two only the words next to the others.
+    """
+    lines = paragraphs.select("row", "paragraph", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+    words = F.regexp_extract_all(F.lower(F.regexp_replace("text", COMMENT_WORD, "")), F.lit(WORDS), F.lit(0))
+    lines = lines.select("row", "paragraph", "line", words.alias("words")).where(F.size("words") > 0)
+    in_order = Window.partitionBy("row", "paragraph").orderBy("line")
+    # Every line has a word, so no run has more lines than this.
+    after = F.collect_list(F.struct("line", F.size("words").alias("n"), F.slice("words", 1, LONGEST).alias("words"))).over(in_order.rowsBetween(1, LONGEST))
+    lines = lines.withColumn("after", after)
+    run = "struct<last:int,words:array<string>>"
+    tail = F.slice("words", F.greatest(F.size("words") - LONGEST + 1, F.lit(1)), LONGEST)
+    start = F.struct(F.lit(0).alias("between"), tail.alias("words"), F.array().cast(f"array<{run}>").alias("runs"))
+
+    def extend(state: Column, line: Column) -> Column:
+        joined = F.concat(state["words"], line["words"])
+        longer = F.struct((state["between"] + line["n"]).alias("between"), joined.alias("words"), F.concat(state["runs"], F.array(F.struct(line["line"].alias("last"), joined.alias("words")))).alias("runs"))
+        return F.when(state["between"] < LONGEST, longer).otherwise(state)
+
+    runs = F.aggregate("after", start, extend, lambda state: state["runs"])
+    alone = F.array(F.struct(F.col("line").alias("last"), "words"))
+    found = lines.select("row", "paragraph", F.col("line").alias("first"), F.explode(F.concat(alone, runs)).alias("run"))
+    return found.select("row", "paragraph", "first", "run.*").where(F.regexp_like(F.array_join("words", " "), F.lit(KEY_WORDS)))
+
+
+def best_notices(notices: Column) -> Column:
+    """Number, most probable one and families of the notices that do not overlap and match best in total.
+
+    ``notices`` are structs of last, shorter (the first line's number, negated), overlap,
+    probability and family, in order.
+    """
+    none = "struct<last:int,total:double,n:long,best:struct<probability:double,family:string>,families:array<string>>"
+    start = F.array(F.struct(F.lit(-1), F.lit(0.0), F.lit(0), F.lit(None), F.array()).cast(none))
+
+    def choose(state: Column, notice: Column) -> Column:
+        # The best choice up to each line; a notice extends the one that ends before it.
+        before = F.element_at(F.filter(state, lambda s: s["last"] < -notice["shorter"]), -1)
+        latest = F.element_at(state, -1)
+        with_it = F.struct(
+            notice["last"].alias("last"), (before["total"] + notice["overlap"]).alias("total"), (before["n"] + 1).alias("n"),
+            F.greatest(before["best"], F.struct(notice["probability"].alias("probability"), notice["family"].alias("family"))).alias("best"),
+            F.array_union(before["families"], F.array(notice["family"])).alias("families"),
+        ).cast(none)
+        # A run spans few lines, so older choices are not needed again.
+        earlier = F.filter(state, lambda s: s["last"] < notice["last"])
+        recent = F.slice(earlier, F.greatest(F.size(earlier) - LONGEST, F.lit(1)), LONGEST + 1)
+        return F.when(with_it["total"] > latest["total"] + 1e-9, F.concat(recent, F.array(with_it))).otherwise(state)
+
+    return F.aggregate(notices, start, choose, lambda state: F.element_at(state, -1))
+
+
 def train_weights(ordinary: list[str], rounds: int = 400, decay: float = 1e-3) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Weights by n-gram and the bias, a number per family, from the notices and ``ordinary`` paragraphs."""
     rng = np.random.default_rng(3)
@@ -93,15 +158,16 @@ def train_weights(ordinary: list[str], rounds: int = 400, decay: float = 1e-3) -
 def scan_licenses(spark: SparkSession, docs: DataFrame, least_probability: float = 0.6, least_overlap: float = 0.6, sample: int = 1000) -> DataFrame:
     """The licence notices of every document.
 
-    ``docs`` has doc_id and text; further columns are ignored. Paragraphs are lines. Up to
-    ``sample`` paragraphs of the documents whose ids have the smallest hashes train
+    ``docs`` has doc_id and text; further columns are ignored. A notice may be wrapped
+    over several lines, with comment marks or not, but has no blank line inside. Up to
+    ``sample`` lines of the documents whose ids have the smallest hashes train
     the class of ordinary text. Returns a row per row of ``docs``: doc_id, license (the
     family of the most probable notice, "none" without one), probability, n_notices, and
     families (all, sorted, joined by commas). A null or empty text has no notice.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda line: F.regexp_like(line, F.lit(KEY_WORDS)))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), lines.alias("lines"))
+    paragraphs = F.when(F.regexp_like(text, F.lit(KEY_WORDS)), F.filter(F.split(text, GAP, -1), lambda p: F.regexp_like(p, F.lit(KEY_WORDS))))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), paragraphs.alias("paragraphs"))
     rows = stored(spark, rows, "notices")
 
     ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(100)
@@ -110,22 +176,25 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, least_probability: float
     weights, bias = train_weights([line[:2000] for line in ordinary])
     table = spark.createDataFrame([(g, [float(v) for v in w]) for g, w in weights.items()], "gram string, weights array<double>")
 
-    found = rows.select("row", F.posexplode("lines").alias("paragraph", "line")).select("row", "paragraph", grams(F.col("line")).alias("grams"))
-    hits = found.select("row", "paragraph", F.explode("grams").alias("gram")).join(F.broadcast(table), "gram")
+    place = ["row", "paragraph", "first", "last"]
+    found = passages(rows.select("row", F.posexplode("paragraphs").alias("paragraph", "text"))).select(*place, grams(F.col("words")).alias("grams"))
+    hits = found.select(*place, F.explode("grams").alias("gram")).join(F.broadcast(table), "gram")
     sums = [(F.sum(F.get("weights", F.lit(i))) + float(b)).alias(f) for i, (f, b) in enumerate(zip(FAMILIES, bias))]
-    scored = hits.groupBy("row", "paragraph").agg(*sums, F.collect_set("gram").alias("grams"))
+    scored = hits.groupBy(*place).agg(*sums, F.collect_set("gram").alias("grams"))
     top = F.greatest(*[F.struct(F.col(f"`{f}`").alias("score"), F.lit(f).alias("family")) for f in FAMILIES])
     total = sum(F.exp(F.col(f"`{f}`") - F.col("top.score")) for f in FAMILIES)
-    named = scored.withColumn("top", top).select("row", F.col("top.family").alias("family"), (1 / total).alias("probability"), "grams")
+    named = scored.withColumn("top", top).select(*place, F.col("top.family").alias("family"), (1 / total).alias("probability"), "grams")
 
     def overlap(notice: str) -> Column:
         expected = sorted(_python_grams(_python_words(notice)))
         return F.size(F.array_intersect("grams", F.array(*map(F.lit, expected)))) / len(expected)
 
     confirmed = F.greatest(F.lit(0.0), F.lit(0.0), *[F.when(F.col("family") == f, overlap(n)).otherwise(0.0) for f, n in NOTICES])
-    notices = named.where((F.col("family") != "none") & (F.col("probability") >= least_probability) & (confirmed >= least_overlap))
-    best = F.max(F.struct("probability", "family")).alias("best")
-    per_row = notices.groupBy("row").agg(best, F.count("*").alias("n"), F.array_join(F.sort_array(F.collect_set("family")), ",").alias("families"))
+    notices = named.withColumn("overlap", confirmed).where((F.col("family") != "none") & (F.col("probability") >= least_probability) & (F.col("overlap") >= least_overlap))
+    listed = F.sort_array(F.collect_list(F.struct("last", (-F.col("first")).alias("shorter"), "overlap", "probability", "family")))
+    chosen = notices.groupBy("row", "paragraph").agg(listed.alias("notices")).select("row", best_notices(F.col("notices")).alias("chosen")).select("row", "chosen.*")
+    families = F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_list("families")))), ",")
+    per_row = chosen.groupBy("row").agg(F.max("best").alias("best"), F.sum("n").alias("n"), families.alias("families"))
     return rows.select("row", "doc_id").join(per_row, "row", "left").select(
         "doc_id", F.coalesce("best.family", F.lit("none")).alias("license"), F.col("best.probability").alias("probability"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n_notices"), F.coalesce("families", F.lit("")).alias("families"),
