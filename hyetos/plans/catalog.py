@@ -35,14 +35,28 @@ def station_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _net(spark, tables_dir).rejected_files
 
 
-def station_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The day rows of newly delivered station files, read by column name."""
-    return csv_lines.station_rows(read_table(spark, tables_dir, "raw_lines"))
-
-
-def basin_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catchments of newly delivered sheets, with derived times of concentration."""
-    sheets = csv_lines.sheet_rows(read_table(spark, tables_dir, "raw_lines"))
+def station_csv_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The day rows of newly delivered station files, read by column name.
+
+    Also lists every station file, those without data included, with station_id and header
+    in the new Parquet folder ``<out_dir>/station_files``. Without ``out_dir``, the list
+    goes to a fresh folder in the shared work folder.
+    """
+    lines = read_table(spark, tables_dir, "raw_lines")
+    csv_lines.station_files(lines).write.parquet(f"{out_dir or work_dir(spark, 'delivery')}/station_files")
+    return csv_lines.station_rows(lines)
+
+
+def basin_csv_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catchments of newly delivered sheets, with derived times of concentration.
+
+    Also reports each rejected sheet with the required columns it lacks in the new Parquet
+    folder ``<out_dir>/rejected_sheets``. Without ``out_dir``, the report goes to a fresh
+    folder in the shared work folder.
+    """
+    lines = read_table(spark, tables_dir, "raw_lines")
+    csv_lines.rejected_sheets(lines).write.parquet(f"{out_dir or work_dir(spark, 'delivery')}/rejected_sheets")
+    sheets = csv_lines.sheet_rows(lines)
     return basin_ops.basin_table_scan(sheets, keep=("source_file", "line_no"))
 
 

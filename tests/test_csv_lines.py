@@ -6,6 +6,7 @@ import pytest
 from conftest import HOURS
 
 from hyetos.operators.basins import basin_table_scan
+from hyetos.plans import catalog
 from hyetos.sources import csv_lines
 
 
@@ -60,3 +61,15 @@ def test_catchment_sheets(spark):
         (1, "007", None, 70.0, None, "Weir, upper"), (2, " 8 ", 5.0, 81.0, "kirpich", " 8 "),
     ]
     assert [tuple(r) for r in csv_lines.rejected_sheets(lines).collect()] == [("catchments/b.csv", ["cn"])]
+
+
+def test_scans_list_files_and_rejected_sheets(spark, tmp_path):
+    # A made-up delivery: a station file without data and a sheet without cn.
+    lines = _lines(spark, {"data/empty.csv": ["year,month,date"], "data/one.csv": ["year", "2001"], "catchments/b.csv": ["station_id,area_km2", "1,2"]})
+    lines.write.parquet(f"{tmp_path}/raw_lines.parquet")
+    out = f"{tmp_path}/out"
+    assert [r.source_file for r in catalog.station_csv_scan(spark, str(tmp_path), out).collect()] == ["data/one.csv"]
+    assert catalog.basin_csv_scan(spark, str(tmp_path), out).count() == 0
+    listed = spark.read.parquet(f"{out}/station_files").collect()
+    assert {tuple(r) for r in listed} == {("data/empty.csv", "empty", "year,month,date"), ("data/one.csv", "one", "year")}
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/rejected_sheets").collect()] == [("catchments/b.csv", ["cn"])]
