@@ -2,7 +2,7 @@
 
 Each stage is a function of (spark, docs, tables_dir) that returns a DataFrame. It
 works on everything its predecessor kept. All but the last return the columns of
-the documents table.
+the documents table. Each row is judged by its own text; ids may repeat or be null.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyetos.llm import near_dedup, quality_rules, queries, secret_scan, sequence_packing
+from hyetos.llm import near_dedup, quality_classifier, quality_rules, queries, secret_scan, sequence_packing
 from hyetos.sources.tables import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects. Rows without an id stay."""
-    rejected = queries.scored_documents(spark, docs, tables_dir).where("score < 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that the quality classifier rejects."""
+    model = queries.quality_model(spark, quality_classifier.add_features(spark, docs), tables_dir)
+    return quality_classifier.keep_good(spark, docs, model)
 
 
 def keep_regular(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,8 +29,14 @@ def keep_regular(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of rows that repeat an id and its text."""
-    dropped = near_dedup.near_duplicates(spark, docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    # Written, so that a row has the same number in every later step.
+    rows = stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_dedup.near_duplicates(spark, rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    # The smallest id of a group stays; a row without an id only if no other has one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -178,6 +178,21 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(collect, "rep long, shingles array<bigint>")
 
 
+def _with_missing_ids(spark: SparkSession, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """near_duplicates of ``docs`` with null ids: groups rows by number, then names the groups by id."""
+    rows = stored(spark, docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered")
+    groups = near_duplicates(spark, rows.select(F.col("row").alias("doc_id"), "text"), width, percent)
+    groups = groups.select(F.col("doc_id").alias("row"), "n_shingles", F.col("component_id").alias("node"))
+    found = stored(spark, rows.select("row", "doc_id").join(groups, "row"), "groups")
+    # Texts of one id belong together.
+    least = found.where("doc_id is not null").groupBy("doc_id").agg(F.min("node").alias("a"))
+    merged = connected_components(spark, found.join(least, "doc_id").select("a", F.col("node").alias("b")))
+    found = found.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    names = found.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("row").alias("first"))
+    kept = F.when(F.col("component_id").isNull(), F.col("row") == F.col("first")).otherwise(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return found.join(names, "component").select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar.
 
@@ -189,13 +204,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     document: doc_id, n_shingles, component_id (the smallest doc_id reachable over
     links, itself included) and kept (it is that document). Rows that repeat an id
     count as one document with several texts, each returned. A row without an id
-    belongs to the group of equal texts, and is kept if there are none.
+    is a document of its own; a group of such rows alone has no component_id, and one is kept.
 
     A link of exactly 80 per cent that no other path replaces is missed with a
     probability of about 3 in 10 million, a closer one with less.
     """
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if not docs.where("doc_id is null").isEmpty():
+        return _with_missing_ids(spark, docs, width, percent)
     signed = stored(spark, signatures(docs, width), "signatures")
     sets = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     rows = stored(spark, signed.select("doc_id", "n_shingles", "set_key").join(sets, "set_key", "left"), "sets").drop("set_key")

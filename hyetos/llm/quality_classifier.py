@@ -157,6 +157,18 @@ def add_scores(features: DataFrame, model: QualityModel) -> DataFrame:
     return features.select("doc_id", "features").mapInArrow(score, "doc_id long, score double")
 
 
+def keep_good(spark: SparkSession, docs: DataFrame, model: QualityModel, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose own text scores ``least_score`` or more, whatever their ids."""
+    ship_package(spark)
+    table = class_table()
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            yield batch.filter(pa.array(model.score(text_features(batch["text"], table)) >= least_score))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the third of all ids that training leaves out."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))

@@ -21,17 +21,16 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def scored_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """doc_id and score of every document, by a model of the labelled ones outside the held-out third."""
-    features = stored(spark, quality_classifier.add_features(spark, docs), "features")
+def quality_model(spark: SparkSession, features: DataFrame, tables_dir: str) -> quality_classifier.QualityModel:
+    """A model of the labelled documents outside the held-out third."""
     labels = quality_classifier.training_labels(read_table(spark, tables_dir, "labels"))
-    model = quality_classifier.fit_model(features.join(labels, "doc_id"))
-    return quality_classifier.add_scores(features, model)
+    return quality_classifier.fit_model(features.join(labels, "doc_id"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document of good quality?"""
-    scores = scored_documents(spark, read_table(spark, tables_dir, "documents"), tables_dir)
+    features = stored(spark, quality_classifier.add_features(spark, read_table(spark, tables_dir, "documents")), "features")
+    scores = quality_classifier.add_scores(features, quality_model(spark, features, tables_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", quality_classifier.held_out().alias("held_out"), "score", predicted)
 

@@ -49,11 +49,11 @@ def _spans(text: Column, number: int, pattern: str, group: int, least: int) -> C
 
 
 def find_candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
-    """doc_id, owner, repository and candidate spans of every row of ``docs``."""
+    """doc_id, digest of the text, owner, repository and candidate spans of every row of ``docs``."""
     text = F.coalesce("text", F.lit(""))
     spans = [_spans(text, i, *kind[1:]) for i, kind in enumerate(KINDS)]
     return docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.sha2("text", 256).alias("text_sha256"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
         F.sort_array(F.concat(*spans)).alias("spans"),
@@ -72,7 +72,7 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", re
 
     ``docs`` has doc_id, text and the two columns that name a text's owner and, within
     an owner, its repository; further columns are ignored. Returns a row per row
-    of ``docs``: doc_id and ``spans``, an array of start, kind, end, secret (digest of the
+    of ``docs``: doc_id, text_sha256 and ``spans``, an array of start, kind, end, secret (digest of the
     value), owners, repositories and live, in order. Offsets are code points, the
     end exclusive. A null or empty text has no spans; rows may repeat. A
     value is live if at most ``most_owners`` owners have it, and copied otherwise.
@@ -84,7 +84,7 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", re
     fields = F.struct("start", "kind", "end", "secret", "owners", "repositories", "live")
     per_row = judged.groupBy("row").agg(F.sort_array(F.collect_list(fields)).alias("judged"))
     none = F.array().cast(per_row.schema["judged"].dataType)
-    return found.select("row", "doc_id").join(per_row, "row", "left").select("doc_id", F.coalesce("judged", none).alias("spans"))
+    return found.select("row", "doc_id", "text_sha256").join(per_row, "row", "left").select("doc_id", "text_sha256", F.coalesce("judged", none).alias("spans"))
 
 
 def span_text(spans: Column) -> Column:
@@ -110,11 +110,11 @@ def secret_report(scanned: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame, scanned: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with the live secrets of ``scanned`` replaced by ``mask``; n_chars follows if present.
 
-    Overlapping spans are replaced together. Rows of one id get the spans that
-    the same text had.
+    Overlapping spans are replaced together. Each row gets the spans that its own
+    text had, so ids may repeat or be null.
     """
-    live = scanned.select(F.col("doc_id").alias("_id"), F.filter("spans", lambda s: s["live"]).alias("_live")).where(F.size("_live") > 0)
-    live = live.groupBy("_id").agg(F.first("_live").alias("_live"))
+    live = scanned.select(F.col("text_sha256").alias("_text"), F.filter("spans", lambda s: s["live"]).alias("_live")).where(F.size("_live") > 0)
+    live = live.groupBy("_text").agg(F.first("_live").alias("_live"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
@@ -127,7 +127,7 @@ def mask_secrets(docs: DataFrame, scanned: DataFrame, mask: str = "[secret]") ->
 
     rest = F.length("text")
     masked = F.aggregate("_live", start, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, rest)))
-    out = docs.join(live, F.col("doc_id") == F.col("_id"), "left").withColumn("text", F.when(F.col("_live").isNotNull() & F.col("text").isNotNull(), masked).otherwise(F.col("text")))
+    out = docs.join(live, F.sha2("text", 256) == F.col("_text"), "left").withColumn("text", F.when(F.col("_live").isNotNull() & F.col("text").isNotNull(), masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_live").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)
