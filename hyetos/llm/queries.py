@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyetos.llm import (
-    license_scan, near_dedup, piece_encoding, quality_classifier, quality_rules, secret_scan, sequence_packing, token_archive, vector_search, web_archive,
+    license_scan, near_dedup, piece_encoding, quality_classifier, quality_rules, secret_scan, sequence_packing, source_divergence, spelling_variants,
+    token_archive, toxicity, vector_search, web_archive,
 )
 from hyetos.sources.tables import read_table, stored, work_dir
 
@@ -90,3 +91,21 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which credentials does each document hold, and which of them look live?"""
     return secret_scan.secret_report(secret_scan.scan_secrets(spark, read_table(spark, tables_dir, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document toxic?"""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = toxicity.training_labels(read_table(spark, tables_dir, "labels"))
+    scores = toxicity.add_scores(spark, docs, toxicity.fit_model(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(labels, "doc_id")))
+    return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart are the sources of each language in their word use, and which terms set them apart?"""
+    return source_divergence.divergence(spark, read_table(spark, tables_dir, "documents"))
+
+
+def word_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words are rare spellings of more usual ones?"""
+    return spelling_variants.spelling_variants(spark, read_table(spark, tables_dir, "documents"))
