@@ -14,7 +14,7 @@ confirmed on the full sets:
 2. Each representative is compared with the smallest one it shares most bands
    with, which joins large groups of copies with one comparison per member.
 3. Only pairs that share a band and still lie in different groups are left. The
-   join that pairs them compares their full sets and returns the links alone.
+   join that pairs them compares sketches, and the few pairs that pass are compared in full.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ KEPT_BITS = 4
 # Pairs at the similarity threshold differ in 36 of 192 bins on average in these bits,
 # with a standard deviation below 5.5; pairs beyond this bound are seven deviations away.
 MOST_DIFFERENT_BINS = 75
+COPY_PARTS = 16
 
 _DIGITS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _DIGITS[65:91] = _DIGITS[97:123]  # A-Z count as a-z
@@ -167,17 +168,6 @@ def differing_bins(a: str, b: str) -> Column:
     return sum(F.bit_count(reduce(Column.bitwiseOR, planes)) for planes in changed)
 
 
-def full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """The distinct shingles of each document, as ``rep`` and ``shingles``."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 2_000_000):
-            sets = pa.array([x.view(np.int64) for x in shingle_sets(batch["text"], width)], pa.list_(pa.int64()))
-            yield pa.record_batch([batch["doc_id"], sets], names=["rep", "shingles"])
-
-    return docs.mapInArrow(collect, "rep long, shingles array<bigint>")
-
-
 def _with_missing_ids(spark: SparkSession, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """near_duplicates of ``docs`` with null ids: groups rows by number, then names the groups by id."""
     rows = stored(spark, docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered")
@@ -214,8 +204,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     if not docs.where("doc_id is null").isEmpty():
         return _with_missing_ids(spark, docs, width, percent)
     signed = stored(spark, signatures(docs, width), "signatures")
-    sets = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    rows = stored(spark, signed.select("doc_id", "n_shingles", "set_key").join(sets, "set_key", "left"), "sets").drop("set_key")
+    # A set that a large part of all documents have is looked up in COPY_PARTS tasks.
+    repeated = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n")).where("n > 1")
+    repeated = repeated.select("set_key", "rep", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part"))
+    each = signed.select("doc_id", "n_shingles", "set_key", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int").alias("part"))
+    rep = F.when(F.col("n_shingles") > 0, F.coalesce("rep", "doc_id")).alias("rep")
+    rows = stored(spark, each.join(repeated, ["set_key", "part"], "left").select("doc_id", "n_shingles", rep), "sets")
     own = signed.join(rows.select(F.col("rep").alias("doc_id")).where("doc_id is not null").distinct(), "doc_id", "left_semi")
 
     members = own.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("bucket")).distinct()
@@ -230,22 +224,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     links = links.unionByName(rows.join(several, "doc_id").select("a", F.col("rep").alias("b")).where("a != b"))
     groups = connected_components(spark, links)
 
-    sketches = own.select(F.col("doc_id").alias("rep"), "bits", "bands")
     grouped = shared.select("bucket", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    apart = stored(spark, grouped.join(mixed, "bucket", "left_semi"), "apart")
-    sets_apart = stored(spark, full_sets(docs.join(apart.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), width), "full-sets")
-    compared = apart.join(sketches, "rep").join(sets_apart, "rep")
-    left, right = (compared.select("bucket", *[F.col(c).alias(c + s) for c in ("rep", "component", "bits", "bands", "shingles")]) for s in ("_a", "_b"))
-    sizes = F.size("shingles_a"), F.size("shingles_b")
-    first_shared = F.array_min(F.array_intersect("bands_a", "bands_b"))
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    # The cheap tests come first, and a pair that shares several bands is compared in one of them.
-    # Only confirmed links leave the join.
-    linked = (F.col("component_a") < F.col("component_b")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-    linked &= (differing_bins("bits_a", "bits_b") <= MOST_DIFFERENT_BINS) & (F.col("bucket") == first_shared)
-    linked &= (100 * both >= percent * (sizes[0] + sizes[1] - both))
-    found = stored(spark, left.join(right, "bucket").where(linked).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct(), "confirmed")
+    apart = grouped.join(mixed, "bucket", "left_semi").join(own.select(F.col("doc_id").alias("rep"), "n_shingles", "bits"), "rep")
+    apart = stored(spark, apart, "apart")
+    left, right = (apart.select("bucket", *[F.col(c).alias(c + s) for c in ("rep", "component", "n_shingles", "bits")]) for s in ("_a", "_b"))
+    sizes = F.col("n_shingles_a"), F.col("n_shingles_b")
+    alike = (F.col("component_a") < F.col("component_b")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    alike &= differing_bins("bits_a", "bits_b") <= MOST_DIFFERENT_BINS
+    pairs = stored(spark, left.join(right, "bucket").where(alike).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct(), "pairs")
+    found = stored(spark, confirmed(pairs, docs, width, percent), "confirmed")
     if not found.isEmpty():
         groups = connected_components(spark, links.unionByName(found))
     result = rows.join(groups.withColumnRenamed("node", "rep"), "rep", "left")

@@ -106,7 +106,7 @@ def fit_model(labelled: DataFrame, towards_pooled: float = 0.3, towards_diagonal
 
     Only sums, squares and products of the features leave the executors. A class
     without rows takes the pooled moments and the smallest prior, so that scores
-    stay defined.
+    stay defined. Without any rows, both classes are alike and every score is 0.5.
     """
     d = len(FEATURES)
 
@@ -128,7 +128,7 @@ def fit_model(labelled: DataFrame, towards_pooled: float = 0.3, towards_diagonal
     sums = sums.reshape(2, d + 1, d + 1)
     everything = sums.sum(axis=0)
     if not everything[0, 0]:
-        raise ValueError("no labelled documents to learn from")
+        return QualityModel(np.zeros((2, d)), np.array([np.eye(d)] * 2), np.zeros(2))
 
     def mean_and_spread(s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mean = s[0, 1:] / s[0, 0]

@@ -165,7 +165,7 @@ def cut_pieces(spark: SparkSession, docs: DataFrame, tokenizer_path: str, capaci
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, part, seen = word_memory(tokenizer_path), TaskContext.get().partitionId(), Counter()
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 1_000_000):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode_texts(memory, batch["text"])):
                 data, n = memoryview(np.append(ids, end_id).astype("<u4").tobytes()), len(ids) + 1
