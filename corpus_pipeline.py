@@ -22,9 +22,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_regular(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the rules on length, repetition and likeness to trusted text."""
+    # The rules add columns; each document travels whole beside them, so none of its own is lost.
+    carried = docs.select("doc_id", "text", F.struct("*").alias("document"))
     # Written first: a filter on the verdict would otherwise repeat its whole computation.
-    judged = stored(spark, quality_rules.apply_rules(spark, docs, queries.trusted_documents(spark, tables_dir)), "judged")
-    return judged.where("kept").select(docs.columns)
+    judged = stored(spark, quality_rules.apply_rules(spark, carried, queries.trusted_documents(spark, tables_dir)), "judged")
+    return judged.where("kept").select("document.*")
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
