@@ -97,7 +97,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document toxic?"""
     docs = read_table(spark, tables_dir, "documents")
     labels = toxicity.training_labels(read_table(spark, tables_dir, "labels"))
-    scores = toxicity.add_scores(spark, docs, toxicity.fit_model(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(labels, "doc_id")))
+    scores = toxicity.add_scores(spark, docs, toxicity.fit_model(docs, labels))
     return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

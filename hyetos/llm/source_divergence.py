@@ -89,6 +89,11 @@ def slots_of(hashes: np.ndarray, seeds: np.ndarray, size: int | np.ndarray) -> n
     return np.where(seeds < 0, -seeds - 1, moved.astype(np.int64))
 
 
+def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
+    """The bucket of each hash. Mixed first: the hashes of a shard already agree in their remainder."""
+    return (mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.asarray(buckets).astype(np.uint64)).astype(np.int64)
+
+
 def perfect_hash(hashes: np.ndarray) -> np.ndarray:
     """A seed per bucket that sends distinct hashes to the slots 0 to n - 1, each to its own.
 
@@ -97,7 +102,7 @@ def perfect_hash(hashes: np.ndarray) -> np.ndarray:
     """
     n = len(hashes)
     buckets = max(1, n // 3)
-    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    bucket = bucket_of(hashes, buckets)
     order = np.argsort(bucket, kind="stable")
     sizes = np.bincount(bucket, minlength=buckets)
     ends = np.cumsum(sizes)
@@ -132,7 +137,7 @@ def hashed_shards(kept: DataFrame) -> DataFrame:
     def build(group: pa.Table) -> pa.Table:
         hashes = np.asarray(group["hash"]).view(np.uint64)
         seeds = perfect_hash(hashes)
-        slots = slots_of(hashes, seeds[(hashes % np.uint64(len(seeds))).astype(np.int64)], len(hashes))
+        slots = slots_of(hashes, seeds[bucket_of(hashes, len(seeds))], len(hashes))
         terms = group["term"].combine_chunks().take(pa.array(np.argsort(slots)))
         row = {"lang": [group["lang"][0].as_py()], "shard": [group["shard"][0].as_py()], "shards": [group["shards"][0].as_py()]}
         return pa.table({**row, "seeds": [seeds.tolist()], "terms": [terms.to_pylist()]}, schema=shape)
@@ -164,7 +169,7 @@ class TermTable:
         shard = hashes.view(np.int64) % self.shards
         held = np.flatnonzero(self.sizes[shard])
         hashes, shard = hashes[held], shard[held]
-        seeds = self.seeds[self.first_bucket[shard] + (hashes % self.buckets[shard].astype(np.uint64)).astype(np.int64)]
+        seeds = self.seeds[self.first_bucket[shard] + bucket_of(hashes, self.buckets[shard])]
         slots = self.first[shard] + slots_of(hashes, seeds, self.sizes[shard])
         same = np.asarray(pc.equal(self.terms.take(pa.array(slots)), words.take(pa.array(held)))).astype(bool)
         out = np.full(len(words), -1)

@@ -154,16 +154,17 @@ def fit_texts(texts: pa.Array, toxic: np.ndarray, steps: int = 200, rate: float
     return ToxicityModel(weights, float(bias[1] - bias[0]), float(np.log(prior[1] / prior[0])))
 
 
-def fit_model(labelled: DataFrame, most: int = 4000, longest: int = 20_000) -> ToxicityModel:
-    """Fit on ``labelled`` (doc_id, text, toxic 0 or 1).
+def fit_model(docs: DataFrame, labels: DataFrame, most: int = 4000, longest: int = 20_000) -> ToxicityModel:
+    """Fit on the ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) names.
 
-    Training sees ``most`` documents at most, drawn by a hash of their ids, and none
+    Training sees ``most`` labels at most, drawn by a hash of their ids, and no text
     longer than ``longest`` characters. This bounds the driver's memory; documents of
     any length are scored whole.
     """
-    short = labelled.where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
-    sample = short.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).select("text", "toxic").toArrow()
-    return fit_texts(sample["text"].combine_chunks(), np.asarray(sample["toxic"]).astype(np.int64))
+    sample = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    texts = docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
+    rows = texts.join(F.broadcast(sample), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(most).select("text", "toxic").toArrow()
+    return fit_texts(rows["text"].combine_chunks(), np.asarray(rows["toxic"]).astype(np.int64))
 
 
 def add_scores(spark: SparkSession, docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -41,7 +41,7 @@ def test_toxicity_of_unseen_misspellings_and_odd_texts(spark, make_docs):
     assert [r.doc_id for r in got] == [i for i, _ in odd]
     assert [r.score >= 0.5 for r in got] == [True, False, False, False, False, False, True]
     assert all(0 <= r.score <= 1 for r in got)
-    untaught = toxicity.fit_model(make_docs([]).selectExpr("doc_id", "text", "0 AS toxic"))
+    untaught = toxicity.fit_model(make_docs(odd), make_docs([]).selectExpr("doc_id", "0 AS toxic"))
     assert {r.score for r in toxicity.add_scores(spark, make_docs(odd), untaught).collect()} == {0.5}
     assert toxicity.add_scores(spark, make_docs([]), model).count() == 0
 
@@ -64,10 +64,11 @@ def test_source_divergence_equals_sql(spark, monkeypatch, bytes_at_once):
 
 
 def test_perfect_hash_leaves_no_slot_empty():
-    for n in (1, 2, 7, 4096):
-        hashes = np.random.default_rng(n).integers(0, 2**64, n, dtype=np.uint64)
+    for n in (1, 2, 7, 3999, 4096):
+        # Multiples of 12, as the hashes of one shard of twelve would be.
+        hashes = np.random.default_rng(n).integers(0, 2**60, n, dtype=np.uint64) * np.uint64(12)
         seeds = source_divergence.perfect_hash(hashes)
-        slots = source_divergence.slots_of(hashes, seeds[(hashes % np.uint64(len(seeds))).astype(int)], n)
+        slots = source_divergence.slots_of(hashes, seeds[source_divergence.bucket_of(hashes, len(seeds))], n)
         assert sorted(slots.tolist()) == list(range(n))
 
 
