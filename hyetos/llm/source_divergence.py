@@ -163,12 +163,11 @@ class TermTable:
         first[self.numbers] = np.cumsum(lengths) - lengths
         return size, first
 
-    def look_up(self, words: pa.StringArray) -> np.ndarray:
-        """The slot of each word, -1 if it is no term of these shards."""
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in words.to_pylist()), np.uint64, len(words))
-        shard = hashes.view(np.int64) % self.shards
-        held = np.flatnonzero(self.sizes[shard])
-        hashes, shard = hashes[held], shard[held]
+    def look_up(self, words: pa.StringArray, hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The slot of each ``wanted`` word (by number), -1 for the others and for words that are no term of these shards."""
+        shard = hashes[wanted].view(np.int64) % self.shards
+        held = wanted[self.sizes[shard] > 0]
+        hashes, shard = hashes[held], shard[self.sizes[shard] > 0]
         seeds = self.seeds[self.first_bucket[shard] + bucket_of(hashes, self.buckets[shard])]
         slots = self.first[shard] + slots_of(hashes, seeds, self.sizes[shard])
         same = np.asarray(pc.equal(self.terms.take(pa.array(slots)), words.take(pa.array(held)))).astype(bool)
@@ -222,12 +221,15 @@ def _counter(shared):
             group = np.array([numbers[tuple(g)] for g in groups], np.int64)[text]
             order = np.argsort(group, kind="stable")
             ends = np.searchsorted(group[order], np.arange(len(numbers) + 1))
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in distinct.to_pylist()), np.uint64, len(distinct))
+            lang_of = {lang: n for n, lang in enumerate(dict.fromkeys(lang for lang, _ in numbers))}
+            spoken = np.array([lang_of[lang] for lang, _ in numbers], np.int64)[group]
             known: dict[str, np.ndarray] = {}
             for (lang, source), k in numbers.items():
                 if lang not in tables:
                     continue
                 if lang not in known:
-                    known[lang] = tables[lang].look_up(distinct)
+                    known[lang] = tables[lang].look_up(distinct, hashes, np.flatnonzero(np.bincount(word[spoken == lang_of[lang]])))
                 slots = known[lang][word[order[ends[k] : ends[k + 1]]]]
                 if (lang, source) not in counts:
                     counts[lang, source] = np.zeros(len(tables[lang].terms), np.int64)

@@ -68,7 +68,7 @@ def letter_codes(words: pa.Array, size: int) -> np.ndarray:
 def letter_counts(codes: np.ndarray) -> np.ndarray:
     """How many letters of each row fall in each counter."""
     rows = np.arange(len(codes))[:, None] * COUNTERS + codes % COUNTERS
-    return np.bincount(rows.ravel(), minlength=len(codes) * COUNTERS).reshape(-1, COUNTERS)
+    return np.bincount(rows.ravel(), minlength=len(codes) * COUNTERS).reshape(-1, COUNTERS).astype(np.int32)
 
 
 @dataclass
@@ -125,14 +125,20 @@ def one_apart(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
 def near_in_leaf(points: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the rows of ``queries`` and ``points`` (letter codes) that are one letter apart."""
     counts, wanted = letter_counts(points), letter_counts(queries)
-    radius = 2 - (points.shape[1] - queries.shape[1])
-    width = np.full(COUNTERS, points.shape[1])
+    longer = points.shape[1] - queries.shape[1]
+    width = np.full(COUNTERS, points.shape[1], np.int32)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for leaf, near in grow(counts, 32, np.zeros_like(width), width).near(wanted, np.arange(len(queries)), radius):
-        step = max(1, 100_000 // len(leaf.members))
+    for leaf, near in grow(counts, 256, np.zeros_like(width), width).near(wanted, np.arange(len(queries)), 2 - longer):
+        # Two words share as many letters as there are pairs (letter, k) that both have k times or more: a matrix product.
+        most = counts[leaf.members].max(axis=0)
+        letter = np.repeat(np.arange(COUNTERS), most)
+        times = np.arange(len(letter)) - np.repeat(np.cumsum(most) - most, most) + 1
+        stored_letters = (counts[leaf.members][:, letter] >= times).astype(np.float32).T
+        step = max(1, 4_000_000 // max(len(leaf.members), len(letter)))
         for start in range(0, len(near), step):
             some = near[start : start + step]
-            a, b = np.nonzero(np.abs(wanted[some][:, None, :] - counts[leaf.members][None, :, :]).sum(axis=2) <= radius)
+            shared = (wanted[some][:, letter] >= times).astype(np.float32) @ stored_letters
+            a, b = np.nonzero(shared >= queries.shape[1] - 1 + longer)  # an L1 distance of 2, or of 1 between lengths
             same = one_apart(queries[some[a]], points[leaf.members[b]])
             found.append((some[a[same]], leaf.members[b[same]]))
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -150,7 +156,7 @@ def upper_trees(words: DataFrame) -> dict[int, Box]:
     for size in np.unique(sizes).tolist():
         some = sample.filter(pa.array(sizes == size))
         if len(some) > LEAF_WORDS * share:
-            width = np.full(COUNTERS, size)
+            width = np.full(COUNTERS, size, np.int32)
             trees[size] = grow(letter_counts(letter_codes(some, size)), LEAF_WORDS * share, np.zeros_like(width), width)
             for number, leaf in enumerate(leaves(trees[size])):
                 leaf.number, leaf.members = number, leaf.members[:0]
