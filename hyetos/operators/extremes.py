@@ -1,69 +1,13 @@
-"""Year completeness, annual maxima and their summaries.
-
-Everything per station-year comes from ONE grouped aggregation over the day
-grid: hours and observed hours of the year, and for each duration the best
-window ending in that year. The best window is found with a single ``max``
-over a packed long key ``depth << 21 | (16383 - hour_of_year) << 7 | observed``,
-so the largest depth wins and the earliest end breaks ties, exactly, inside a
-hash aggregate with map-side partial aggregation.
-"""
+"""Year completeness, annual maxima and their summaries, from the station-year rows of ``windows``."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetos.operators.records import UNITS_PER_MM
-from hyetos.operators.windows import window_sum
 from hyetos.settings import DEFAULTS, Settings
 
-_DEPTH_SHIFT = 21
-_HOUR_SHIFT = 7
-_HOUR_MASK = 16383
-_OBS_MASK = 127
-
-
-def _window_key(d: int) -> Column:
-    """Packed key of the d-hour window ending at this hour, NULL without an observation."""
-    hour_of_year = (F.col("dn") - F.unix_date(F.make_date(F.col("year"), F.lit(1), F.lit(1)))) * 24 + F.col("hour")
-    units = window_sum(d, F.col("hour"), "cu")
-    obs = window_sum(d, F.col("hour"), "cc")
-    key = (
-        F.shiftleft(units, _DEPTH_SHIFT)
-        + F.shiftleft((_HOUR_MASK - hour_of_year).cast("long"), _HOUR_SHIFT)
-        + obs
-    )
-    return F.when(obs > 0, key)
-
-
-def _month_bit(month: Column) -> Column:
-    return F.pow(F.lit(2), month).cast("int")
-
-
-def station_years(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per station and calendar year of its record.
-
-    Columns: n_hours, n_observed, n_sentinel, n_implausible, observed-month
-    bit mask, first_dn, and ``k<d>`` best-window keys per duration. The hours
-    are generated inside the task (narrow explode) and folded by a partial
-    hash aggregate, so only one row per station-year and task is shuffled.
-    """
-    hours = days.select(
-        "station_id", "year", "month", "dn", "first_dn", "last_dn",
-        "cu", "cc", "cu1", "cc1", "cu2", "cc2", "cu3", "cc3",
-        F.posexplode(F.arrays_zip("q", "flags")).alias("hour", "v"),
-    )
-    aggs = [
-        F.count(F.lit(1)).alias("n_hours"),
-        F.count("v.q").alias("n_observed"),
-        F.count_if(F.col("v.flags") == "sentinel").alias("n_sentinel"),
-        F.count_if(F.col("v.flags") == "implausible").alias("n_implausible"),
-        F.bit_or(F.when(F.col("v.q").isNotNull(), _month_bit(F.col("month"))).otherwise(0)).alias("obs_months"),
-        F.bit_or(_month_bit(F.col("month"))).alias("rec_months"),
-    ]
-    aggs += [F.max(_window_key(d)).alias(f"k{d}") for d in settings.durations_hr]
-    return hours.groupBy("station_id", "year", "first_dn", "last_dn").agg(*aggs)
-
 
 def year_completeness(years: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Complete years: observed share >= threshold and every required month observed.
@@ -98,33 +42,20 @@ def year_completeness_output(classified: DataFrame) -> DataFrame:
     )
 
 
-def window_maxima(classified: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def window_maxima(classified: DataFrame) -> DataFrame:
     """Best window of every station, duration and year (complete or not).
 
     Columns: station_id, duration_hr, year, is_complete, depth_mm,
     window_completeness, end_time.
     """
-    per_d = [F.struct(F.lit(d).alias("duration_hr"), F.col(f"k{d}").alias("key")) for d in settings.durations_hr]
-    long_ = classified.select(
-        "station_id", "year", "first_dn", "is_complete", F.explode(F.array(*per_d)).alias("m")
-    ).where(F.col("m.key").isNotNull())
-    key = F.col("m.key")
-    d = F.col("m.duration_hr")
-    hour_of_year = _HOUR_MASK - F.shiftright(key, _HOUR_SHIFT).bitwiseAND(_HOUR_MASK)
-    observed = key.bitwiseAND(_OBS_MASK)
-    jan1 = F.unix_date(F.make_date(F.col("year"), F.lit(1), F.lit(1)))
-    end_hour = jan1.cast("long") * 24 + hour_of_year
-    n_window = F.least(d.cast("long"), end_hour - F.col("first_dn").cast("long") * 24 + 1)
-    return long_.select(
+    return classified.select("station_id", "year", "is_complete", F.explode("maxima").alias("m")).select(
         "station_id",
-        d.alias("duration_hr"),
+        "m.duration_hr",
         "year",
         "is_complete",
-        (F.shiftright(key, _DEPTH_SHIFT) / float(UNITS_PER_MM)).alias("depth_mm"),
-        (observed / n_window).alias("window_completeness"),
-        F.timestamp_add("HOUR", hour_of_year, F.make_date(F.col("year"), F.lit(1), F.lit(1)).cast("timestamp_ntz")).alias(
-            "end_time"
-        ),
+        (F.col("m.units") / float(UNITS_PER_MM)).alias("depth_mm"),
+        (F.col("m.n_observed") / F.col("m.n_window")).alias("window_completeness"),
+        "m.end_time",
     )
 
 

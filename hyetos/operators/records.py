@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from hyetos.functions.columns import clean_double
 from hyetos.settings import DEFAULTS, HOUR_FIELDS, REQUIRED_COLUMNS, Settings
 
-# Rain is summed in fixed point (micrometres) so that sums, ties and dry tests
-# are exact and independent of partitioning and row order.
-UNITS_PER_MM = 1_000_000
+# Rain is summed as whole numbers, at the 12 decimals that values may have, so that
+# sums, ties and dry tests are exact and independent of partitioning and row order. A
+# year at the highest plausible rain still fits in 64 bits.
+UNITS_PER_MM = 1_000_000_000_000
 
 
 def _day_of(year: Column, month: Column, dom: Column) -> Column:
@@ -176,10 +177,8 @@ def station_days(kept: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     * ``raw`` / ``q``: the 24 hourly values as read (NaN as NULL) and after
       the quality mask; ``flags`` the per-hour quality class.
-    * ``cu`` / ``cc``: 25 running totals of rain (micrometres) and of
-      observed hours within the day; ``cu1..cu3`` / ``cc1..cc3`` the same for
-      the three previous days (NULL before the record), which is all any
-      window of up to 72 hours needs.
+    * ``cu`` / ``cc``: 25 running totals of rain (in units) and of
+      observed hours within the day.
     * ``prev_last``: the last observed value before this day (pairs of
       consecutive observations bridge gaps).
     """
@@ -259,13 +258,12 @@ def station_days(kept: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "last_obs",
     ).withColumn("year", F.year("day")).withColumn("month", F.month("day"))
     days = days.select("*", *[_last_block(w, settings).alias(f"last_{label}") for label, w in SUB_DAILY_SCALES])
-    lags = [F.lag(F.col(c), k).over(ordered).alias(f"{c}{k}") for k in (1, 2, 3) for c in ("cu", "cc")]
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     carried = [
         F.last(f"last_{label}", ignorenulls=True).over(before).alias(f"prev_{label}") for label, _ in SUB_DAILY_SCALES
     ]
     prev_last = F.last("last_obs", ignorenulls=True).over(before)
-    return days.select("*", *lags, prev_last.alias("prev_last"), *carried)
+    return days.select("*", prev_last.alias("prev_last"), *carried)
 
 
 # Block scales that never cross midnight: label and width in hours.

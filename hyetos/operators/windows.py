@@ -1,100 +1,163 @@
-"""Moving-window rain depths over 1 to 72 hours.
+"""Moving-window rain depths of any length, and each year's largest.
 
-A window of d hours ending at hour p of a day reaches back at most three
-days, so every window is computed from the day's own running totals and those
-of the three previous days (``station_days``): two array lookups and a
-subtraction in fixed point, inside generated code, with no per-hour sort.
+Day rows are dealt to the calendar years that need them: their own, and later ones
+whose first windows reach back to them. Each station-year then has its hours, and
+enough hours before them, in one short array. With running totals T over that array,
+the window of d hours that ends at hour i holds ``T[i + 1] - T[i + 1 - d]``: one
+subtraction, whatever d is. Totals are whole numbers, so depths and ties are exact.
+
+Tasks hold a station-year at a time. A long record is spread over many tasks, and a
+re-delivered one costs nothing extra, since its repeated days are gone by then.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hyetos.functions.columns import clean_double
 from hyetos.operators.records import UNITS_PER_MM
-from hyetos.settings import DEFAULTS, Settings
-
-
-def _zero() -> Column:
-    return F.lit(0).cast("long")
-
-
-def _get(arr: str, idx) -> Column:
-    return F.col(arr)[idx] if isinstance(idx, int) else F.get(F.col(arr), idx)
-
-
-def _window_static(d: int, p: int, pre: str) -> Column:
-    """Running-total difference of array family ``pre`` ('cu' or 'cc') for a literal hour."""
-    start = p - d + 1
-    end = _get(pre, p + 1)
-    if start >= 0:
-        return end - _get(pre, start)
-    k = math.ceil(-start / 24)
-    r = 24 * k + start
-    total = end
-    for j in range(1, k):
-        total = total + F.coalesce(F.col(f"{pre}{j}")[24], _zero())
-    return total + F.coalesce(F.col(f"{pre}{k}")[24] - F.col(f"{pre}{k}")[r], _zero())
-
-
-def _window_dynamic(d: int, p: Column, pre: str) -> Column:
-    """As :func:`_window_static` for an hour column (0..23)."""
-    start = p - (d - 1)
-    end = F.get(F.col(pre), p + 1)
-    expr = None
-    for k in range(3, -1, -1):
-        if k == 0:
-            branch = end - F.get(F.col(pre), start)
-        else:
-            total = end
-            for j in range(1, k):
-                total = total + F.coalesce(F.col(f"{pre}{j}")[24], _zero())
-            r = start + 24 * k
-            branch = total + F.coalesce(F.col(f"{pre}{k}")[24] - F.get(F.col(f"{pre}{k}"), r), _zero())
-        expr = branch if expr is None else F.when(start >= -24 * k, branch).otherwise(expr)
-    return expr
-
-
-def window_sum(d: int, p, pre: str) -> Column:
-    """Sum over the d hours ending at hour ``p`` (int or column) of the current day."""
-    return _window_static(d, p, pre) if isinstance(p, int) else _window_dynamic(d, p, pre)
-
-
-def window_length(d: int, p) -> Column:
-    """Grid hours of the window inside the record (shorter at its start)."""
-    return F.least(F.lit(d).cast("long"), (F.col("dn") - F.col("first_dn")) * 24 + p + 1)
-
-
-def _hourly_windows(days: DataFrame, settings: Settings) -> DataFrame:
-    """One row per station, hour and duration with depth (micrometres), observed and window hours."""
-    hours = days.select("*", F.posexplode(F.col("q")).alias("hour", "_q"))
-    per_d = [
-        F.struct(
-            F.lit(d).alias("duration_hr"),
-            window_sum(d, F.col("hour"), "cu").alias("units"),
-            window_sum(d, F.col("hour"), "cc").alias("n_observed"),
-            window_length(d, F.col("hour")).alias("n_window"),
-        )
-        for d in settings.durations_hr
-    ]
-    return hours.select(
-        "station_id",
-        F.timestamp_add("HOUR", F.col("hour"), F.col("day").cast("timestamp_ntz")).alias("ts"),
-        F.explode(F.array(*per_d)).alias("w"),
-    ).select("station_id", "ts", "w.*")
-
-
-def rolling_depth(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Right-labelled d-hour depths; one observed hour suffices, none gives NULL."""
-    w = _hourly_windows(days, settings)
-    return w.select(
-        "station_id",
-        "ts",
-        "duration_hr",
-        F.when(F.col("n_observed") > 0, F.col("units") / float(UNITS_PER_MM)).alias("depth_mm"),
+from hyetos.settings import DEFAULTS, HOUR_FIELDS, Settings
+from hyetos.sources.tables import ship_package
+
+WINDOW = "duration_hr int, units long, n_observed int, n_window int"
+YEARS = (
+    "station_id string, year int, first_dn int, last_dn int, n_hours long, n_observed long, n_sentinel long, n_implausible long, "
+    f"obs_months int, rec_months int, maxima array<struct<{WINDOW.replace(' ', ':').replace(',:', ', ')}, end_time:timestamp_ntz>>"
+)
+HOURS = f"station_id string, ts timestamp_ntz, {WINDOW}"
+
+
+@dataclass
+class StationYear:
+    """One year of a station's record, after ``lead`` hours of the time before it."""
+
+    station_id: str
+    year: int
+    first_dn: int  # day numbers, from 1970-01-01, of the whole record's ends
+    last_dn: int
+    start: int  # day number of the first hour in ``rain``
+    lead: int
+    rain: np.ndarray  # mm per hour as read, NaN where missing
+    valid: np.ndarray
+
+    def __post_init__(self) -> None:
+        units = np.rint(np.where(self.valid, self.rain, 0) * UNITS_PER_MM).astype(np.int64)
+        self.totals = np.concatenate([[0], np.cumsum(units)])
+        self.seen = np.concatenate([[0], np.cumsum(self.valid)])
+
+    def windows(self, duration: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Units of rain, observed hours and hours inside the record, for the window that ends at each hour of the year."""
+        end = np.arange(self.lead + 1, len(self.rain) + 1)
+        begin = np.maximum(end - duration, 0)
+        return self.totals[end] - self.totals[begin], self.seen[end] - self.seen[begin], end - begin
+
+    def times(self) -> np.ndarray:
+        """When each hour of the year begins."""
+        return (np.arange(self.lead, len(self.rain)) + self.start * 24).astype("M8[h]")
+
+
+def _read_year(group: pa.Table, days_back: int, settings: Settings) -> StationYear | None:
+    """The station-year in ``group``; none for a year beyond the record."""
+    dn = np.asarray(group["dn"].fill_null(0))
+    marks = np.asarray(group["first_dn"].is_valid())
+    if not marks.any():
+        return None
+    mark = int(marks.argmax())
+    first, last, year = (group[c][mark].as_py() for c in ("first_dn", "last_dn", "year"))
+    new_year, next_year = (int(np.datetime64(f"{y:04d}-01-01").astype("M8[D]").astype(int)) for y in (year, year + 1))
+    start, end = max(first, new_year - days_back), min(last, next_year - 1)
+    grid = np.full((end - start + 1, 24), np.nan)
+    read = group.filter(pa.array(~marks))
+    grid[dn[~marks] - start] = read["hours"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 24)
+    rain = grid.ravel()
+    valid = (rain >= settings.valid_min) & (rain <= settings.max_plausible_hourly_mm)
+    return StationYear(group["station_id"][mark].as_py(), year, first, last, start, max(new_year - start, 0) * 24, rain, valid)
+
+
+def _each_year(kept: DataFrame, bounds: DataFrame, durations: tuple[int, ...], settings: Settings, make: Callable[[StationYear], pa.Table], schema: str) -> DataFrame:
+    """The rows that ``make`` gives for every station and calendar year of its record."""
+    ship_package(kept.sparkSession)
+    days_back = math.ceil((max(durations, default=1) - 1) / 24)
+    years = F.sequence(F.year("day"), F.year(F.date_add("day", days_back)))
+    days = kept.select(
+        "station_id", F.explode(years).alias("year"), F.unix_date("day").alias("dn"), F.array(*[clean_double(F.col(c)) for c in HOUR_FIELDS]).alias("hours"),
+        F.lit(None).cast("int").alias("first_dn"), F.lit(None).cast("int").alias("last_dn"),
+    )
+    # A row for each year of a record tells where the record ends, and stands for years without any kept day.
+    marks = bounds.select(
+        "station_id", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))).alias("year"), F.lit(None).cast("int").alias("dn"),
+        F.lit(None).cast("array<double>").alias("hours"), F.unix_date("first_day").alias("first_dn"), F.unix_date("last_day").alias("last_dn"),
     )
+    empty = make(StationYear("", 1970, 0, 0, 0, 0, np.zeros(24), np.zeros(24, bool))).slice(0, 0)
+
+    def summarise(group: pa.Table) -> pa.Table:
+        year = _read_year(group, days_back, settings)
+        return make(year) if year else empty
+
+    return days.unionByName(marks).groupBy("station_id", "year").applyInArrow(summarise, schema)
+
+
+def record_bounds(rows: DataFrame) -> DataFrame:
+    """First and last day of every station's record."""
+    return rows.groupBy("station_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+
+
+def station_years(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAULTS, durations: tuple[int, ...] | None = None) -> DataFrame:
+    """One row per station and calendar year of its record.
+
+    ``kept`` has the day rows that count, ``bounds`` the ends of each record. Returned
+    are n_hours, n_observed, n_sentinel, n_implausible, the months (as bits) with
+    observed hours and those in the record, and ``maxima``: for each of ``durations``
+    (those of the settings, if not given) the window with most rain that ends in this year, the
+    earliest on ties, if any hour of a window was observed.
+    """
+    durations = settings.durations_hr if durations is None else durations
+    window = pa.struct([("duration_hr", pa.int32()), ("units", pa.int64()), ("n_observed", pa.int32()), ("n_window", pa.int32()), ("end_time", pa.timestamp("us"))])
+
+    def summarise(year: StationYear) -> pa.Table:
+        rain, valid, times = year.rain[year.lead :], year.valid[year.lead :], year.times()
+        maxima = []
+        for d in durations:
+            units, seen, length = year.windows(d)
+            best = int(np.where(seen > 0, units, -1).argmax())
+            if seen[best]:
+                maxima.append((d, int(units[best]), int(seen[best]), int(length[best]), times[best].astype("M8[us]").item()))
+        month = times.astype("M8[M]").astype(int) % 12 + 1
+        bits = [int(np.bitwise_or.reduce(1 << m, initial=0)) for m in (np.unique(month[valid]), np.unique(month))]
+        counts = len(rain), int(valid.sum()), int((rain < settings.valid_min).sum()), int((rain > settings.max_plausible_hourly_mm).sum())
+        values = [year.station_id, year.year, year.first_dn, year.last_dn, *counts, *bits]
+        kinds = [pa.string(), *[pa.int32()] * 3, *[pa.int64()] * 4, *[pa.int32()] * 2]
+        listed = pa.array([[dict(zip([f.name for f in window], m)) for m in maxima]], pa.list_(window))
+        return pa.table([*[pa.array([v], k) for v, k in zip(values, kinds)], listed], names=[c.split()[0] for c in YEARS.split(", ")[:11]])
+
+    return _each_year(kept, bounds, durations, settings, summarise, YEARS)
+
+
+def hourly_windows(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per station, hour ``ts`` and duration: units of rain, observed hours and hours inside the record."""
+
+    def spread(year: StationYear) -> pa.Table:
+        times = year.times().astype("M8[us]")
+        parts = []
+        for d in settings.durations_hr:
+            columns = [np.full(len(times), d, np.int32), *year.windows(d)]
+            parts.append(pa.table([times, *columns[:2], *[c.astype(np.int32) for c in columns[2:]]], names=["ts", "duration_hr", "units", "n_observed", "n_window"]))
+        found = pa.concat_tables(parts)
+        return found.add_column(0, "station_id", pa.repeat(year.station_id, len(found)))
+
+    return _each_year(kept, bounds, settings.durations_hr, settings, spread, HOURS)
+
+
+def rolling_depth(hours: DataFrame) -> DataFrame:
+    """Right-labelled depths from ``hourly_windows``; one observed hour suffices, none gives NULL."""
+    return hours.select("station_id", "ts", "duration_hr", F.when(F.col("n_observed") > 0, F.col("units") / float(UNITS_PER_MM)).alias("depth_mm"))
 
 
 def strict_need(d: int, threshold: float) -> int:
@@ -102,34 +165,13 @@ def strict_need(d: int, threshold: float) -> int:
     return max(1, math.ceil(round(d * threshold, 9)))
 
 
-def rolling_depth_strict(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_depth_strict(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """As :func:`rolling_depth`, but NULL unless nearly the whole window is observed."""
-    w = _hourly_windows(days, settings)
-    need = F.lit(None).cast("int")
-    for d in settings.durations_hr:
-        need = F.when(F.col("duration_hr") == d, F.lit(strict_need(d, settings.min_window_completeness))).otherwise(
-            need
-        )
-    return w.select(
-        "station_id",
-        "ts",
-        "duration_hr",
-        F.col("n_observed").cast("int").alias("n_observed"),
-        F.when(F.col("n_observed") >= need, F.col("units") / float(UNITS_PER_MM)).alias("depth_mm"),
-    )
+    need = F.create_map(*[F.lit(x) for d in settings.durations_hr for x in (d, strict_need(d, settings.min_window_completeness))])
+    depth = F.when(F.col("n_observed") >= need[F.col("duration_hr")], F.col("units") / float(UNITS_PER_MM))
+    return hours.select("station_id", "ts", "duration_hr", "n_observed", depth.alias("depth_mm"))
 
 
-def window_completeness(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def window_completeness(hours: DataFrame) -> DataFrame:
     """Observed share of every moving window (denominator: window hours inside the record)."""
-    w = _hourly_windows(days, settings)
-    return w.select("station_id", "ts", "duration_hr", (F.col("n_observed") / F.col("n_window")).alias("completeness"))
-
-
-__all__ = [
-    "rolling_depth",
-    "rolling_depth_strict",
-    "strict_need",
-    "window_completeness",
-    "window_length",
-    "window_sum",
-]
+    return hours.select("station_id", "ts", "duration_hr", (F.col("n_observed") / F.col("n_window")).alias("completeness"))

@@ -95,7 +95,7 @@ def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extremes.year_completeness_output(_net(spark, tables_dir).years)
+    return extremes.year_completeness_output(_net(spark, tables_dir).calendar)
 
 
 def qc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,15 +138,15 @@ def station_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.rolling_depth(_net(spark, tables_dir).days)
+    return windows.rolling_depth(_net(spark, tables_dir).hourly_windows)
 
 
 def rolling_depth_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.rolling_depth_strict(_net(spark, tables_dir).days)
+    return windows.rolling_depth_strict(_net(spark, tables_dir).hourly_windows)
 
 
 def window_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.window_completeness(_net(spark, tables_dir).days)
+    return windows.window_completeness(_net(spark, tables_dir).hourly_windows)
 
 
 # -- descriptive statistics ----------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyetos.operators import basins, design, extremes, frequency, records, runoff, scaling, statistics, status
+from hyetos.operators import basins, design, extremes, frequency, records, runoff, scaling, statistics, status, windows
 from hyetos.settings import DEFAULTS, Settings
 from hyetos.sources.tables import read_table, work_dir
 
@@ -100,9 +100,13 @@ class Network:
     def valid_files(self) -> DataFrame:
         return records.valid_files(self.gauge_files, self.rejected_files)
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return records.valid_rows(self.gauge_days, self.valid_files)
+
     @cached_property
     def kept(self) -> DataFrame:
-        return records.dedup_readings(records.valid_rows(self.gauge_days, self.valid_files))
+        return records.dedup_readings(self.rows)
 
     @cached_property
     def days(self) -> DataFrame:
@@ -119,17 +123,31 @@ class Network:
         return days
 
     # -- years and maxima ----------------------------------------------------
+    def _years(self, durations: tuple[int, ...]) -> DataFrame:
+        years = windows.station_years(self.kept, windows.record_bounds(self.rows), self.settings, durations)
+        return self._cut(extremes.year_completeness(years, self.settings), "years")
+
     @cached_property
     def years(self) -> DataFrame:
-        return self._cut(extremes.year_completeness(extremes.station_years(self.days, self.settings), self.settings), "years")
+        """Station-years with the largest window of every duration."""
+        return self._years(self.settings.durations_hr)
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """Station-years for reports on quality alone; windows are not computed for them."""
+        return self.__dict__.get("years") or self._years(())
+
+    @cached_property
+    def hourly_windows(self) -> DataFrame:
+        return windows.hourly_windows(self.kept, windows.record_bounds(self.rows), self.settings)
 
     @cached_property
     def maxima(self) -> DataFrame:
-        return extremes.window_maxima(self.years, self.settings)
+        return extremes.window_maxima(self.years)
 
     @cached_property
     def descriptive_ok(self) -> DataFrame:
-        return extremes.descriptive_ok(self.years)
+        return extremes.descriptive_ok(self.calendar)
 
     @cached_property
     def gate(self) -> DataFrame:
@@ -170,7 +188,7 @@ class Network:
 
     @cached_property
     def qc(self) -> DataFrame:
-        return statistics.qc_report(self.years)
+        return statistics.qc_report(self.calendar)
 
     # -- frequency analysis --------------------------------------------------
     @cached_property

@@ -12,8 +12,6 @@ from dataclasses import dataclass, field, fields, replace
 
 # Rain durations (hours) for rolling depths, annual maxima and the IDF table.
 DURATIONS_HR = (1, 3, 6, 12, 24, 48, 72)
-# Moving depths are differences of running totals that reach three days back.
-LONGEST_WINDOW_HR = 72
 # Return periods (years) of the IDF table.
 RETURN_PERIODS_YR = (2, 5, 10, 25, 50, 100)
 # Aggregation scales of the scale statistics: label and block width in hours.
@@ -75,9 +73,7 @@ class Settings:
     min_year_completeness: float = 0.90
     min_window_completeness: float = 0.90
     require_months: tuple[int, ...] = _checked((), "must hold months from 1 to 12", lambda s, v: set(v) <= set(range(1, 13)))
-    durations_hr: tuple[int, ...] = _checked(
-        DURATIONS_HR, "must be whole hours from 1 to 72", lambda s, v: all(1 <= d <= LONGEST_WINDOW_HR for d in v)
-    )
+    durations_hr: tuple[int, ...] = _checked(DURATIONS_HR, "must be whole hours above 0", lambda s, v: all(isinstance(d, int) and d > 0 for d in v))
     return_periods_yr: tuple[int, ...] = RETURN_PERIODS_YR
     fit_method: str = _one_of("lmom", "mle")
     min_years: int = 15

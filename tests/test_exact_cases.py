@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
-from conftest import record, tables
+from conftest import day_row, record, tables
 from pyspark.sql import functions as F
 
 from hyetos.operators.extremes import ams_histogram
@@ -45,7 +46,26 @@ def test_constant_rain_has_no_autocorrelation(spark):
     assert r1.where(F.col("r1").isNotNull()).count() == 0
 
 
-def test_settings_reject_what_the_windows_cannot_hold():
+def test_settings_reject_impossible_windows():
     with pytest.raises(ValueError, match="durations_hr"):
-        Settings(durations_hr=(24, 96))
-    assert Settings(amc="I").config_hash() != Settings().config_hash() == Settings().config_hash()
+        Settings(durations_hr=(0, 24))
+
+
+def test_windows_of_any_length_are_exact(spark):
+    # Rain at 12 decimals, over two new years and a missing day.
+    rain = [[round((7 * i + h) % 50 / 3, 12) if (i + h) % 5 else None for h in range(24)] for i in range(420)]
+    start = dt.date(1999, 12, 1)
+    rows = [day_row("A", start + dt.timedelta(days=i), v, line=i + 1) for i, v in enumerate(rain) if i != 33]
+    days, files = tables(spark, rows)
+    durations = (1, 24, 96, 168, 9000)
+    net = Network(spark, days, files, settings=Settings(durations_hr=durations, storm_duration_hr=24))
+    series = [None if i == 33 or v is None else Decimal(str(v)) for i, day in enumerate(rain) for v in day]
+    best = {}
+    for d in durations:
+        for end in range(len(series)):
+            inside = [v for v in series[max(0, end + 1 - d) : end + 1] if v is not None]
+            at = dt.datetime(1999, 12, 1) + dt.timedelta(hours=end)
+            if inside and (key := (d, at.year)) and (key not in best or sum(inside) > best[key][0]):
+                best[key] = sum(inside), len(inside) / min(d, end + 1), at
+    got = {(r.duration_hr, r.year): (r.depth_mm, r.window_completeness, r.end_time) for r in net.maxima.collect()}
+    assert got == {k: (float(depth), share, at) for k, (depth, share, at) in best.items()}

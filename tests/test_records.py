@@ -85,9 +85,9 @@ def test_lenient_and_strict_windows(spark):
     vals = [1.0] * 20 + [None] * 4
     net = _net(spark, [day_row("A", dt.date(2000, 1, 1), 0.0, line=1), day_row("A", dt.date(2000, 1, 2), vals, line=2)])
     at = dt.datetime(2000, 1, 2, 23)
-    lenient = windows.rolling_depth(net.days).where((F.col("ts") == at) & (F.col("duration_hr") == 24)).collect()[0]
-    strict = windows.rolling_depth_strict(net.days).where((F.col("ts") == at) & (F.col("duration_hr") == 24)).collect()[0]
-    comp = windows.window_completeness(net.days).where((F.col("ts") == at) & (F.col("duration_hr") == 24)).collect()[0]
+    lenient = windows.rolling_depth(net.hourly_windows).where((F.col("ts") == at) & (F.col("duration_hr") == 24)).collect()[0]
+    strict = windows.rolling_depth_strict(net.hourly_windows).where((F.col("ts") == at) & (F.col("duration_hr") == 24)).collect()[0]
+    comp = windows.window_completeness(net.hourly_windows).where((F.col("ts") == at) & (F.col("duration_hr") == 24)).collect()[0]
     assert lenient.depth_mm == 20.0
     assert strict.depth_mm is None and strict.n_observed == 20
     assert abs(comp.completeness - 20 / 24) < 1e-12
@@ -95,7 +95,7 @@ def test_lenient_and_strict_windows(spark):
 
 def test_window_at_record_start_counts_only_hours_so_far(spark):
     net = _net(spark, [day_row("A", dt.date(2000, 1, 1), 1.0)])
-    first = windows.window_completeness(net.days).where(
+    first = windows.window_completeness(net.hourly_windows).where(
         (F.col("ts") == dt.datetime(2000, 1, 1, 0)) & (F.col("duration_hr") == 72)
     ).collect()[0]
     assert first.completeness == 1.0
