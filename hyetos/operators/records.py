@@ -42,8 +42,10 @@ def file_validation(gauge_files: DataFrame, gauge_days: DataFrame) -> DataFrame:
     Reasons in order: ``missing_column`` (header lacks a required column,
     compared exactly), ``no_rows`` (no data line), ``bad_date`` (a row whose
     year, month or day is blank or not a real date; ``n_bad_dates`` counts
-    them). Rain values are never a reason.
+    them). Rain values are no reason, but for rows read from text, which count
+    in ``n_bad_values`` the fields that hold no number: ``bad_value``.
     """
+    bad_values = F.sum("n_bad_values") if "n_bad_values" in gauge_days.columns else F.lit(0)
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     per_file = gauge_days.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -53,6 +55,7 @@ def file_validation(gauge_files: DataFrame, gauge_days: DataFrame) -> DataFrame:
             | F.col("date").isNull()
             | _day_of(F.col("year"), F.col("month"), F.col("date")).isNull()
         ).alias("n_bad"),
+        bad_values.alias("n_bad_values"),
     )
     files = gauge_files.select(
         "source_file",
@@ -64,6 +67,7 @@ def file_validation(gauge_files: DataFrame, gauge_days: DataFrame) -> DataFrame:
         F.when(F.col("missing"), "missing_column")
         .when(F.col("n_rows").isNull(), "no_rows")
         .when(F.col("n_bad") > 0, "bad_date")
+        .when(F.col("n_bad_values") > 0, "bad_value")
     )
     return (
         joined.select(

@@ -9,11 +9,16 @@ the basin, so the per-basin arrays used by the convolution are bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hyetos.functions.columns import piecewise_linear
+from hyetos.operators.basins import basin_validation
+from hyetos.operators.design import design_storm, idf_interpolation
 from hyetos.settings import DEFAULTS, UH_SHAPE, Settings
+from hyetos.sources.tables import stored
 
 BASIN_KEYS = ["station_id", "basin"]
 
@@ -197,3 +202,32 @@ def route(storm: DataFrame, basins: DataFrame, settings: Settings = DEFAULTS) ->
         "metrics": hydrograph_metrics(q, eff, basins, settings),
     }
 
+
+def flood_frequency(spark: SparkSession, idf: DataFrame, basins: Sequence[tuple[str, float, float, float]], settings: Settings = DEFAULTS) -> DataFrame:
+    """Flood peaks of every station's design storms, for each return period and basin.
+
+    ``basins`` lists (label, area km2, curve number, tc hours), each label once. All
+    return periods are one job: a storm's key is its station and period. Each basin's unit hydrograph is
+    built once and sent to all storms, as the basins are a list that the caller wrote out.
+
+    Returns station_id, basin, return_period_yr, total_runoff_mm, peak_q_cms, time_to_peak_hr and error: why a
+    basin is invalid, or ``negative_increment`` or ``volume``; the values are null then.
+    """
+    key = F.struct("station_id", "return_period_yr").alias("station_id")
+    one_period = F.lit(settings.design_return_period_yr).alias("return_period_yr")
+    interp = idf_interpolation(idf.select(key, "duration_hr", one_period, "intensity_mm_hr"), settings)
+    storm = stored(spark, design_storm(interp, settings), "storms")
+
+    given = spark.createDataFrame(list(basins), "basin string, area_km2 double, cn double, tc_hr double")
+    checked = basin_validation(given.select(F.lit("").alias("station_id"), "*", F.lit(None).cast("string").alias("load_error")), settings)
+    unit = unit_hydrograph(checked.where("reason is null"), settings).select("basin", "ordinates")
+    labels = F.explode(F.array(*[F.lit(b[0]) for b in basins])).alias("basin")
+    wanted = idf.select(key).distinct().select("station_id", labels).join(F.broadcast(checked.drop("station_id", "tp_hr")), "basin")
+    usable = wanted.where("reason is null")
+    eff = stored(spark, effective_rainfall(storm, usable), "effective-rain")
+    q = runoff_convolution(eff, usable.join(F.broadcast(unit), "basin"))
+    found = hydrograph_metrics(q, eff, usable, settings).join(runoff_losses(eff), BASIN_KEYS)
+    joined = wanted.join(found.select(*BASIN_KEYS, "total_runoff_mm", "peak_q_cms", "time_to_peak_hr", "volume_ok"), BASIN_KEYS, "left")
+    error = F.coalesce("reason", F.when(F.col("volume_ok").isNull(), "negative_increment").when(~F.col("volume_ok"), "volume"))
+    values = [F.when(error.isNull(), F.col(c)).alias(c) for c in ("total_runoff_mm", "peak_q_cms", "time_to_peak_hr")]
+    return joined.select("station_id.station_id", "basin", "station_id.return_period_yr", *values, error.alias("error"))

@@ -9,6 +9,8 @@ so that callers can combine several results over shared layers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from hyetos.sources.manifest import failure_triage as triage_failures
 from hyetos.sources.manifest import manifest_scan as scan_manifest
 from hyetos.sources.tables import read_table, work_dir
 
+# Catchments of a made-up planning area: label, area km2, curve number, tc hours.
+PLANNED_BASINS = (("weir", 18.0, 70.0, 2.0), ("estate", 4.5, 82.0, 0.8), ("valley", 210.0, 78.0, 9.0), ("gully", 0.9, 85.0, 0.4))
+
 
 def _net(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS, share_days: bool = False) -> Network:
     return Network.from_folder(spark, tables_dir, settings, share_days=share_days)
@@ -465,6 +470,15 @@ def catchment_runoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def flood_frequency(spark: SparkSession, tables_dir: str, basins: Sequence[tuple[str, float, float, float]] = PLANNED_BASINS) -> DataFrame:
+    """Which flood peaks do each station's storms of all return periods cause in the given basins?
+
+    ``basins`` lists label, area (km2), curve number and time of concentration (hours), each label once.
+    """
+    net = _net(spark, tables_dir)
+    return runoff.flood_frequency(spark, net.idf, basins, net.settings)
+
+
 # -- stages, runs and manifest -----------------------------------------------------
 
 
@@ -519,6 +533,11 @@ def station_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.station_run(spark, tables_dir)
 
 
+def delivery_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take newly delivered station files to each gauge's design rain and flood peak."""
+    return runs.delivery_run(spark, read_table(spark, tables_dir, "raw_lines"))
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_summary(spark, tables_dir)
 

@@ -122,6 +122,11 @@ class Network:
             days = days.persist(StorageLevel.MEMORY_AND_DISK)
         return days
 
+    def release(self) -> None:
+        """Free the shared day grid once the reports that branch from it are written."""
+        if self.share_days and "days" in self.__dict__:
+            self.days.unpersist()
+
     # -- years and maxima ----------------------------------------------------
     def _years(self, durations: tuple[int, ...]) -> DataFrame:
         years = windows.station_years(self.kept, windows.record_bounds(self.rows), self.settings, durations)

@@ -3,10 +3,12 @@
 A run takes every station not yet finished (according to the manifest log)
 through the analysis stages, writes the long result tables and a wide
 summary, each row stamped with ``station_id`` and ``config_hash``, and only
-then appends one manifest record per attempted station. Result rows go into
-a folder of their own run id, and readers take each station's rows from its
-latest recorded run, so a run that stops midway leaves no duplicate rows
-behind and its stations are simply processed again.
+then appends one manifest record per attempted station.
+
+While a run works, its rows lie in ``<table>/_run-<id>``, which readers of the table
+do not see. They become ``<table>/run_id=<id>`` once all are written, and the
+manifest comes last. A run that stops midway therefore leaves no rows in the tables, and
+its stations are simply processed again. Paths may be any address that Spark can write to.
 """
 
 from __future__ import annotations
@@ -14,15 +16,18 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyetos.operators import status as status_ops
+from hyetos.operators.basins import archetype_basins
 from hyetos.plans.network import Network
 from hyetos.settings import DEFAULTS, Settings
+from hyetos.sources import csv_lines
 from hyetos.sources.manifest import manifest_records, manifest_scan
-from hyetos.sources.tables import read_table, work_dir
+from hyetos.sources.tables import move_folder, path_exists, read_table, stored, work_dir
 
 RESULT_TABLES = ("summary", "ams", "idf", "hydrograph", "scale_stats", "scaling")
 
@@ -65,14 +70,23 @@ def _stamp(df: DataFrame, config_hash: str) -> DataFrame:
     return df.select(F.lit(config_hash).alias("config_hash"), *rest)
 
 
-def _append(df: DataFrame, out_dir: str, name: str, config_hash: str, run_id: str) -> None:
-    """Write one run's rows of a table into its own ``run_id=<id>`` folder.
+def new_run_id() -> str:
+    """A run's name; later runs sort after earlier ones."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def _write_hidden(df: DataFrame, out_dir: str, name: str, config_hash: str, run_id: str) -> None:
+    """Write one run's rows of a table where its readers do not look yet.
 
-    A plain (unpartitioned) write into the run's folder leaves a schema-bearing
-    file even when the run has no rows, and readers see ``run_id`` as a
-    partition column of the table folder.
+    Even a run without rows leaves a file that holds the schema.
     """
-    _stamp(df, config_hash).write.mode("overwrite").parquet(os.path.join(out_dir, name, f"run_id={run_id}"))
+    _stamp(df, config_hash).write.parquet(f"{out_dir}/{name}/_run-{run_id}")
+
+
+def _publish(spark: SparkSession, out_dir: str, names: list[str], run_id: str) -> None:
+    """Add a run's finished rows to the tables, as partition ``run_id``."""
+    for name in names:
+        move_folder(spark, f"{out_dir}/{name}/_run-{run_id}", f"{out_dir}/{name}/run_id={run_id}")
 
 
 def summary_table(net: Network) -> DataFrame:
@@ -108,8 +122,6 @@ def summary_table(net: Network) -> DataFrame:
     if s.basin_source == "table":
         runoff_cols = m.select("station_id", *[F.col(c).alias(f"runoff__{c}") for c in metrics])
     else:
-        from hyetos.operators.basins import archetype_basins
-
         labels = [b[0] for b in archetype_basins(s.basin_source)]
         piv = m.groupBy("station_id").pivot("basin", labels).agg(*[F.first(c).alias(c) for c in metrics])
         runoff_cols = piv.select(
@@ -127,6 +139,40 @@ def summary_table(net: Network) -> DataFrame:
     return out
 
 
+def process(net: Network, out_dir: str, counts: dict[str, DataFrame], scales: bool = True) -> str:
+    """Take all stations of ``net`` through the stages, write the results and record each attempt.
+
+    ``counts`` names lists of stations to count in the run's own summary (table
+    ``run_summary``), beside those processed with and without success. Returns the run id.
+    """
+    start = time.time()
+    spark, run_id, config_hash = net.spark, new_run_id(), net.settings.config_hash()
+    tables = {"ams": net.ams, "idf": net.idf, "hydrograph": net.routed["hydrograph"], "scaling": net.scaling}
+    if scales:
+        tables["scale_stats"] = net.scale_stats
+    for name, df in tables.items():
+        _write_hidden(df, out_dir, name, config_hash, run_id)
+    lists = stored(spark, status_ops.stage_lists(net.stage_flags), "stage-lists")
+    elapsed = (time.time() - start) / max(lists.count(), 1)
+    runs = lists.select(
+        "station_id", (F.size("failed_stages") == 0).alias("ok"), "stages", "failed_stages", F.lit(config_hash).alias("config_hash"), F.lit(elapsed).alias("elapsed_s")
+    )
+    _write_hidden(summary_table(net).join(runs.select("station_id", "ok", "elapsed_s"), "station_id"), out_dir, "summary", config_hash, run_id)
+    _write_hidden(runs, out_dir, "runs", config_hash, run_id)
+    kinds = runs.select(F.when(F.col("ok"), "ok").otherwise("failed").alias("kind"))
+    for kind, stations in counts.items():
+        kinds = kinds.unionByName(stations.select(F.lit(kind).alias("kind")))
+    numbers = [F.count_if(F.col("kind") == k).cast("long").alias(k) for k in (*counts, "ok", "failed")]
+    _write_hidden(kinds.agg(*numbers), out_dir, "run_summary", config_hash, run_id)
+    _publish(spark, out_dir, [*tables, "summary", "runs", "run_summary"], run_id)
+
+    errors = F.transform("failed_stages", lambda s: F.struct(s.alias("stage"), F.concat(s, F.lit(" did not succeed")).alias("error")))
+    recorded = spark.read.parquet(f"{out_dir}/runs/run_id={run_id}").withColumn("errors", errors)
+    manifest_records(recorded).write.text(f"{out_dir}/manifest/run_id={run_id}")
+    net.release()
+    return run_id
+
+
 def station_run(
     spark: SparkSession,
     tables_dir: str,
@@ -137,67 +183,66 @@ def station_run(
 ) -> DataFrame:
     """Process every unfinished station and record the attempt; returns the run's records.
 
-    Columns: station_id, ok, stages, failed_stages, config_hash, elapsed_s.
+    Columns: station_id, ok, stages, failed_stages, config_hash, elapsed_s. The
+    run's summary is in ``<out_dir>/run_summary``.
     """
-    start = time.time()
     out_dir = out_dir or work_dir(spark, "station_run")
-    run_id = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    config_hash = settings.config_hash()
+    run_id = _run_unfinished(spark, tables_dir, out_dir, settings, limit, resume)
+    return spark.read.parquet(f"{out_dir}/runs/run_id={run_id}").select("station_id", "ok", "stages", "failed_stages", "config_hash", "elapsed_s")
+
+
+def _run_unfinished(spark: SparkSession, tables_dir: str, out_dir: str, settings: Settings, limit: int, resume: bool) -> str:
     full = Network.from_folder(spark, tables_dir, settings, share_days=True)
     files = first_n_files(full.gauge_files, limit)
-    log = full.manifest_log.unionByName(run_manifest(spark, out_dir))
-    if resume:
-        todo = incremental_stations(files, log)
-    else:
-        todo = files.select("station_id").distinct()
+    matched = files.select("station_id").distinct()
+    done = manifest_scan(full.manifest_log.unionByName(run_manifest(spark, out_dir))).select("station_id")
+    # Written first: the manifest that this run appends to must not change its own list.
+    skipped = stored(spark, matched.join(done, "station_id", "left_semi") if resume else matched.limit(0), "finished")
     limited_files = full.gauge_files.join(files.select("source_file"), "source_file", "left_semi")
     base = Network(spark, full.gauge_days, limited_files, full.basins_raw, full.manifest_log, settings, share_days=True)
-    net = restrict(base, todo)
-    tables = {
-        "ams": net.ams,
-        "idf": net.idf,
-        "hydrograph": net.routed["hydrograph"],
-        "scale_stats": net.scale_stats,
-        "scaling": net.scaling,
-    }
-    for name, df in tables.items():
-        _append(df, out_dir, name, config_hash, run_id)
-    lists = status_ops.stage_lists(net.stage_flags)
-    n_stations = max(lists.count(), 1)
-    elapsed = (time.time() - start) / n_stations
-    runs = lists.select(
+    net = restrict(base, matched.join(skipped, "station_id", "left_anti"))
+    return process(net, out_dir, {"matched": matched, "skipped": skipped})
+
+
+def delivery_run(spark: SparkSession, lines: DataFrame, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Take newly delivered station files, given as text ``lines``, through every analysis stage.
+
+    Files with rain text that is no number are rejected like those with bad dates or
+    missing columns; other files and stations continue. Result tables and the
+    manifest go to ``out_dir``, or to a fresh folder in the shared work folder.
+
+    Returns a row per station of the delivery: n_files, ok, stages, failed_stages, read_error (why the
+    first of its files was rejected, if all were), design_rain_mm and peak_q_cms.
+    """
+    out_dir = out_dir or work_dir(spark, "delivery_run")
+    files = stored(spark, csv_lines.station_files(lines), "station-files")
+    days = stored(spark, csv_lines.station_rows(lines), "station-rows")
+    net = Network(spark, days, files, settings=settings, share_days=True)
+    net.rejected_files = stored(spark, net.rejected_files, "rejected-files")
+    run_id = process(net, out_dir, {"matched": net.stations, "skipped": net.stations.limit(0)}, scales=False)
+    runs = spark.read.parquet(f"{out_dir}/runs/run_id={run_id}")
+    reasons = net.rejected_files.groupBy("station_id").agg(F.min_by("reason", "source_file").alias("reason"), F.count("*").alias("n_rejected"))
+    counted = files.groupBy("station_id").agg(F.count("*").alias("n_files")).join(reasons, "station_id", "left")
+    summary = spark.read.parquet(f"{out_dir}/summary/run_id={run_id}")
+    basin = archetype_basins("single")[0][0]
+    peaks = summary.select("station_id", F.col("design_storm__design_rain_mm").alias("rain"), F.col(f"runoff__{basin}__peak_q_cms").alias("peak"))
+    return runs.join(counted, "station_id").join(peaks, "station_id").select(
         "station_id",
-        (F.size("failed_stages") == 0).alias("ok"),
+        "n_files",
+        "ok",
         "stages",
         "failed_stages",
-        F.lit(config_hash).alias("config_hash"),
-        F.lit(float(elapsed)).alias("elapsed_s"),
-    )
-    summary = summary_table(net).join(runs.select("station_id", "ok", "elapsed_s"), "station_id")
-    _append(summary, out_dir, "summary", config_hash, run_id)
-    _append(runs, out_dir, "runs", config_hash, run_id)
-    # The manifest is written last: a run that stops earlier records nothing.
-    errors = net.stage_status.where(F.col("status").isin("failed", "skipped")).groupBy("station_id").agg(
-        F.collect_list(F.struct("stage", F.concat(F.col("stage"), F.lit(" "), F.col("status")).alias("error"))).alias("errors")
-    )
-    records = runs.join(errors, "station_id", "left").select(
-        "station_id", "ok", "stages", F.coalesce("errors", F.array().cast("array<struct<stage:string,error:string>>")).alias("errors"),
-        "elapsed_s", "config_hash",
-    )
-    manifest_records(records).write.mode("append").text(os.path.join(out_dir, "manifest", f"run_id={run_id}"))
-    return spark.read.parquet(os.path.join(out_dir, "runs")).where(F.col("run_id") == run_id).select(
-        "station_id", "ok", "stages", "failed_stages", "config_hash", "elapsed_s"
+        F.when(F.col("n_files") == F.col("n_rejected"), F.col("reason")).alias("read_error"),
+        F.when(F.array_contains("stages", "design_storm"), F.col("rain")).alias("design_rain_mm"),
+        F.when(F.array_contains("stages", "runoff"), F.col("peak")).alias("peak_q_cms"),
     )
 
 
 def run_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     """Manifest lines appended by earlier runs into ``out_dir`` (empty when none), as (entry_id, line)."""
-    path = os.path.join(out_dir, "manifest")
-    empty = spark.createDataFrame([], "entry_id long, line string")
-    if not os.path.isdir(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        return empty
-    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("f"))
-    # Entry order across appended runs: run folders sort by time, lines keep their file order.
+    if not path_exists(spark, f"{out_dir}/manifest"):
+        return spark.createDataFrame([], "entry_id long, line string")
+    lines = spark.read.text(f"{out_dir}/manifest").select(F.col("value").alias("line"))
     return lines.select((F.lit(1 << 40) + F.monotonically_increasing_id()).alias("entry_id"), "line")
 
 
@@ -209,28 +254,18 @@ def latest_results(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS, limit: int = 0) -> DataFrame:
-    """Stations matched, skipped as finished, processed ok and failed, for one run."""
-    gauge_files = read_table(spark, tables_dir, "gauge_files")
-    manifest_log = read_table(spark, tables_dir, "manifest_log")
-    files = first_n_files(gauge_files, limit)
-    matched = files.select("station_id").distinct()
-    skipped = matched.join(manifest_scan(manifest_log).select("station_id"), "station_id", "left_semi")
-    runs = station_run(spark, tables_dir, settings=settings, limit=limit)
-    kinds = (
-        matched.select(F.lit("matched").alias("kind"))
-        .unionByName(skipped.select(F.lit("skipped").alias("kind")))
-        .unionByName(runs.select(F.when(F.col("ok"), "ok").otherwise("failed").alias("kind")))
-    )
-    return kinds.agg(
-        *[F.count_if(F.col("kind") == k).cast("long").alias(k) for k in ("matched", "skipped", "ok", "failed")]
-    ).select("matched", "skipped", "ok", "failed", F.lit(settings.config_hash()).alias("config_hash"))
+    """Run all unfinished stations; returns how many matched, were skipped as finished, went well and failed."""
+    out_dir = work_dir(spark, "station_run")
+    run_id = _run_unfinished(spark, tables_dir, out_dir, settings, limit, resume=True)
+    return spark.read.parquet(f"{out_dir}/run_summary/run_id={run_id}").select("matched", "skipped", "ok", "failed", "config_hash")
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str, config_hash: str) -> str:
     """Append result tables under ``out_dir/<name>/run_id=<id>``, stamped with the settings hash."""
-    run_id = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    run_id = new_run_id()
     for name, df in tables.items():
-        _append(df, out_dir, name, config_hash, run_id)
+        _write_hidden(df, out_dir, name, config_hash, run_id)
+        _publish(df.sparkSession, out_dir, [name], run_id)
     return run_id
 
 

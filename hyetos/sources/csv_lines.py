@@ -64,15 +64,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def station_lines(lines: DataFrame) -> DataFrame:
+def _of_stations(lines: DataFrame) -> DataFrame:
     """The lines of station files, with station_id from the file name."""
-    name = F.regexp_extract("source_file", r"([^/]*)\.csv$", 1)
-    return data_lines(lines.where(F.col("source_file").startswith("data/") & F.col("source_file").endswith(".csv"))).withColumn("station_id", name)
+    named = lines.where(F.col("source_file").startswith("data/") & F.col("source_file").endswith(".csv"))
+    return named.withColumn("station_id", F.regexp_extract("source_file", r"([^/]*)\.csv$", 1))
 
 
 def station_files(lines: DataFrame) -> DataFrame:
-    """source_file, station_id and header of every station file, those without data included."""
-    return station_lines(lines).where("line_no = 0").select("source_file", "station_id", "header")
+    """source_file, station_id and header of every station file; the header is empty if all lines are blank."""
+    written = F.when(F.regexp_like("text", F.lit(r"\S")), F.col("line_no"))
+    files = _of_stations(lines).groupBy("source_file", "station_id").agg(F.min_by("text", written).alias("header"))
+    return files.withColumn("header", F.coalesce("header", F.lit("")))
 
 
 def station_rows(lines: DataFrame) -> DataFrame:
@@ -80,9 +82,10 @@ def station_rows(lines: DataFrame) -> DataFrame:
 
     Rain is kept as written. ``n_bad_values`` counts rain fields whose text is no number.
     """
-    split = station_lines(lines).where("line_no > 0").select(
-        "station_id", "source_file", "line_no", csv_fields(F.col("text")).alias("fields"), csv_fields(F.col("header")).alias("names")
-    )
+    # Each header is parsed once, not for every line below it.
+    headers = station_files(lines).select("source_file", "station_id", csv_fields(F.col("header")).alias("names"))
+    numbered = data_lines(_of_stations(lines)).where("line_no > 0").select("source_file", "line_no", csv_fields(F.col("text")).alias("fields"))
+    split = numbered.join(headers, "source_file")
     texts = split.select("station_id", "source_file", "line_no", *named_values([*DAY_FIELDS, *HOUR_FIELDS, "remarks"]))
     bad = [(F.col(h).isNotNull() & number(h).isNull()).cast("int") for h in HOUR_FIELDS]
     return texts.select(

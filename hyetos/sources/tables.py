@@ -47,6 +47,26 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Spark's own file system for ``path``, so that any address Spark can write to works."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _file_system(spark, path)
+    return files.exists(location)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that this run made; ``target`` must not exist yet."""
+    files, location = _file_system(spark, source)
+    place = spark._jvm.org.apache.hadoop.fs.Path(target)
+    files.mkdirs(place.getParent())
+    if files.exists(place) or not files.rename(location, place):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 _SHIPPED: set[str] = set()
 
 

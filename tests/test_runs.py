@@ -1,25 +1,82 @@
-"""Whole runs: tables written, manifest appended last, reruns without duplicates."""
+"""Whole runs: tables written, manifest appended last, reruns and stopped runs without duplicates."""
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import tempfile
 
+import pytest
+from conftest import HEADER, day_row, tables
 from pyspark.sql import functions as F
 
+from hyetos.operators.runoff import flood_frequency
 from hyetos.plans import runs
+from hyetos.plans.network import Network
+from hyetos.sources.tables import path_exists
 
 
-def test_rerun_skips_finished_and_leaves_no_duplicates(spark, data_dir):
-    tables = os.path.join(data_dir, "sf0.001")
-    out = tempfile.mkdtemp(prefix="run-")
-    first = runs.station_run(spark, tables, out_dir=out)
-    n_first = first.count()
-    assert n_first >= 1
+@pytest.fixture(scope="module")
+def long_record():
+    """Sixteen years of made-up rain: a storm each month, larger in some years, with 12 decimals."""
+    rows, line = [], 0
+    for n in range(16 * 365 + 4):
+        day = dt.date(1980, 1, 1) + dt.timedelta(days=n)
+        rain = [0.0] * 24
+        if day.day == 15:
+            size = 1 + (day.year * 7 + day.month * 5) % 13 / 7
+            rain = [round(size * x, 12) for x in [0] * 8 + [1, 2, 4, 9, 16, 8, 5, 3, 2, 1, 1, 1, 0.5, 0.5, 0.5, 0.254]]
+        line += 1
+        rows.append(day_row("A", day, rain, "data/x/A.csv", line))
+    return rows
+
+
+def test_rerun_skips_finished_and_leaves_no_duplicates(spark, long_record, monkeypatch):
+    source = tempfile.mkdtemp(prefix="tables-")
+    days, files = tables(spark, long_record + [day_row("B", dt.date(1990, 1, 1), 1.0)])
+    basins = "station_id string, region string, area_km2 double, cn double, tc_hr double, length_m double, slope double, label string"
+    given = {"gauge_days": days, "gauge_files": files, "basins": spark.createDataFrame([], basins), "manifest_log": spark.createDataFrame([], "entry_id long, line string")}
+    for name, table in given.items():
+        table.write.parquet(f"{source}/{name}.parquet")
+    out = "file:" + tempfile.mkdtemp(prefix="run-")
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(runs, "summary_table", lambda net: (_ for _ in ()).throw(InterruptedError()))
+        runs.station_run(spark, source, out_dir=out)
+    assert path_exists(spark, f"{out}/ams") and not path_exists(spark, f"{out}/manifest")
+    first = runs.station_run(spark, source, out_dir=out)
+    assert {r.station_id: r.ok for r in first.collect()} == {"A": True, "B": False}
     assert set(first.columns) == {"station_id", "ok", "stages", "failed_stages", "config_hash", "elapsed_s"}
-    ok_ids = {r.station_id for r in first.where("ok").collect()}
-    second = runs.station_run(spark, tables, out_dir=out)
-    assert not ok_ids & {r.station_id for r in second.collect()}
-    ams = runs.latest_results(spark, out, "ams")
+    # The plain tables hold no rows of the stopped run.
+    ams = spark.read.parquet(f"{out}/ams")
+    assert ams.count() == 7 * 16
     assert ams.groupBy("station_id", "duration_hr", "year").count().where(F.col("count") > 1).count() == 0
-    assert {r.config_hash for r in ams.select("config_hash").distinct().collect()} <= {first.first().config_hash}
+    assert {r.config_hash for r in ams.select("config_hash").distinct().collect()} == {first.first().config_hash}
+    assert tuple(spark.read.parquet(f"{out}/run_summary").select("matched", "skipped", "ok", "failed").first()) == (2, 0, 1, 1)
+    second = runs.station_run(spark, source, out_dir=out)
+    assert [r.station_id for r in second.collect()] == ["B"]
+    assert spark.read.parquet(f"{out}/ams").count() == 7 * 16
+
+
+def test_delivery_equals_the_same_data_in_tables(spark, long_record):
+    text = [(r[1], r[2] + 1, ",".join(map(str, [*r[3:6], *r[6:30]]))) for r in long_record]
+    other = [
+        ("data/x/A.csv", 1, HEADER), ("data/B.csv", 1, HEADER), ("data/B.csv", 2, "1990,1,1," + ",".join(["tr"] + ["0"] * 23)),
+        ("data/y/B.csv", 1, HEADER.replace("HRF03", "hrf03")), ("data/C.csv", 1, HEADER), ("data/D.csv", 1, "  "), ("data/E.txt", 1, HEADER),
+    ]
+    lines = spark.createDataFrame(text + other, "source_file string, line_no int, text string")
+    got = {r.station_id: r for r in runs.delivery_run(spark, lines).collect()}
+    assert {s: (r.n_files, r.read_error) for s, r in got.items()} == {"A": (1, None), "B": (2, "bad_value"), "C": (1, "no_rows"), "D": (1, "missing_column")}
+    net = Network(spark, *tables(spark, long_record))
+    metrics = net.routed["metrics"].first()
+    assert got["A"].ok and got["A"].failed_stages == [] and not got["B"].ok
+    assert got["A"].design_rain_mm == pytest.approx(net.storm_metrics.first().design_rain_mm, rel=1e-12)
+    assert got["A"].peak_q_cms == pytest.approx(metrics.peak_q_cms, rel=1e-9)
+
+    # Flood peaks of all periods, in the default basin and others.
+    basins = [("default", 50.0, 75.0, 3.0), ("gully", 0.9, 85.0, 0.4), ("wide", 400.0, 80.0, 5.0)]
+    floods = flood_frequency(spark, net.idf, basins).orderBy("return_period_yr").collect()
+    assert {(r.basin, r.error) for r in floods} == {("default", None), ("gully", "tp"), ("wide", "area")}
+    usual = [r for r in floods if r.basin == "default"]
+    assert [r.return_period_yr for r in usual] == [2, 5, 10, 25, 50, 100]
+    assert [r.total_runoff_mm for r in usual] == sorted(r.total_runoff_mm for r in usual)
+    assert (usual[4].peak_q_cms, usual[4].time_to_peak_hr) == pytest.approx((metrics.peak_q_cms, metrics.time_to_peak_hr), rel=1e-9)
+    assert all(r.peak_q_cms is None for r in floods if r.error)
