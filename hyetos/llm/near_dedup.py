@@ -13,8 +13,9 @@ confirmed on the full sets:
 1. Documents with equal sets collapse to one representative.
 2. Each representative is compared with the smallest one it shares most bands
    with, which joins large groups of copies with one comparison per member.
-3. Only pairs that share a band and still lie in different groups are left. The
-   join that pairs them compares sketches, and the few pairs that pass are compared in full.
+3. Only pairs that share a band and still lie in different groups are left. Sketches
+   tell which documents have an alike partner among them. The join that pairs those
+   compares their full sets and returns the links alone.
 """
 
 from __future__ import annotations
@@ -168,6 +169,17 @@ def differing_bins(a: str, b: str) -> Column:
     return sum(F.bit_count(reduce(Column.bitwiseOR, planes)) for planes in changed)
 
 
+def full_sets(docs: DataFrame, width: int) -> DataFrame:
+    """The distinct shingles of each document, as ``rep`` and ``shingles``."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", 2_000_000):
+            sets = pa.array([x.view(np.int64) for x in shingle_sets(batch["text"], width)], pa.list_(pa.int64()))
+            yield pa.record_batch([batch["doc_id"], sets], names=["rep", "shingles"])
+
+    return docs.mapInArrow(collect, "rep long, shingles array<bigint>")
+
+
 def _with_missing_ids(spark: SparkSession, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """near_duplicates of ``docs`` with null ids: groups rows by number, then names the groups by id."""
     rows = stored(spark, docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered")
@@ -228,12 +240,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
     apart = grouped.join(mixed, "bucket", "left_semi").join(own.select(F.col("doc_id").alias("rep"), "n_shingles", "bits"), "rep")
     apart = stored(spark, apart, "apart")
-    left, right = (apart.select("bucket", *[F.col(c).alias(c + s) for c in ("rep", "component", "n_shingles", "bits")]) for s in ("_a", "_b"))
+
+    def sides(members: DataFrame) -> list[DataFrame]:
+        return [members.select("bucket", *[F.col(c).alias(c + s) for c in members.columns if c != "bucket"]) for s in ("_a", "_b")]
+
     sizes = F.col("n_shingles_a"), F.col("n_shingles_b")
-    alike = (F.col("component_a") < F.col("component_b")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-    alike &= differing_bins("bits_a", "bits_b") <= MOST_DIFFERENT_BINS
-    pairs = stored(spark, left.join(right, "bucket").where(alike).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct(), "pairs")
-    found = stored(spark, confirmed(pairs, docs, width, percent), "confirmed")
+    alike = (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing_bins("bits_a", "bits_b") <= MOST_DIFFERENT_BINS)
+    # Sketches alone tell who has an alike partner in another group; only those fetch their full sets.
+    left, right = sides(apart)
+    partnered = left.join(right, (left.bucket == right.bucket) & (F.col("component_a") != F.col("component_b")) & alike, "left_semi")
+    partnered = stored(spark, partnered.select("bucket", *[F.col(c + "_a").alias(c) for c in ("rep", "component", "n_shingles", "bits")]), "partnered")
+    sets = stored(spark, full_sets(docs.join(partnered.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), width), "full-sets")
+    left, right = sides(partnered.join(own.select(F.col("doc_id").alias("rep"), "bands"), "rep").join(sets, "rep"))
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    # The cheap tests come first, and a pair that shares several bands is compared in one of them.
+    # Only confirmed links leave the join.
+    linked = (F.col("component_a") < F.col("component_b")) & alike & (F.col("bucket") == F.array_min(F.array_intersect("bands_a", "bands_b")))
+    linked &= 100 * both >= percent * (sizes[0] + sizes[1] - both)
+    found = stored(spark, left.join(right, "bucket").where(linked).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct(), "confirmed")
     if not found.isEmpty():
         groups = connected_components(spark, links.unionByName(found))
     result = rows.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
