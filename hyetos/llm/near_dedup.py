@@ -11,11 +11,13 @@ Documents that agree in all bins of some band are candidates. Every link is
 confirmed on the full sets:
 
 1. Documents with equal sets collapse to one representative.
-2. Each representative is compared with the smallest one it shares most bands
-   with, which joins large groups of copies with one comparison per member.
-3. Only pairs that share a band and still lie in different groups are left. Sketches
-   tell which documents have an alike partner among them. The join that pairs those
-   compares their full sets and returns the links alone.
+2. In each band, the representative that shares bands with most others is the
+   centre. Each other one is compared with the centre it shares most bands with, which
+   joins large groups of copies with one comparison per member.
+3. Only pairs that share a band and still lie in different groups are left, so each has
+   a member outside the band's largest group. Sketches tell which documents have an
+   alike partner among them. The join that pairs those compares their full sets and
+   returns the links alone.
 """
 
 from __future__ import annotations
@@ -225,9 +227,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     own = signed.join(rows.select(F.col("rep").alias("doc_id")).where("doc_id is not null").distinct(), "doc_id", "left_semi")
 
     members = own.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("bucket")).distinct()
-    first = members.groupBy("bucket").agg(F.min("rep").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(spark, members.join(first, "bucket"), "bands")
-    together = shared.where("rep != pivot").groupBy("rep", "pivot").agg(F.count("*").alias("n"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(spark, members.join(sizes, "bucket"), "bands")
+    # The text that others were copied from shares bands with more of them than any copy does.
+    central = shared.join(shared.groupBy("rep").agg(F.sum("n").alias("company")), "rep")
+    pivots = central.groupBy("bucket").agg((-F.max(F.struct("company", (-F.col("rep")).alias("p")))["p"]).alias("pivot"))
+    together = shared.join(pivots, "bucket").where("rep != pivot").groupBy("rep", "pivot").agg(F.count("*").alias("n"))
     closest = together.groupBy("rep").agg(F.max(F.struct("n", (-F.col("pivot")).alias("p"))).alias("best"))
     links = stored(spark, confirmed(closest.select(F.col("rep").alias("a"), (-F.col("best.p")).alias("b")), docs, width, percent), "confirmed")
 
@@ -237,25 +242,34 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     groups = connected_components(spark, links)
 
     grouped = shared.select("bucket", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    apart = grouped.join(mixed, "bucket", "left_semi").join(own.select(F.col("doc_id").alias("rep"), "n_shingles", "bits"), "rep")
-    apart = stored(spark, apart, "apart")
+    # In each band the largest group needs no comparison within itself; only members outside it look for partners.
+    counts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("k")).where("k > 1")
+    apart = grouped.join(mixed, "bucket").select("bucket", "rep", "component", (F.col("component") != F.col("largest")).alias("outside"))
+    apart = stored(spark, apart.join(own.select(F.col("doc_id").alias("rep"), "n_shingles", "bits"), "rep"), "apart")
 
-    def sides(members: DataFrame) -> list[DataFrame]:
-        return [members.select("bucket", *[F.col(c).alias(c + s) for c in members.columns if c != "bucket"]) for s in ("_a", "_b")]
+    def side(members: DataFrame, name: str) -> DataFrame:
+        return members.select("bucket", *[F.col(c).alias(f"{c}_{name}") for c in members.columns if c != "bucket"])
 
     sizes = F.col("n_shingles_a"), F.col("n_shingles_b")
     alike = (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing_bins("bits_a", "bits_b") <= MOST_DIFFERENT_BINS)
     # Sketches alone tell who has an alike partner in another group; only those fetch their full sets.
-    left, right = sides(apart)
-    partnered = left.join(right, (left.bucket == right.bucket) & (F.col("component_a") != F.col("component_b")) & alike, "left_semi")
-    partnered = stored(spark, partnered.select("bucket", *[F.col(c + "_a").alias(c) for c in ("rep", "component", "n_shingles", "bits")]), "partnered")
+    rivals = F.col("component_a") != F.col("component_b")
+
+    def with_partner(members: DataFrame, others: DataFrame) -> DataFrame:
+        left, right = side(members, "a"), side(others, "b")
+        found = left.join(right, (left.bucket == right.bucket) & rivals & alike, "left_semi")
+        return found.select("bucket", *[F.col(c + "_a").alias(c) for c in members.columns if c != "bucket"])
+
+    outside, inside = apart.where("outside"), apart.where("not outside")
+    partnered = stored(spark, with_partner(outside, apart).unionByName(with_partner(inside, outside)), "partnered")
     sets = stored(spark, full_sets(docs.join(partnered.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), width), "full-sets")
-    left, right = sides(partnered.join(own.select(F.col("doc_id").alias("rep"), "bands"), "rep").join(sets, "rep"))
+    whole = partnered.join(own.select(F.col("doc_id").alias("rep"), "bands"), "rep").join(sets, "rep")
+    left, right = side(whole.where("outside"), "a"), side(whole, "b")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     # The cheap tests come first, and a pair that shares several bands is compared in one of them.
     # Only confirmed links leave the join.
-    linked = (F.col("component_a") < F.col("component_b")) & alike & (F.col("bucket") == F.array_min(F.array_intersect("bands_a", "bands_b")))
+    linked = rivals & (~F.col("outside_b") | (F.col("component_a") < F.col("component_b"))) & alike & (F.col("bucket") == F.array_min(F.array_intersect("bands_a", "bands_b")))
     linked &= 100 * both >= percent * (sizes[0] + sizes[1] - both)
     found = stored(spark, left.join(right, "bucket").where(linked).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct(), "confirmed")
     if not found.isEmpty():
