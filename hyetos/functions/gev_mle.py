@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 
 _EULER = 0.5772156649015329
+# A search starts again from its result until that gains nothing; after this many it has failed.
+SEARCHES = 20
 
 
 def neg_loglik(params: np.ndarray, x: np.ndarray) -> float:
@@ -73,7 +75,7 @@ def _nelder_mead(f, x0: np.ndarray, step: np.ndarray, tol: float = 1e-12, max_it
 
 
 def fit(x: np.ndarray, start: tuple[float, float, float] | None = None) -> tuple[float, float, float, float] | None:
-    """(mu, sigma, xi, loglik) maximising the likelihood, or None without a finite optimum."""
+    """(mu, sigma, xi, loglik) maximising the likelihood, or None if no search ends in a finite optimum."""
     x = np.asarray(x, dtype=float)
     if x.size < 2 or not np.isfinite(x).all():
         return None
@@ -92,15 +94,16 @@ def fit(x: np.ndarray, start: tuple[float, float, float] | None = None) -> tuple
         if not math.isfinite(f(s)):
             continue
         p, v = s, f(s)
-        for _ in range(4):
+        for _ in range(SEARCHES):
             step = np.array([0.1 * sd, 0.1, 0.05])
             p_new, v_new = _nelder_mead(f, p, step)
             improved = v - v_new
             p, v = p_new, v_new
             if improved < 1e-10:
+                # A fresh search from here gains nothing, so this is an optimum.
+                if v < best_v:
+                    best_p, best_v = p, v
                 break
-        if v < best_v:
-            best_p, best_v = p, v
     if best_p is None or not math.isfinite(best_v):
         return None
     mu, log_sigma, xi = (float(v) for v in best_p)

@@ -4,6 +4,10 @@ Marsaglia, Tsang and Wang (2003), "Evaluating Kolmogorov's distribution",
 Journal of Statistical Software 8(18): P(D_n < d) is an element of the n-th
 power of a (2k-1)-square matrix, k = floor(n d) + 1. Powers are taken by
 repeated squaring with a separate decimal exponent so that nothing overflows.
+
+Far in the tail, 1 - P(D_n < d) loses all its digits. There the two one-sided
+deviations hardly ever occur together, so the p-value is twice the exact one-sided
+one (Birnbaum and Tingey, 1951), a sum of positive terms.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ import pandas as pd
 
 _BIG = 1e140
 _BIG_EXP = 140
+# From this n d^2 on, both deviations together add less than a 1e-10th to the p-value.
+_TAIL = 4.0
 
 
 def _matrix(n: int, d: float) -> tuple[np.ndarray, int]:
@@ -33,8 +39,8 @@ def _matrix(n: int, d: float) -> tuple[np.ndarray, int]:
     diff = (i - j + 1).astype(int)
     fact = np.ones_like(mat)
     pos = diff > 0
-    fact[pos] = np.array([math.factorial(v) for v in diff[pos]], dtype=float)
-    return mat / fact, k
+    fact[pos] = np.exp(-np.array([math.lgamma(v + 1) for v in range(m + 1)]))[diff[pos]]
+    return mat * fact, k
 
 
 def _power(mat: np.ndarray, n: int, k: int) -> tuple[np.ndarray, int]:
@@ -57,8 +63,6 @@ def ks_cdf(n: int, d: float) -> float:
         return 0.0
     if d >= 1:
         return 1.0
-    if n * d * d > 18.37 or n * d >= 1e5:
-        return 1.0
     mat, k = _matrix(n, d)
     q, e = _power(mat, n, k)
     s = q[k - 1, k - 1]
@@ -70,9 +74,21 @@ def ks_cdf(n: int, d: float) -> float:
     return float(min(1.0, max(0.0, s * 10.0**e)))
 
 
+def one_sided_pvalue(n: int, d: float) -> float:
+    """P(D_n+ >= d), for 0 < d < 1."""
+    j = np.arange(int(n * (1 - d)) + 1)
+    j = j[1 - d - j / n > 0]
+    log_factorial = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1)))])
+    ways = log_factorial[n] - log_factorial[j] - log_factorial[n - j]
+    return float(d * np.exp(ways + (j - 1) * np.log(d + j / n) + (n - j) * np.log(1 - d - j / n)).sum())
+
+
 def ks_pvalue(n: int, d: float) -> float:
     """P(D_n >= d): the exact two-sided p-value."""
-    return float(min(1.0, max(0.0, 1.0 - ks_cdf(int(n), float(d)))))
+    n, d = int(n), float(d)
+    if 0 < d < 1 and n * d * d >= _TAIL:
+        return min(1.0, 2 * one_sided_pvalue(n, d))
+    return float(min(1.0, max(0.0, 1.0 - ks_cdf(n, d))))
 
 
 def ks_pvalues(n: pd.Series, d: pd.Series) -> pd.Series:

@@ -17,10 +17,12 @@ import os
 import time
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyetos.operators import frequency
 from hyetos.operators import status as status_ops
 from hyetos.operators.basins import archetype_basins
 from hyetos.plans.network import Network
@@ -90,55 +92,60 @@ def _publish(spark: SparkSession, out_dir: str, names: list[str], run_id: str) -
 
 
 def summary_table(net: Network) -> DataFrame:
-    """One wide row per station: stage-prefixed scalars of every stage that produced them."""
+    """One wide row per station: every stage's scalars as ``<stage>__<name>``, null where the stage gave none.
+
+    Values per duration carry it in their name (``gev__gev_mu_24h``), those per basin its
+    label (``runoff__default__peak_q_cms``; none with a catchment table, where each
+    station has one basin). ``processed_at`` is the time of the job.
+    """
     from hyetos.plans import catalog
 
     s = net.settings
-    prof = catalog.descriptive_profile_of(net)
-    out = net.stations
-    out = out.join(prof.select("station_id", *[F.col(c).alias(f"descriptive__{c}") for c in prof.columns if c != "station_id"]), "station_id", "left")
-    mono = catalog.ams_monotonic_of(net)
-    out = out.join(
-        mono.select("station_id", *[F.col(c).alias(f"ams__{c}") for c in mono.columns if c != "station_id"]), "station_id", "left"
-    )
-    gev = net.gev.groupBy("station_id").pivot("duration_hr", list(s.durations_hr)).agg(
-        F.first("mu").alias("mu"), F.first("sigma").alias("sigma"), F.first("xi").alias("xi")
-    )
-    gev = gev.select(
-        "station_id",
-        *[
-            F.col(f"{d}_{p}").alias(f"gev__gev_{p}_{d}h")
-            for d in s.durations_hr
-            for p in ("mu", "sigma", "xi")
-        ],
-    )
-    out = out.join(gev, "station_id", "left")
-    idf_chk = catalog.idf_check_of(net)
-    out = out.join(idf_chk.select("station_id", *[F.col(c).alias(f"idf__{c}") for c in idf_chk.columns if c != "station_id"]), "station_id", "left")
-    sm = net.storm_metrics
-    out = out.join(sm.select("station_id", *[F.col(c).alias(f"design_storm__{c}") for c in sm.columns if c != "station_id"]), "station_id", "left")
-    m = net.routed["metrics"].join(net.routed["losses"], ["station_id", "basin"])
-    metrics = ("peak_q_cms", "time_to_peak_hr", "total_runoff_mm")
-    if s.basin_source == "table":
-        runoff_cols = m.select("station_id", *[F.col(c).alias(f"runoff__{c}") for c in metrics])
-    else:
-        labels = [b[0] for b in archetype_basins(s.basin_source)]
-        piv = m.groupBy("station_id").pivot("basin", labels).agg(*[F.first(c).alias(c) for c in metrics])
-        runoff_cols = piv.select(
-            "station_id", *[F.col(f"{b}_{c}").alias(f"runoff__{b}__{c}") for b in labels for c in metrics]
-        )
-    counts = net.run_basins.groupBy("station_id").agg(F.count(F.lit(1)).cast("int").alias("runoff__n_basins"))
-    out = out.join(runoff_cols, "station_id", "left").join(counts, "station_id", "left")
-    sc = net.scaling_class
-    out = out.join(
-        sc.select("station_id", F.col("H").alias("scaling__H"), F.col("K_linearity_r2").alias("scaling__K_linearity_r2"),
-                  F.col("scaling_type").alias("scaling__scaling_type")),
-        "station_id",
-        "left",
+    maxima = net.ams.groupBy("station_id").pivot("duration_hr", list(s.durations_hr)).agg(F.max("depth_mm"))
+    maxima = maxima.select("station_id", *[F.col(str(d)).alias(f"ams_max_{d}h_mm") for d in s.durations_hr])
+    fits = frequency.gev_diagnostics(net.ams, net.gev, net.ams_lmom, s).drop("n_years", "xi").join(net.gev, ["station_id", "duration_hr"])
+    scalars = {"mu": "gev_mu", "sigma": "gev_sigma", "xi": "gev_xi", "ks_pvalue": "gev_ks_p", "xi_flagged": "gev_xi_flagged"}
+    first = F.first(F.when(F.col("duration_hr") == s.durations_hr[0], F.col("n_years")), ignorenulls=True)
+    gev = fits.groupBy("station_id").agg(
+        F.lit(s.fit_method).alias("fit_method"), first.alias("n_years"),
+        *[F.max(F.when(F.col("duration_hr") == d, F.col(c))).alias(f"{name}_{d}h") for d in s.durations_hr for c, name in scalars.items()],
     )
+    blocks = net.blocks.where("total_mm is not null").groupBy("station_id").agg(F.count_distinct("scale").alias("n"))
+    # A station with statistics has at least those of single hours.
+    n_scales = (F.lit(1) + F.coalesce("n", F.lit(0))).cast("int").alias("n_scales")
+    stages = {
+        "descriptive": [catalog.descriptive_profile_of(net)],
+        "aggregate": [net.descriptive_ok.join(blocks, "station_id", "left").select("station_id", n_scales)],
+        "ams": [catalog.ams_monotonic_of(net), maxima],
+        "gev": [gev],
+        "idf": [catalog.idf_check_of(net)],
+        "design_storm": [net.storm_metrics],
+        "runoff": [runoff_scalars(net)],
+        "scaling": [net.scaling_class.drop("K_intercept")],
+    }
+    out = net.stations.withColumn("processed_at", F.current_timestamp())
+    for stage, tables in stages.items():
+        for table in tables:
+            named = [F.col(c).alias(f"{stage}__{c}") for c in table.columns if c != "station_id"]
+            out = out.join(table.select("station_id", *named), "station_id", "left")
     return out
 
 
+def runoff_scalars(net: Network) -> DataFrame:
+    """Number of basins, and each one's losses, unit hydrograph, flood and own measures, in one row per station."""
+    keys = ["station_id", "basin"]
+    unit = net.routed["uh"].select(*keys, "tp_hr", "qp_unit_cms_per_mm", "uh_ordinates", "uh_volume_correction")
+    found = net.run_basins.select(*keys, "area_km2", "cn", "tc_hr")
+    for part in (net.routed["losses"], unit, net.routed["metrics"]):
+        found = found.join(part, keys, "left")
+    values = [c for c in found.columns if c not in keys]
+    n_basins = F.count("*").cast("int").alias("n_basins")
+    if net.settings.basin_source == "table":
+        return found.groupBy("station_id").agg(n_basins, *[F.first(c).alias(c) for c in values])
+    labels = [b[0] for b in archetype_basins(net.settings.basin_source)]
+    return found.groupBy("station_id").agg(n_basins, *[F.max(F.when(F.col("basin") == b, F.col(c))).alias(f"{b}__{c}") for b in labels for c in values])
+
+
 def process(net: Network, out_dir: str, counts: dict[str, DataFrame], scales: bool = True) -> str:
     """Take all stations of ``net`` through the stages, write the results and record each attempt.
 
@@ -270,32 +277,45 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, config_hash: str) -
 
 
 def station_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """One folder per station with CSV files of its long results; returns what was written."""
+    """Write each station's long results as CSV files into one folder per station.
+
+    The files lie in ``<out_dir>/station_id=<id>/table=<name>``, with a header line and their
+    rows in the order of their keys. ``out_dir`` must not exist yet. Returns station_id, table,
+    n_rows (as counted in the files) and path.
+    """
     out_dir = out_dir or work_dir(spark, "station_csv")
     net = Network.from_folder(spark, tables_dir, settings, share_days=True)
-    tables = {
-        "ams": net.ams,
-        "idf": net.idf,
-        "hydrograph": net.routed["hydrograph"],
-        "scale_stats": net.scale_stats,
-        "scaling": net.scaling,
-    }
-    written = []
-    for name, df in tables.items():
-        (
-            df.withColumn("table", F.lit(name))
-            .repartition("station_id")
-            .sortWithinPartitions("station_id")
-            .write.mode("overwrite")
-            .partitionBy("station_id", "table")
-            .option("header", True)
-            .csv(os.path.join(out_dir, name))
-        )
-        written.append(df.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            "station_id", F.lit(name).alias("table"), "n_rows", F.lit(os.path.join(out_dir, name)).alias("path")
-        ))
-    out = written[0]
-    for w in written[1:]:
-        out = out.unionByName(w)
-    return out
-
+    export_csv(
+        {
+            "ams": (net.ams, ["duration_hr", "year"]),
+            "idf": (net.idf, ["duration_hr", "return_period_yr"]),
+            "hydrograph": (net.routed["hydrograph"], ["basin", "step"]),
+            "scale_stats": (net.scale_stats, ["scale"]),
+            "scaling": (net.scaling, ["q"]),
+        },
+        out_dir,
+    )
+    net.release()
+    # The schema is given, as ids such as 0042 would be read as numbers.
+    lines = spark.read.schema("value string, station_id string, table string").text(out_dir)
+    path = F.concat(F.lit(f"{out_dir}/station_id="), "station_id", F.lit("/table="), "table")
+    return lines.groupBy("station_id", "table").agg((F.count("*") - 1).alias("n_rows")).select("station_id", "table", "n_rows", path.alias("path"))
+
+
+def export_csv(tables: dict[str, tuple[DataFrame, list[str]]], out_dir: str) -> None:
+    """Write tables of different columns, each with its sort keys, by station in one job."""
+    lines = []
+    for name, (df, keys) in tables.items():
+        columns = [c for c in df.columns if c != "station_id"]
+        # Numbers sort by value, names by their characters; the header has neither and comes first.
+        kinds = dict(df.dtypes)
+        place = [F.col(k) if kinds[k] == "string" else F.lit(None).cast("string") for k in keys]
+        number = [F.lit(None).cast("double") if kinds[k] == "string" else F.col(k).cast("double") for k in keys]
+        order = F.array(*[F.struct(p.alias("name"), n.alias("number")) for p, n in zip(place, number)])
+        rows = df.select("station_id", order.alias("place"), F.to_csv(F.struct(*columns)).alias("line"))
+        header = df.select("station_id").distinct().select("station_id", F.lit(None).cast(rows.schema["place"].dataType).alias("place"), F.lit(",".join(columns)).alias("line"))
+        lines.append(header.unionByName(rows).withColumn("table", F.lit(name)))
+    # A line is one value here: no separator or quote that it can hold.
+    plain = {"sep": "\u0001", "quote": "", "header": False}
+    together = reduce(DataFrame.unionByName, lines).repartition("station_id").sortWithinPartitions("station_id", "table", "place")
+    together.select("station_id", "table", "line").write.partitionBy("station_id", "table").options(**plain).csv(out_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hyetos.functions import gev_mle
-from hyetos.functions.kolmogorov import ks_pvalue
+from hyetos.functions.kolmogorov import ks_cdf, ks_pvalue
 from hyetos.operators import frequency, scaling
 from hyetos.settings import DEFAULTS
 
@@ -108,3 +109,23 @@ def test_scaling_reproduces_power_law(spark):
     assert abs(ks[1].K_q - 0.4) < 1e-12 and abs(ks[2].K_q - 0.8) < 1e-12 and abs(ks[1].r2 - 1.0) < 1e-12
     cls = scaling.scaling_class(scaling.moment_scaling(scaling.log_moments(ams))).collect()[0]
     assert cls.scaling_type == "simple" and abs(cls.H - 0.4) < 1e-12
+
+
+def test_ks_pvalue_of_any_sample_size_and_distance():
+    # Both sides of the change of formula agree with the exact distribution.
+    for n, d in ((50, 0.28), (50, 0.29), (1000, 0.063), (1000, 0.064)):
+        assert ks_pvalue(n, d) == pytest.approx(1 - ks_cdf(n, d), rel=1e-8)
+    # One draw: P(D >= d) = 2 (1 - d) from 1/2 on. Far tail of two draws: 2 (1 - d)^2.
+    assert ks_pvalue(1, 0.75) == pytest.approx(0.5)
+    assert ks_pvalue(2, 0.9) == pytest.approx(0.02)
+    assert ks_pvalue(40, 0.9) == pytest.approx(2e-40, rel=0.01)
+    assert (ks_pvalue(30, 0.0), ks_pvalue(30, 1.0)) == (1.0, 0.0)
+
+
+def test_unfinished_search_is_no_fit(monkeypatch):
+    x = np.array(SAMPLE_1H)
+    assert gev_mle.fit(x) is not None
+    # A search that can always gain more never ends in an optimum.
+    gains = itertools.count(1)
+    monkeypatch.setattr(gev_mle, "_nelder_mead", lambda f, p, step: (p, -float(next(gains))))
+    assert gev_mle.fit(x) is None

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from conftest import HEADER, day_row, tables
 from pyspark.sql import functions as F
 
+from hyetos.operators.basins import archetype_basins
 from hyetos.operators.runoff import flood_frequency
 from hyetos.plans import runs
 from hyetos.plans.network import Network
+from hyetos.settings import DEFAULTS
 from hyetos.sources.tables import path_exists
 
 
@@ -80,3 +83,34 @@ def test_delivery_equals_the_same_data_in_tables(spark, long_record):
     assert [r.total_runoff_mm for r in usual] == sorted(r.total_runoff_mm for r in usual)
     assert (usual[4].peak_q_cms, usual[4].time_to_peak_hr) == pytest.approx((metrics.peak_q_cms, metrics.time_to_peak_hr), rel=1e-9)
     assert all(r.peak_q_cms is None for r in floods if r.error)
+
+
+def test_summary_has_the_scalars_of_every_stage(spark, long_record):
+    net = Network(spark, *tables(spark, long_record + [day_row("B", dt.date(1990, 1, 1), 1.0)]), settings=DEFAULTS.with_(basin_source="scenarios"), share_days=True)
+    got = {r.station_id: r.asDict() for r in runs.summary_table(net).collect()}
+    net.release()
+    a, b = got["A"], got["B"]
+    assert (a["descriptive__first_year"], a["descriptive__n_complete_years"], a["aggregate__n_scales"], a["ams__n_years"], a["gev__n_years"]) == (1980, 16, 7, 16, 16)
+    largest = max(max(r[6:30]) for r in long_record)
+    assert a["ams__ams_max_1h_mm"] == pytest.approx(largest) and a["gev__fit_method"] == "lmom"
+    assert all(0 <= a[f"gev__gev_ks_p_{d}h"] <= 1 and a[f"gev__gev_sigma_{d}h"] > 0 for d in DEFAULTS.durations_hr)
+    labels = [r[0] for r in archetype_basins("scenarios")]
+    assert a["runoff__n_basins"] == len(labels) == 3
+    for label, area, *_ in archetype_basins("scenarios"):
+        assert a[f"runoff__{label}__area_km2"] == area and a[f"runoff__{label}__uh_ordinates"] > 1
+        rain, runoff, losses = (a[f"runoff__{label}__{c}"] for c in ("total_rain_mm", "total_runoff_mm", "losses_mm"))
+        assert rain == pytest.approx(a["design_storm__design_rain_mm"]) and runoff + losses == pytest.approx(rain)
+    assert a["scaling__scaling_type"] in ("simple", "multiscaling") and a["processed_at"] is not None
+    # A single day is no complete year: the station has a row, without maxima or floods.
+    assert b["ams__n_years"] is None and b["runoff__n_basins"] is None
+
+
+def test_export_has_one_folder_per_station_in_key_order(spark):
+    out = tempfile.mkdtemp(prefix="export-") + "/csv"
+    first = spark.createDataFrame([("007", 24, 1990, 2.5), ("007", 3, 1991, None), ("007", 3, 1990, 1.0), ("x", 1, 1990, 3.0)], "station_id string, d int, year int, mm double")
+    other = spark.createDataFrame([("007", "b, c", 1), ("007", "a", 2)], "station_id string, basin string, n int")
+    runs.export_csv({"ams": (first, ["d", "year"]), "floods": (other, ["basin", "n"])}, out)
+    folders = sorted(p.name for p in Path(out).iterdir() if p.is_dir())
+    assert folders == ["station_id=007", "station_id=x"]
+    text = {p.parent.name: p.read_text() for p in Path(out, "station_id=007").glob("*/*.csv")}
+    assert text == {"table=ams": "d,year,mm\n3,1990,1.0\n3,1991,\n24,1990,2.5\n", "table=floods": 'basin,n\na,2\n"b, c",1\n'}
