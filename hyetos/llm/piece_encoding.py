@@ -8,6 +8,7 @@ best scores up to a shared prefix are computed once and kept for the next word.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -81,7 +82,7 @@ def load_pieces(path: str) -> tuple[SentencePieceProcessor, PieceWords]:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, model_path: str) -> DataFrame:
-    """doc_id, n_pieces and ids (in order) of every whole text.
+    """doc_id, n_pieces, ids (in order) and text_crc32 (of the normalised text) of every whole text.
 
     Texts are normalised as the model says. A null or empty text has no ids. Each
     row is encoded on its own, so rows and ids may repeat or be null; further
@@ -106,9 +107,10 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, model_path: str) -> Data
             sizes = np.array([len(x) for x in encoded], np.int64)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             flat = np.concatenate([np.empty(0, np.uint32), *encoded]).astype(np.int32)
-            yield pa.record_batch([batch["doc_id"], pa.array(sizes), pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "n_pieces", "ids"])
+            checksums = pa.array([zlib.crc32(t.replace(MARK, " ").removeprefix(" ").encode()) for t in marked.to_pylist()], pa.int64())
+            yield pa.record_batch([batch["doc_id"], pa.array(sizes), pa.ListArray.from_arrays(offsets, flat), checksums], names=["doc_id", "n_pieces", "ids", "text_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, n_pieces long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, n_pieces long, ids array<int>, text_crc32 long")
 
 
 def decode_pieces(spark: SparkSession, encoded: DataFrame, model_path: str) -> DataFrame:
@@ -122,3 +124,19 @@ def decode_pieces(spark: SparkSession, encoded: DataFrame, model_path: str) -> D
             yield pa.record_batch([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+
+
+def check_pieces(spark: SparkSession, encoded: DataFrame, model_path: str) -> DataFrame:
+    """``encoded`` (the result of encode_pieces) with ``intact``: its ids decode to the normalised text."""
+    ship_package(spark)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, _ = load_pieces(model_path)
+        for batch in batches:
+            # A few documents at a time: Python lists of ids are large.
+            for part in (batch.slice(i, 50) for i in range(0, batch.num_rows, 50)):
+                texts = [model.decode(ids) for ids in part["ids"].to_pylist()]
+                intact = [zlib.crc32(t.encode()) == c for t, c in zip(texts, part["text_crc32"].to_pylist())]
+                yield pa.record_batch([part["doc_id"], part["n_pieces"], part["ids"], pa.array(intact, pa.bool_())], names=["doc_id", "n_pieces", "ids", "intact"])
+
+    return encoded.select("doc_id", "n_pieces", "ids", "text_crc32").mapInArrow(check, "doc_id long, n_pieces long, ids array<int>, intact boolean")

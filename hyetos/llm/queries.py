@@ -79,8 +79,9 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
-    return piece_encoding.encode_pieces(spark, read_table(spark, tables_dir, "documents"), vocabulary(PIECES))
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    encoded = stored(spark, piece_encoding.encode_pieces(spark, read_table(spark, tables_dir, "documents"), vocabulary(PIECES)), "pieces")
+    return piece_encoding.check_pieces(spark, encoded, vocabulary(PIECES))
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

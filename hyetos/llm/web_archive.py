@@ -8,7 +8,9 @@ tree, in ranges, so that the history of a URL is in order across all archives.
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -102,7 +104,10 @@ def _page(urn: str) -> int | None:
 
 
 def write_runs(spark: SparkSession, archives: str, path: str) -> None:
-    """Read every archive back and write its captures as a sorted run."""
+    """Read every archive back and write its captures as a sorted run.
+
+    Each payload is hashed as read; one that does not match its record's digest or length is an error.
+    """
     ship_package(spark)
     schema = pa.schema([(f.split()[0], pa.int64() if f.endswith("long") else pa.string()) for f in CAPTURE.split(", ")])
 
@@ -113,11 +118,12 @@ def write_runs(spark: SparkSession, archives: str, path: str) -> None:
                 for at, f, block in parse_records(gzip.decompress(content.as_buffer())):
                     payload = block.partition(b"\r\n\r\n")[2]
                     size = int(f["X-Payload-Length"])
-                    if f["WARC-Type"] == "response" and len(payload) != size:
-                        raise ValueError(f"{archive}: the record at byte {at} is torn")
+                    digest = f["WARC-Payload-Digest"].removeprefix("sha1:")
+                    if f["WARC-Type"] == "response" and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
+                        raise ValueError(f"{archive}: the record at byte {at} is damaged")
                     rows.append((
                         url_key(f["WARC-Target-URI"]), f["WARC-Date"], _page(f["WARC-Record-ID"]), f["WARC-Target-URI"], f["WARC-Type"],
-                        size, f["WARC-Payload-Digest"].removeprefix("sha1:"), _page(f.get("WARC-Refers-To", "")), archive, at,
+                        size, digest, _page(f.get("WARC-Refers-To", "")), archive, at,
                     ))
                 rows.sort(key=lambda r: (r[0], r[1], -1 if r[2] is None else r[2], r[9]))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema) if rows else pa.record_batch([pa.array([], t) for t in schema.types], schema=schema)

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -62,6 +63,16 @@ def test_archives_round_trip(spark):
     assert keys == sorted(keys)
 
 
+def test_damaged_payload_is_noticed(spark):
+    # Corrupted on purpose for the test: one letter of a payload changes, its length stays.
+    out = work_dir(spark, "warc")
+    web_archive.write_archives(spark.createDataFrame([(1, "http://a.x/", "<p>sound</p>")], "page_id long, url string, html string"), f"{out}/a")
+    content = spark.read.option("lineSep", "\n").text(f"{out}/a").coalesce(1)
+    content.select(F.replace("value", F.lit("sound"), F.lit("mound"))).write.option("compression", "gzip").text(f"{out}/b")
+    with pytest.raises(Exception, match="is damaged"):
+        web_archive.write_runs(spark, f"{out}/b", f"{out}/r")
+
+
 def test_pipeline_keeps_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, folder)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from corpus_fixtures import make_docs, vocabulary  # fixtures
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -87,6 +88,10 @@ def test_pieces_have_the_best_score_and_decode(spark, make_docs, vocabulary):
     path = vocabulary("piece_bpe_32k.model")
     encoded = piece_encoding.encode_pieces(spark, make_docs(ROWS), path)
     assert Counter((r.doc_id, r.text) for r in piece_encoding.decode_pieces(spark, encoded, path).collect()) == Counter((i, t or "") for i, t in ROWS)
+    checked = piece_encoding.check_pieces(spark, encoded, path).collect()
+    assert len(checked) == len(ROWS) and all(r.intact for r in checked)
+    damaged = encoded.where("n_pieces > 1").withColumn("ids", F.slice("ids", 1, F.size("ids") - 1))
+    assert not any(r.intact for r in piece_encoding.check_pieces(spark, damaged, path).collect())
     words = piece_encoding.PieceWords(SentencePieceProcessor(model_file=path))
     scores = {p: s[0] for p, s in words.endings.items() if s}
 
