@@ -45,11 +45,6 @@ def clean_double(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c.cast("double"))
 
 
-def safe_div(a: Column, b: Column) -> Column:
-    """a / b, NULL when b is 0 or NULL (never an ANSI error)."""
-    return F.try_divide(a, b)
-
-
 def gev_z(x: Column, mu: Column, sigma: Column, xi: Column) -> Column:
     """1 + xi (x - mu) / sigma."""
     return 1.0 + xi * (x - mu) / sigma

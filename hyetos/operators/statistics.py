@@ -212,19 +212,6 @@ def block_aggregate(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def scale_series(days: DataFrame, blocks: DataFrame) -> DataFrame:
-    """All seven scales as one long series: station_id, scale, t, value (NULL allowed)."""
-    hours = days.select(
-        "station_id", "day", F.posexplode_outer("q").alias("h", "value")
-    ).select(
-        "station_id",
-        F.lit("1h").alias("scale"),
-        F.timestamp_add("HOUR", F.col("h"), F.col("day").cast("timestamp_ntz")).alias("t"),
-        "value",
-    )
-    return hours.unionByName(blocks.select("station_id", "scale", F.col("block_start").alias("t"), F.col("total_mm").alias("value")))
-
-
 def scale_stats(vc: DataFrame, blocks: DataFrame) -> DataFrame:
     """Statistics of the non-null values at each of the seven scales."""
     hourly = moments_from_counts(vc, ["station_id"]).withColumn("scale", F.lit("1h"))

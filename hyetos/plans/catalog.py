@@ -413,8 +413,11 @@ def peak_flow_amc_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def scenario_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flood peaks of every station's design storm on the three archetype catchments."""
+def scenario_screening(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flood peaks of every station's design storm on the three archetype catchments.
+
+    Hydrographs and a summary are written to ``out_dir``, or to a fresh folder in the shared work folder.
+    """
     settings = DEFAULTS.with_(basin_source="scenarios")
     net = _net(spark, tables_dir, settings)
     ok = net.runoff_ok
@@ -423,7 +426,7 @@ def scenario_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     runs.write_tables(
         {"hydrograph": net.routed["hydrograph"].join(ok, "station_id", "left_semi"), "summary": summary},
-        work_dir(spark, "scenario_screening"),
+        out_dir or work_dir(spark, "scenario_screening"),
         settings.config_hash(),
     )
     m = net.routed["metrics"].join(net.routed["losses"], ["station_id", "basin"])
@@ -439,8 +442,11 @@ def scenario_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def catchment_runoff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Table mode: each station's storm through its own catchment, or the reason it failed."""
+def catchment_runoff(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Table mode: each station's storm through its own catchment, or the reason it failed.
+
+    Hydrographs are written to ``out_dir``, or to a fresh folder in the shared work folder.
+    """
     net = _net(spark, tables_dir, DEFAULTS.with_(basin_source="table"))
     lookup = net.basin_lookup.join(net.storm_ok, "station_id", "left_semi")
     m = net.routed["metrics"].join(net.routed["losses"], ["station_id", "basin"]).select(
@@ -457,7 +463,7 @@ def catchment_runoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = j.where(good).select("station_id")
     runs.write_tables(
         {"hydrograph": net.routed["hydrograph"].join(clean, "station_id", "left_semi")},
-        work_dir(spark, "catchment_runoff"),
+        out_dir or work_dir(spark, "catchment_runoff"),
         net.settings.config_hash(),
     )
     return j.select(
@@ -486,8 +492,12 @@ def station_stage_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _net(spark, tables_dir).stage_status
 
 
-def station_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    net = _net(spark, tables_dir)
+def station_errors(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Why did stages of a station fail or not start?"""
+    return station_errors_of(_net(spark, tables_dir, settings))
+
+
+def station_errors_of(net: Network) -> DataFrame:
     gate = net.gate.where(~F.col("passes")).groupBy("station_id").agg(
         F.concat(
             F.lit("InsufficientDataError: fewer than "),
@@ -504,6 +514,10 @@ def station_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).alias("message")
     ).select("station_id", F.lit("read").alias("stage"), F.lit(None).cast("string").alias("error_class"), "message")
     reasons = gate.unionByName(read)
+    if net.settings.basin_source == "table":
+        # Without a storm, the stage did not start, whatever its catchment.
+        lost = net.basin_lookup.where("error is not null").join(net.storm_ok, "station_id", "left_semi")
+        reasons = reasons.unionByName(lost.select("station_id", F.lit("runoff").alias("stage"), F.lit("BasinError").alias("error_class"), F.concat(F.lit("BasinError: "), "error").alias("message")))
     return status_ops.station_errors(net.stage_status, reasons)
 
 

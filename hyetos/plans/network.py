@@ -65,18 +65,6 @@ class Network:
             share_days,
         )
 
-    def with_settings(self, settings: Settings) -> Network:
-        return Network(
-            self.spark,
-            self.gauge_days,
-            self.gauge_files,
-            self.basins_raw,
-            self.manifest_log,
-            settings,
-            self.cut_lineage,
-            self.share_days,
-        )
-
     def _cut(self, df: DataFrame, name: str) -> DataFrame:
         """Write a small derived table (station-year grain or coarser) and read it back.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hyetos.operators.basins import archetype_basins
 from hyetos.operators.runoff import flood_frequency
 from hyetos.plans import runs
+from hyetos.plans.catalog import station_errors_of
 from hyetos.plans.network import Network
 from hyetos.settings import DEFAULTS
 from hyetos.sources.tables import path_exists
@@ -105,6 +106,14 @@ def test_summary_has_the_scalars_of_every_stage(spark, long_record):
     assert b["ams__n_years"] is None and b["runoff__n_basins"] is None
 
 
+def test_missing_catchment_is_a_basin_error(spark, long_record):
+    none = spark.createDataFrame([], "station_id string, region string, area_km2 double, cn double, tc_hr double, length_m double, slope double, label string")
+    days, files = tables(spark, long_record + [day_row("B", dt.date(1990, 1, 1), 1.0)])
+    net = Network(spark, days, files, none, settings=DEFAULTS.with_(basin_source="table"))
+    got = {(r.station_id, r.stage): r.error_class for r in station_errors_of(net).collect()}
+    assert got["A", "runoff"] == "BasinError" and got["B", "runoff"] == "SkippedError"
+
+
 def test_export_has_one_folder_per_station_in_key_order(spark):
     out = tempfile.mkdtemp(prefix="export-") + "/csv"
     first = spark.createDataFrame([("007", 24, 1990, 2.5), ("007", 3, 1991, None), ("007", 3, 1990, 1.0), ("x", 1, 1990, 3.0)], "station_id string, d int, year int, mm double")
