@@ -1,13 +1,19 @@
-"""SentencePiece vocabularies: best segmentation of words, and decoding.
+"""SentencePiece vocabularies: segmentation of words, as the library does it, and decoding.
 
-The pieces of a text are those with the largest sum of scores (the unigram
-segmentation). Pieces never span a word's mark, so words are segmented on their own.
+No piece goes on over the mark of a next word, so words are segmented on their own.
 Distinct words are sorted, which visits the trie of their letters depth first: the
-best scores up to a shared prefix are computed once and kept for the next word.
+best last piece of each shared prefix is found once and kept for the next word.
+
+- In a unigram model, the pieces of a text are those with the largest sum of scores.
+- In a BPE model, they are what is left after merging neighbours in the order of their
+  scores. A row of pieces is that result if and only if each two neighbours, joined and
+  merged anew, come out as the same two pieces. So the last piece of a prefix is the one that
+  holds out next to the last piece of what comes before it, and there is exactly one.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,12 +29,17 @@ from hyetos.llm.token_ids import WordMemory, ids_by_word, text_slices
 from hyetos.sources.tables import ship_package
 
 MARK = "▁"
+MARKED_WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+$")
 
 
 class PieceWords(WordMemory):
-    """Words segmented by the pieces and scores of a model."""
+    """Words segmented by the pieces and scores of a model.
+
+    ``merged`` says whether it is a BPE model; by default, one whose scores are all
+    whole numbers is, as they are the ranks of its merges.
+    """
 
-    def __init__(self, model: SentencePieceProcessor) -> None:
+    def __init__(self, model: SentencePieceProcessor, merged: bool | None = None) -> None:
         super().__init__()
         n = model.get_piece_size()
         normal = [i for i in range(n) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
@@ -38,10 +49,43 @@ class PieceWords(WordMemory):
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in range(n) if model.is_byte(i)}
         self.unknown = model.unk_id()
         self.unknown_score = min((s for s, _ in pieces.values()), default=0.0) - 10.0
+        self.merged = all(s.is_integer() for s, _ in pieces.values()) if merged is None else merged
+        self.hold_out = lru_cache(maxsize=500_000)(lambda a, b: self.merge(a + b) == [a, b])
+
+    def merge(self, text: str) -> list[str]:
+        """The pieces left after joining neighbours, those of the highest score first, then leftmost."""
+        parts = list(text)
+        while True:
+            joined = [(piece[0], -i) for i in range(len(parts) - 1) if (piece := self.endings.get(parts[i] + parts[i + 1]))]
+            if not joined:
+                return parts
+            at = -max(joined)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    def last_merged(self, word: str, end: int, back: list[tuple[int, int]]) -> tuple[int, int]:
+        """Start and id (-1: none) of the last piece that merging leaves in the first ``end`` letters."""
+        for start in range(end - 1, -1, -1):
+            piece = self.endings.get(word[start:end])
+            if piece is None:
+                break
+            if piece and (not start or self.hold_out(word[back[start][0] : start], word[start:end])):
+                return start, piece[1]
+        return end - 1, -1
+
+    def last_scored(self, word: str, end: int, best: list[float]) -> tuple[float, tuple[int, int]]:
+        """The largest sum of scores of the first ``end`` letters, with the start and id (-1: none) of its last piece."""
+        # a character outside the vocabulary can always stand alone
+        top, origin = best[end - 1] + self.unknown_score, (end - 1, -1)
+        for start in range(end - 1, -1, -1):
+            piece = self.endings.get(word[start:end])
+            if piece is None:
+                break
+            if piece and best[start] + piece[0] >= top:  # of equal sums, the longest last piece
+                top, origin = best[start] + piece[0], (start, piece[1])
+        return top, origin
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found: list[list[int]] = [[]] * len(words)
-        endings = self.endings
         best, back, before = [0.0], [(0, 0)], ""
         for at in sorted(range(len(words)), key=words.__getitem__):
             word = words[at]
@@ -50,14 +94,10 @@ class PieceWords(WordMemory):
                 same += 1
             del best[same + 1 :], back[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                # a character outside the vocabulary can always stand alone
-                top, origin = best[end - 1] + self.unknown_score, (end - 1, -1)
-                for start in range(end - 1, -1, -1):
-                    piece = endings.get(word[start:end])
-                    if piece is None:
-                        break
-                    if piece and best[start] + piece[0] >= top:  # of equal sums, the longest last piece
-                        top, origin = best[start] + piece[0], (start, piece[1])
+                if self.merged:
+                    back.append(self.last_merged(word, end, back))
+                    continue
+                top, origin = self.last_scored(word, end, best)
                 best.append(top)
                 back.append(origin)
             ids, end = [], len(word)
@@ -98,12 +138,12 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, model_path: str) -> Data
             # Every word starts with a mark, so the first part is empty and drops out.
             opening = pc.starts_with(marked, MARK)
             lists = pc.split_pattern(pc.if_else(opening, pc.utf8_slice_codeunits(marked, 1), marked), MARK)
-            plain = ~np.asarray(opening)
+            # Marks in a row belong to the word after them.
+            irregular = ~np.asarray(opening) | np.asarray(pc.match_substring(marked, MARK * 2))
             encoded = ids_by_word(memory, lists, MARK, MARK)
-            for i in np.flatnonzero(plain).tolist():  # empty, or a model that marks no first word
-                words = marked[i].as_py().split(MARK)
-                ids, starts, numbers = memory.look_up([words[0], *(MARK + w for w in words[1:])])
-                encoded[i] = np.concatenate([ids[starts[k] : starts[k + 1]] for k in numbers])
+            for i in np.flatnonzero(irregular).tolist():  # also empty texts, and models that mark no first word
+                ids, starts, numbers = memory.look_up(MARKED_WORDS.findall(marked[i].as_py()))
+                encoded[i] = np.concatenate([np.empty(0, np.uint32), *(ids[starts[k] : starts[k + 1]] for k in numbers)])
             sizes = np.array([len(x) for x in encoded], np.int64)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             flat = np.concatenate([np.empty(0, np.uint32), *encoded]).astype(np.int32)

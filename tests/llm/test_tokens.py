@@ -84,6 +84,17 @@ def test_plan_is_close_to_the_bound():
     assert used <= 1.01 * sum(n * c for n, c in sizes.items()) / 1024
 
 
+def test_pieces_are_those_of_the_library(spark, make_docs, vocabulary):
+    path = vocabulary("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    rng = random.Random(4)
+    # Made-up words of all lengths, between spaces of all widths.
+    mixed = ["".join(rng.choice("aeinrst" * 4 + "   \n.,1é日🙂") for _ in range(rng.randint(1, 3000))) for _ in range(60)]
+    rows = [*ROWS, *enumerate([*mixed, "   ", " " * 70 + "x", "▁a ▁▁", "ab" * 4000], 100)]
+    got = piece_encoding.encode_pieces(spark, make_docs(rows), path).collect()
+    assert Counter((r.doc_id, tuple(r.ids)) for r in got) == Counter((i, tuple(model.encode(t or ""))) for i, t in rows)
+
+
 def test_pieces_have_the_best_score_and_decode(spark, make_docs, vocabulary):
     path = vocabulary("piece_bpe_32k.model")
     encoded = piece_encoding.encode_pieces(spark, make_docs(ROWS), path)
@@ -92,7 +103,7 @@ def test_pieces_have_the_best_score_and_decode(spark, make_docs, vocabulary):
     assert len(checked) == len(ROWS) and all(r.intact for r in checked)
     damaged = encoded.where("n_pieces > 1").withColumn("ids", F.slice("ids", 1, F.size("ids") - 1))
     assert not any(r.intact for r in piece_encoding.check_pieces(spark, damaged, path).collect())
-    words = piece_encoding.PieceWords(SentencePieceProcessor(model_file=path))
+    words = piece_encoding.PieceWords(SentencePieceProcessor(model_file=path), merged=False)
     scores = {p: s[0] for p, s in words.endings.items() if s}
 
     def best(word):
