@@ -15,9 +15,9 @@ confirmed on the full sets:
    centre. Each other one is compared with the centre it shares most bands with, which
    joins large groups of copies with one comparison per member.
 3. Only pairs that share a band and still lie in different groups are left, so each has
-   a member outside the band's largest group. Sketches tell which documents have an
-   alike partner among them. The join that pairs those compares their full sets and
-   returns the links alone.
+   a member outside the band's largest group. Sketches and bit maps of the sets tell which
+   documents have an alike partner among them. The join that pairs those compares their full
+   sets and returns the links alone.
 """
 
 from __future__ import annotations
@@ -39,13 +39,15 @@ from hyetos.sources.tables import ship_package, stored
 BINS = 192
 ROWS = 5
 BANDS = BINS // ROWS
-SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<bigint>, bits array<bigint>"
+SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<bigint>, bits array<bigint>, bitmap array<bigint>"
 # Of each bin's value, this many bits are kept to compare whole sketches.
 KEPT_BITS = 4
 # Pairs at the similarity threshold differ in 36 of 192 bins on average in these bits,
 # with a standard deviation below 5.5; pairs beyond this bound are seven deviations away.
 MOST_DIFFERENT_BINS = 75
 COPY_PARTS = 16
+# Each shingle sets one of so many bits of its set's map.
+MAP_BITS = 512
 
 _DIGITS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _DIGITS[65:91] = _DIGITS[97:123]  # A-Z count as a-z
@@ -128,21 +130,23 @@ def sketch(shingles: np.ndarray, bins: int = BINS) -> np.ndarray:
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """Set size, set fingerprint, band hashes and sketch bits of each document."""
     band_factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64())]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 2_000_000):
             rows = []
             for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width)):
                 if not len(shingles):
-                    rows.append((doc_id, 0, None, None, None))
+                    rows.append((doc_id, 0, None, None, None, None))
                     continue
                 bins = sketch(shingles)
                 bands = mix((bins[: BANDS * ROWS].reshape(BANDS, ROWS) * band_factors).sum(axis=1, dtype=np.uint64))
                 planes = mix(bins) >> np.arange(KEPT_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
                 bits = np.packbits(planes.astype(np.uint8)).view(np.int64)
                 key = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                rows.append((doc_id, len(shingles), key, bands.view(np.int64), bits))
+                present = np.zeros(MAP_BITS, np.uint8)
+                present[(mix(shingles) % np.uint64(MAP_BITS)).astype(np.int64)] = 1
+                rows.append((doc_id, len(shingles), key, bands.view(np.int64), bits, np.packbits(present).view(np.int64)))
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[f.split()[0] for f in SIGNATURE.split(", ")])
 
     return docs.mapInArrow(sign, SIGNATURE)
@@ -171,6 +175,11 @@ def differing_bins(a: str, b: str) -> Column:
     return sum(F.bit_count(reduce(Column.bitwiseOR, planes)) for planes in changed)
 
 
+def least_difference(a: str, b: str) -> Column:
+    """How many shingles at least are in one of two sets alone: each differing bit of their maps stands for one."""
+    return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(MAP_BITS // 64))
+
+
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
     """The distinct shingles of each document, as ``rep`` and ``shingles``."""
 
@@ -246,13 +255,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     counts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("k")).where("k > 1")
     apart = grouped.join(mixed, "bucket").select("bucket", "rep", "component", (F.col("component") != F.col("largest")).alias("outside"))
-    apart = stored(spark, apart.join(own.select(F.col("doc_id").alias("rep"), "n_shingles", "bits"), "rep"), "apart")
+    apart = stored(spark, apart.join(own.select(F.col("doc_id").alias("rep"), "n_shingles", "bits", "bitmap"), "rep"), "apart")
 
     def side(members: DataFrame, name: str) -> DataFrame:
         return members.select("bucket", *[F.col(c).alias(f"{c}_{name}") for c in members.columns if c != "bucket"])
 
     sizes = F.col("n_shingles_a"), F.col("n_shingles_b")
     alike = (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing_bins("bits_a", "bits_b") <= MOST_DIFFERENT_BINS)
+    alike &= (100 + percent) * least_difference("bitmap_a", "bitmap_b") <= (100 - percent) * (sizes[0] + sizes[1])
     # Sketches alone tell who has an alike partner in another group; only those fetch their full sets.
     rivals = F.col("component_a") != F.col("component_b")
 
