@@ -12,9 +12,7 @@ a gauge whose archive was re-delivered many times (a third of all rows) is
 still spread over many tasks, and the copies collapse there. Everything after
 that works on one row per station-day, 24 times fewer rows than hours; the
 hourly series is produced by a narrow ``posexplode`` only where hours are the
-output. A station's dense record is bounded by its time span (about 46,000
-days for 125 years), so the per-station window never grows with the number of
-deliveries.
+output. Missing days are found from the dates alone.
 """
 
 from __future__ import annotations
@@ -98,8 +96,11 @@ def file_collisions(gauge_files: DataFrame) -> DataFrame:
 
 
 def valid_rows(gauge_days: DataFrame, valid: DataFrame) -> DataFrame:
-    """Day rows of valid files, with their calendar date."""
-    rows = gauge_days.join(valid.select("source_file"), "source_file", "left_semi")
+    """Day rows of valid files, with their calendar date.
+
+    The list of files, a short row for each, goes to every task, so that no day row is moved for it.
+    """
+    rows = gauge_days.join(F.broadcast(valid.select("source_file")), "source_file", "left_semi")
     return rows.withColumn("day", _day_of(F.col("year"), F.col("month"), F.col("date")))
 
 
@@ -108,12 +109,14 @@ def dedup_readings(rows: DataFrame) -> DataFrame:
 
     Source order is ``source_file`` (binary order) then ``line_no``. The kept
     row wins whole, even when its hours are blank or sentinels; later copies
-    are dropped, never merged hour by hour. The shuffle is on (station_id,
-    day), so re-delivered archives spread evenly.
+    are dropped, never merged hour by hour. Rows are dealt by (station_id, day)
+    before any is sorted, so re-delivered archives spread evenly and no task has to
+    sort all that it read.
     """
     first = Window.partitionBy("station_id", "day").orderBy("source_file", "line_no")
     return (
-        rows.withColumn("_rn", F.row_number().over(first))
+        rows.repartition("station_id", "day")
+        .withColumn("_rn", F.row_number().over(first))
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
@@ -130,11 +133,10 @@ def revised_days(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     read = rows.select("station_id", "day", hours.alias("hours"), place.alias("place"))
     versions = read.groupBy("station_id", "day", "hours").agg(F.count("*").alias("n"), F.min("place").alias("place"))
     valid = F.filter("hours", lambda v: v.between(settings.valid_min, settings.max_plausible_hourly_mm))
-    units = F.aggregate(valid, F.lit(0).cast("long"), lambda total, v: total + F.floor(v * UNITS_PER_MM + 0.5))
     same_day = Window.partitionBy("station_id", "day")
     compared = versions.select(
         "*",
-        F.when(F.size(valid) > 0, units / float(UNITS_PER_MM)).alias("mm"),
+        F.when(F.size(valid) > 0, units(valid) / float(UNITS_PER_MM)).alias("mm"),
         F.count("*").over(same_day).alias("n_versions"),
         F.first("hours").over(same_day.orderBy("place")).alias("kept"),
     ).where("n_versions > 1")
@@ -152,137 +154,38 @@ def revised_days(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def _running_totals(df: DataFrame, families: dict[str, str], n: int = 24) -> DataFrame:
-    """Add running-total arrays ``[0, v0, v0+v1, ...]`` for columns ``<src>0..<src>{n-1}``.
+def hours_of(rows: DataFrame) -> DataFrame:
+    """Day rows as station_id, day and ``raw``, the 24 hourly values as read (NaN as NULL)."""
+    return rows.select("station_id", "day", F.array(*[clean_double(F.col(c)) for c in HOUR_FIELDS]).alias("raw"))
 
-    ``families`` maps a source prefix to the output array name. Each step is
-    its own projection referencing the previous total, which keeps the
-    generated code linear in n instead of quadratic.
-    """
-    zero = F.lit(0).cast("long")
-    for src in families:
-        df = df.withColumn(f"_{src}_s0", zero)
-    for k in range(1, n + 1):
-        df = df.withColumns(
-            {
-                f"_{src}_s{k}": F.col(f"_{src}_s{k - 1}") + F.coalesce(F.col(f"{src}{k - 1}"), zero)
-                for src in families
-            }
-        )
-    out = df.withColumns({dst: F.array(*[F.col(f"_{src}_s{k}") for k in range(n + 1)]) for src, dst in families.items()})
-    return out.drop(*[f"_{src}_s{k}" for src in families for k in range(n + 1)])
 
+def station_days(kept: DataFrame, rows: DataFrame) -> DataFrame:
+    """The dense day grid: one row per station and calendar day from its first to its last day.
 
-def station_days(kept: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The dense day grid of every station, with masked values and prefix sums.
-
-    One row per station and calendar day from its first to its last kept day.
-    Days without a kept row (``is_gap``) have all 24 hours missing. Columns:
-
-    * ``raw`` / ``q``: the 24 hourly values as read (NaN as NULL) and after
-      the quality mask; ``flags`` the per-hour quality class.
-    * ``cu`` / ``cc``: 25 running totals of rain (in units) and of
-      observed hours within the day.
-    * ``prev_last``: the last observed value before this day (pairs of
-      consecutive observations bridge gaps).
+    ``kept`` has the day rows that count, ``rows`` all of them. Days without a row
+    (``is_gap``) have all 24 hours missing. They are found from the dates alone, so no
+    hourly value takes part in a sort by station.
     """
-    lo, hi = settings.valid_min, settings.max_plausible_hourly_mm
-    by_station = Window.partitionBy("station_id")
-    ordered = by_station.orderBy("dn")
-    base = kept.select(
-        "station_id",
-        F.unix_date("day").alias("dn"),
-        F.array(*[clean_double(F.col(c)) for c in HOUR_FIELDS]).alias("raw"),
-    )
-    spanned = base.select(
-        "*",
-        F.lead("dn").over(ordered).alias("_next"),
-        F.min("dn").over(by_station).alias("first_dn"),
-        F.max("dn").over(by_station).alias("last_dn"),
-    )
-    # Each kept day also emits the missing days up to the next kept day.
-    grid = spanned.select(
-        "station_id",
-        "first_dn",
-        "last_dn",
-        F.explode(F.sequence(F.col("dn"), F.coalesce(F.col("_next") - 1, F.col("dn")))).alias("g"),
-        "dn",
-        "raw",
-    )
-    # Per-hour scalars get their own projections: later expressions reference
-    # them many times, and Catalyst keeps such shared values computed once.
-    is_gap = F.col("g") != F.col("dn")
-    cells = grid.select(
-        "station_id",
-        "first_dn",
-        "last_dn",
-        F.col("g").alias("dn"),
-        is_gap.alias("is_gap"),
-        *[F.when(~is_gap, F.col("raw")[i]).alias(f"r{i}") for i in range(24)],
-    )
-    raw = [F.col(f"r{i}") for i in range(24)]
-    masked = cells.select(
-        "*",
-        *[F.when((r >= lo) & (r <= hi), r).alias(f"m{i}") for i, r in enumerate(raw)],
-    )
-    m = [F.col(f"m{i}") for i in range(24)]
-    flags = [
-        F.when(F.col("is_gap"), "absent")
-        .when(r.isNull(), "missing")
-        .when(r < lo, "sentinel")
-        .when(r > hi, "implausible")
-        .otherwise("valid")
-        for r in raw
-    ]
-    scalars = masked.select(
+    dates = rows.select("station_id", "day").distinct()
+    after = F.lead("day").over(Window.partitionBy("station_id").orderBy("day"))
+    holes = dates.select("station_id", F.date_add("day", 1).alias("begin"), F.date_sub(after, 1).alias("end")).where("begin <= end")
+    missing = holes.select(
         "station_id",
-        "dn",
-        "first_dn",
-        "last_dn",
-        "is_gap",
-        F.array(*raw).alias("raw"),
-        F.array(*m).alias("q"),
-        F.array(*flags).alias("flags"),
-        F.coalesce(*reversed(m)).alias("last_obs"),
-        *[F.floor(v * UNITS_PER_MM + 0.5).alias(f"u{i}") for i, v in enumerate(m)],
-        *[F.when(v.isNotNull(), F.lit(1).cast("long")).alias(f"o{i}") for i, v in enumerate(m)],
+        F.explode(F.sequence("begin", "end")).alias("day"),
+        F.array_repeat(F.lit(None).cast("double"), 24).alias("raw"),
+        F.lit(True).alias("is_gap"),
     )
-    days = _running_totals(scalars, {"u": "cu", "o": "cc"}).select(
-        "station_id",
-        "dn",
-        F.date_from_unix_date("dn").alias("day"),
-        "first_dn",
-        "last_dn",
-        "is_gap",
-        "raw",
-        "q",
-        "flags",
-        "cu",
-        "cc",
-        "last_obs",
-    ).withColumn("year", F.year("day")).withColumn("month", F.month("day"))
-    days = days.select("*", *[_last_block(w, settings).alias(f"last_{label}") for label, w in SUB_DAILY_SCALES])
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    carried = [
-        F.last(f"last_{label}", ignorenulls=True).over(before).alias(f"prev_{label}") for label, _ in SUB_DAILY_SCALES
-    ]
-    prev_last = F.last("last_obs", ignorenulls=True).over(before)
-    return days.select("*", prev_last.alias("prev_last"), *carried)
-
-
-# Block scales that never cross midnight: label and width in hours.
-SUB_DAILY_SCALES = (("3h", 3), ("6h", 6), ("12h", 12), ("1D", 24))
-
-
-def block_value(w: int, b: int, settings: Settings = DEFAULTS) -> Column:
-    """Total (mm) of sub-daily block b of width w, NULL when its observed share is below the threshold."""
-    a, e = b * w, (b + 1) * w
-    observed = F.col("cc")[e] - F.col("cc")[a]
-    return F.when(observed / w >= settings.min_window_completeness, (F.col("cu")[e] - F.col("cu")[a]) / float(UNITS_PER_MM))
-
-
-def _last_block(w: int, settings: Settings) -> Column:
-    return F.coalesce(*[block_value(w, b, settings) for b in reversed(range(24 // w))])
+    return hours_of(kept).withColumn("is_gap", F.lit(False)).unionByName(missing)
+
+
+def observed(settings: Settings = DEFAULTS) -> Column:
+    """The valid ones of a day's 24 values ``raw``."""
+    return F.filter("raw", lambda v: v.between(settings.valid_min, settings.max_plausible_hourly_mm))
+
+
+def units(values: Column) -> Column:
+    """Sum of hourly values, in whole units."""
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, v: total + F.floor(v * UNITS_PER_MM + 0.5))
 
 
 def gap_days(days: DataFrame) -> DataFrame:
@@ -290,21 +193,23 @@ def gap_days(days: DataFrame) -> DataFrame:
     return days.where("is_gap").select("station_id", "day")
 
 
-def hourly(days: DataFrame) -> DataFrame:
-    """Explode the day grid into hours: station_id, ts, hour (0..23), raw, q, flag."""
-    exploded = days.select(
-        "station_id",
-        "day",
-        "is_gap",
-        F.posexplode(F.arrays_zip("raw", "q", "flags")).alias("hour", "v"),
+def hourly(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The day grid as hours: station_id, ts, raw_mm, precip_mm (valid rain only) and qc_flag."""
+    hours = days.select("station_id", "day", "is_gap", F.posexplode("raw").alias("hour", "raw_mm"))
+    lo, hi, raw = settings.valid_min, settings.max_plausible_hourly_mm, F.col("raw_mm")
+    flag = (
+        F.when(F.col("is_gap"), "absent")
+        .when(raw.isNull(), "missing")
+        .when(raw < lo, "sentinel")
+        .when(raw > hi, "implausible")
+        .otherwise("valid")
     )
-    return exploded.select(
+    return hours.select(
         "station_id",
         F.timestamp_add("HOUR", F.col("hour"), F.col("day").cast("timestamp_ntz")).alias("ts"),
-        "is_gap",
-        F.col("v.raw").alias("raw_mm"),
-        F.col("v.q").alias("precip_mm"),
-        F.col("v.flags").alias("qc_flag"),
+        "raw_mm",
+        F.when(raw.between(lo, hi), raw).alias("precip_mm"),
+        flag.alias("qc_flag"),
     )
 
 
@@ -313,14 +218,14 @@ def hourly_unpivot(days: DataFrame) -> DataFrame:
     return hourly(days.where(~F.col("is_gap"))).select("station_id", "ts", "raw_mm")
 
 
-def qc_mask(days: DataFrame) -> DataFrame:
+def qc_mask(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Quality class and masked value of every raw hourly reading of kept days."""
-    return hourly(days.where(~F.col("is_gap"))).select("station_id", "ts", "precip_mm", "qc_flag")
+    return hourly(days.where(~F.col("is_gap")), settings).select("station_id", "ts", "precip_mm", "qc_flag")
 
 
-def hourly_series(days: DataFrame) -> DataFrame:
+def hourly_series(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The dense, cleaned hourly series: missing days give 24 'absent' hours."""
-    return hourly(days).select("station_id", "ts", "precip_mm", "qc_flag")
+    return hourly(days, settings).select("station_id", "ts", "precip_mm", "qc_flag")
 
 
 def dedup_output(kept: DataFrame) -> DataFrame:
@@ -328,8 +233,8 @@ def dedup_output(kept: DataFrame) -> DataFrame:
     return kept.select("station_id", "day", "source_file", "line_no")
 
 
-def daily_totals(days: DataFrame) -> DataFrame:
+def daily_totals(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily rain totals with no completeness rule; NULL only when no hour is observed."""
-    n_obs = F.col("cc")[24].cast("int")
-    total = F.when(n_obs > 0, F.col("cu")[24] / float(UNITS_PER_MM))
-    return days.select("station_id", "day", total.alias("total_mm"), n_obs.alias("n_observed"))
+    found = days.select("station_id", "day", observed(settings).alias("seen"))
+    total = F.when(F.size("seen") > 0, units(F.col("seen")) / float(UNITS_PER_MM))
+    return found.select("station_id", "day", total.alias("total_mm"), F.size("seen").alias("n_observed"))

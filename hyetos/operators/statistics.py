@@ -9,33 +9,45 @@ builds map-side from the day grid; the histogram, not the hours, is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetos.functions.columns import pearson_from_sums
-from hyetos.operators.records import UNITS_PER_MM
+from hyetos.operators.records import UNITS_PER_MM, observed, units
+from hyetos.operators.windows import day_series, record_bounds
 from hyetos.settings import DEFAULTS, SCALES, Settings
+from hyetos.sources.tables import ship_package
 
 _DEC = "decimal(38,0)"
 
 
-def value_counts(days: DataFrame) -> DataFrame:
+def value_counts(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Histogram of observed hourly values: station_id, x, c."""
-    return (
-        # explode_outer: the NULL filter stays above the generator, which keeps
-        # planning of the long day-grid lineage fast.
-        days.select("station_id", F.explode_outer("q").alias("x"))
-        .where(F.col("x").isNotNull())
-        .groupBy("station_id", "x")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    hours = days.where(~F.col("is_gap")).select("station_id", F.explode(observed(settings)).alias("x"))
+    return hours.groupBy("station_id", "x").agg(F.count(F.lit(1)).alias("c"))
+
+
+def scale_counts(years: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Histogram of the non-null values at each scale: station_id, scale, x, c.
+
+    ``years`` are station-years with their series, ``blocks`` those longer than a day.
+    """
+    short = years.select("station_id", F.explode("counts").alias("v")).select("station_id", "v.*")
+    long = blocks.where("total_mm is not null").select("station_id", "scale", F.col("total_mm").alias("x"), F.lit(1).cast("long").alias("c"))
+    return short.unionByName(long).groupBy("station_id", "scale", "x").agg(F.sum("c").alias("c"))
 
 
 def moments_from_counts(vc: DataFrame, keys: list[str]) -> DataFrame:
     """n, mean, sample variance, std, cv and dry share from a value histogram (x, c)."""
+    # Equal values are their own mean; rounding in the sums must not give them some spread.
+    mean = F.when(F.min("x") == F.max("x"), F.min("x")).otherwise(F.sum(F.col("x") * F.col("c")) / F.sum("c"))
     first = vc.groupBy(*keys).agg(
         F.sum("c").alias("n_valid"),
-        (F.sum(F.col("x") * F.col("c")) / F.sum("c")).alias("mean_mm"),
+        mean.alias("mean_mm"),
         (F.sum(F.when(F.col("x") == 0, F.col("c")).otherwise(0)) / F.sum("c")).alias("prob_dry"),
     )
     second = (
@@ -61,11 +73,13 @@ def moments_from_counts(vc: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def descriptive_stats(days: DataFrame, vc: DataFrame) -> DataFrame:
-    """Statistics of each station's observed hours; all NULL but n_valid = 0 when none."""
-    stations = days.select("station_id").distinct()
+def descriptive_stats(bounds: DataFrame, vc: DataFrame) -> DataFrame:
+    """Statistics of each station's observed hours; all NULL but n_valid = 0 when none.
+
+    ``bounds`` has a row per station with a record.
+    """
     m = moments_from_counts(vc, ["station_id"])
-    return stations.join(m, "station_id", "left").select(
+    return bounds.select("station_id").join(m, "station_id", "left").select(
         "station_id",
         F.coalesce("n_valid", F.lit(0)).cast("long").alias("n_valid"),
         "mean_mm",
@@ -139,186 +153,120 @@ def l_moments(vc: DataFrame) -> DataFrame:
     )
 
 
-def block_aggregate(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Non-overlapping block totals from 3 h to 15 days, anchored at the first midnight.
-
-    Sub-daily and daily blocks never cross midnight and are read off the day's
-    running totals; 7- and 15-day blocks group whole days by
-    ``(day - first_day) div width``. A total is NULL when the block is gappy
-    (observed share below the threshold) or shorter than the station's
-    longest block of that scale; gappy totals are never scaled up.
-    """
-    thr = settings.min_window_completeness
-    parts = []
-    sub_daily = [(label, w) for label, w in SCALES if 1 < w <= 24]
-    structs = []
-    for label, w in sub_daily:
-        for b in range(24 // w):
-            a, e = b * w, (b + 1) * w
-            structs.append(
-                F.struct(
-                    F.lit(label).alias("scale"),
-                    F.lit(a).alias("offset"),
-                    F.lit(w).alias("n_slots"),
-                    (F.col("cc")[e] - F.col("cc")[a]).cast("int").alias("n_observed"),
-                    (F.col("cu")[e] - F.col("cu")[a]).alias("units"),
-                )
-            )
-    short = days.select("station_id", "day", F.explode(F.array(*structs)).alias("b")).select(
-        "station_id",
-        F.col("b.scale").alias("scale"),
-        F.timestamp_add("HOUR", F.col("b.offset"), F.col("day").cast("timestamp_ntz")).alias("block_start"),
-        F.col("b.n_slots").alias("n_slots"),
-        F.col("b.n_observed").alias("n_observed"),
-        F.col("b.units").alias("units"),
-    )
-    parts.append(short.select("*", F.lit(True).alias("full")))
-    for label, w in SCALES:
-        if w <= 24:
-            continue
-        ndays = w // 24
-        blk = (
-            days.withColumn("_b", F.floor((F.col("dn") - F.col("first_dn")) / ndays))
-            .groupBy("station_id", "first_dn", "_b")
-            .agg(
-                (F.count(F.lit(1)) * 24).cast("int").alias("n_slots"),
-                F.sum(F.col("cc")[24]).cast("int").alias("n_observed"),
-                F.sum(F.col("cu")[24]).alias("units"),
-            )
-        )
-        longest = F.max("n_slots").over(Window.partitionBy("station_id"))
-        parts.append(
-            blk.select(
-                "station_id",
-                F.lit(label).alias("scale"),
-                F.date_from_unix_date(F.col("first_dn") + F.col("_b") * ndays).cast("timestamp_ntz").alias("block_start"),
-                "n_slots",
-                "n_observed",
-                "units",
-                (F.col("n_slots") == longest).alias("full"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    valid = F.col("full") & (F.col("n_observed") / F.col("n_slots") >= thr)
-    return out.select(
+BLOCKS = "station_id string, scale string, block_start timestamp_ntz, n_slots int, n_observed int, total_mm double"
+
+
+def _short_blocks(days: DataFrame, settings: Settings) -> DataFrame:
+    """Blocks of up to a day, which never cross midnight."""
+    ship_package(days.sparkSession)
+    lo, hi, least = settings.valid_min, settings.max_plausible_hourly_mm, settings.min_window_completeness
+    scales = [(label, w) for label, w in SCALES if 1 < w <= 24]
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rain = batch["raw"].flatten().to_numpy(zero_copy_only=False)
+            valid = (rain >= lo) & (rain <= hi)
+            rain = np.rint(np.where(valid, rain, 0) * UNITS_PER_MM).astype(np.int64)
+            midnight = batch["day"].to_numpy(zero_copy_only=False).astype("M8[us]")
+            for label, w in scales:
+                seen, total = valid.reshape(-1, w).sum(axis=1), rain.reshape(-1, w).sum(axis=1) / UNITS_PER_MM
+                start = midnight[:, None] + np.arange(0, 24, w).astype("m8[h]")
+                station = batch["station_id"].take(pa.array(np.repeat(np.arange(len(batch)), 24 // w)))
+                columns = [station, pa.repeat(label, len(seen)), pa.array(start.ravel()), pa.repeat(pa.scalar(w, pa.int32()), len(seen)), pa.array(seen.astype(np.int32)), pa.array(total, mask=seen / w < least)]
+                yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in BLOCKS.split(", ")])
+
+    return days.select("station_id", "day", "raw").mapInArrow(totals, BLOCKS)
+
+
+def _long_blocks(parts: DataFrame, settings: Settings) -> DataFrame:
+    """Blocks longer than a day, from shares of them: station_id, first_dn, last_dn, scale, block, n_observed and units."""
+    width = F.create_map(*[F.lit(x) for label, w in SCALES if w > 24 for x in (label, w // 24)])[F.col("scale")]
+    n_days = F.col("last_dn") - F.col("first_dn") + 1
+    summed = parts.groupBy("station_id", "first_dn", "last_dn", "scale", "block").agg(F.sum("n_observed").cast("int").alias("n_observed"), F.sum("units").alias("units"))
+    sized = summed.select("*", width.alias("width"), (F.least(width, n_days - F.col("block") * width) * 24).cast("int").alias("n_slots"))
+    # The station's longest block is a whole one, unless its record is shorter.
+    valid = (F.col("n_slots") == F.least("width", n_days) * 24) & (F.col("n_observed") / F.col("n_slots") >= settings.min_window_completeness)
+    return sized.select(
         "station_id",
         "scale",
-        "block_start",
+        F.date_from_unix_date((F.col("first_dn") + F.col("block") * F.col("width")).cast("int")).cast("timestamp_ntz").alias("block_start"),
         "n_slots",
         "n_observed",
         F.when(valid, F.col("units") / float(UNITS_PER_MM)).alias("total_mm"),
     )
 
 
-def scale_stats(vc: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Statistics of the non-null values at each of the seven scales."""
-    hourly = moments_from_counts(vc, ["station_id"]).withColumn("scale", F.lit("1h"))
-    valid = blocks.where(F.col("total_mm").isNotNull())
-    others = valid.groupBy("station_id", "scale").agg(
-        F.count(F.lit(1)).alias("n_valid"),
-        F.avg("total_mm").alias("mean_mm"),
-        F.var_samp("total_mm").alias("variance"),
-        F.stddev_samp("total_mm").alias("std_mm"),
-        (F.count_if(F.col("total_mm") == 0) / F.count(F.lit(1))).alias("prob_dry"),
-    )
-    others = others.select(
-        "*",
-        F.when(F.col("mean_mm") != 0, F.col("std_mm") / F.col("mean_mm")).alias("cv"),
-    )
-    cols = ["station_id", "scale", "n_valid", "mean_mm", "variance", "std_mm", "cv", "prob_dry"]
-    return hourly.select(*cols).unionByName(others.select(*cols))
-
+def long_blocks(years: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The blocks of 7 and 15 days, from station-years with their series."""
+    return _long_blocks(years.select("station_id", "first_dn", "last_dn", F.explode("parts").alias("p")).select("*", "p.*").drop("p"), settings)
 
-# Least and greatest first and second member of the pairs: a member that never changes has no variance.
-_EXTREMES = (("x_min", F.array_min, "_p"), ("x_max", F.array_max, "_p"), ("y_min", F.array_min, "_v"), ("y_max", F.array_max, "_v"))
 
+def block_aggregate(days: DataFrame, settings: Settings = DEFAULTS, bounds: DataFrame | None = None) -> DataFrame:
+    """Non-overlapping block totals from 3 h to 15 days, anchored at the first midnight.
 
-def _pair_sums(days: DataFrame, values: list[Column], prev: Column) -> DataFrame:
-    """Per-day sums over pairs (previous non-null value, value) of a day's series.
-
-    ``prev`` is the last non-null value before the day, so pairs bridge gaps
-    and midnights. The running "previous" is built one projection per slot,
-    which keeps the generated code linear in the number of slots.
+    Sub-daily and daily blocks never cross midnight and are read off each day;
+    7- and 15-day blocks group whole days by ``(day - first_day) div width``. A total is
+    NULL when the block is gappy (observed share below the threshold) or shorter than
+    the station's longest block of that scale; gappy totals are never scaled up.
+    ``bounds`` are the records' first and last days, found from ``days`` if not given.
     """
-    m = len(values)
-    df = days.select("station_id", *[v.alias(f"_v{i}") for i, v in enumerate(values)], prev.alias("_p0"))
-    for i in range(1, m):
-        df = df.withColumn(f"_p{i}", F.coalesce(F.col(f"_v{i - 1}"), F.col(f"_p{i - 1}")))
-    zero = F.lit(0.0)
-
-    def total(term):
-        out = zero
-        for i in range(m):
-            x, y = F.col(f"_p{i}"), F.col(f"_v{i}")
-            out = out + F.when(x.isNotNull() & y.isNotNull(), term(x, y)).otherwise(zero)
-        return out
-
-    def members(side):
-        pairs = [F.when(F.col(f"_p{i}").isNotNull() & F.col(f"_v{i}").isNotNull(), F.col(f"{side}{i}")) for i in range(m)]
-        return F.array(*pairs)
-
-    return df.select(
-        "station_id",
-        *[f(members(side)).alias(name) for name, f, side in _EXTREMES],
-        sum((F.when(F.col(f"_v{i}").isNotNull(), 1).otherwise(0) for i in range(m)), F.lit(0)).alias("n_values"),
-        total(lambda x, y: F.lit(1.0)).alias("n"),
-        total(lambda x, y: x).alias("sx"),
-        total(lambda x, y: y).alias("sy"),
-        total(lambda x, y: x * x).alias("sxx"),
-        total(lambda x, y: y * y).alias("syy"),
-        total(lambda x, y: x * y).alias("sxy"),
-    )
+    bounds = record_bounds(days.where(~F.col("is_gap"))) if bounds is None else bounds
+    ends = F.broadcast(bounds.select("station_id", F.unix_date("first_day").alias("first_dn"), F.unix_date("last_day").alias("last_dn")))
+    daily = days.select("station_id", F.unix_date("day").alias("dn"), observed(settings).alias("seen"))
+    daily = daily.select("station_id", "dn", F.size("seen").alias("n_observed"), units(F.col("seen")).alias("units")).join(ends, "station_id")
+    since = F.col("dn") - F.col("first_dn")
+    shares = F.array(*[F.struct(F.lit(label).alias("scale"), F.floor(since / (w // 24)).cast("int").alias("block")) for label, w in SCALES if w > 24])
+    parts = daily.select("station_id", "first_dn", "last_dn", "n_observed", "units", F.explode(shares).alias("p")).select("*", "p.*").drop("p")
+    return _short_blocks(days, settings).unionByName(_long_blocks(parts, settings))
+
+
+def scale_stats(counts: DataFrame) -> DataFrame:
+    """Statistics of the non-null values at each of the seven scales, from ``scale_counts``."""
+    cols = ["station_id", "scale", "n_valid", "mean_mm", "variance", "std_mm", "cv", "prob_dry"]
+    return moments_from_counts(counts, ["station_id", "scale"]).select(*cols)
 
 
-_SUMS = ("n_values", "n", "sx", "sy", "sxx", "syy", "sxy")
+_SUMS = ("sx", "sy", "sxx", "syy", "sxy")
 
 
 def lag1_autocorrelation(days: DataFrame, blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Lag-one Pearson correlation of consecutive non-null values at each scale.
+    """Lag-one Pearson correlation of consecutive non-null values at each scale, from the day grid and its blocks."""
+    return lag1_of_years(day_series(days, settings), blocks)
+
+
+def lag1_of_years(years: DataFrame, blocks: DataFrame) -> DataFrame:
+    """As :func:`lag1_autocorrelation`, from station-years with their series.
 
-    Nulls are dropped first, so pairs bridge gaps. Scales up to one day are
-    paired inside each day row, with the last non-null value of the days
-    before carried by the station window; no hourly sort is needed. The 7-
-    and 15-day series are short and use a window over the block table.
+    Nulls are dropped first, so pairs bridge gaps. Scales up to one day are paired
+    inside each year; the last value of the years before is then paired with the first
+    of the next. The 7- and 15-day series are short, and each of their values is taken as such a year.
     """
-    from hyetos.operators.records import SUB_DAILY_SCALES, block_value
-
-    parts = [_pair_sums(days, [F.col("q")[i] for i in range(24)], F.col("prev_last")).select(F.lit("1h").alias("scale"), "*")]
-    for label, w in SUB_DAILY_SCALES:
-        vals = [block_value(w, b, settings) for b in range(24 // w)]
-        parts.append(_pair_sums(days, vals, F.col(f"prev_{label}")).select(F.lit(label).alias("scale"), "*"))
-    long_blocks = blocks.where(F.col("scale").isin("7D", "15D") & F.col("total_mm").isNotNull())
-    w = Window.partitionBy("station_id", "scale").orderBy("block_start")
-    lagged = long_blocks.select("station_id", "scale", F.lag("total_mm").over(w).alias("x"), F.col("total_mm").alias("y"))
-    paired = F.col("x").isNotNull()
-    parts.append(
-        lagged.select(
-            "scale",
-            "station_id",
-            *[F.when(paired, F.col(name[0])).alias(name) for name, _, _ in _EXTREMES],
-            F.lit(1).alias("n_values"),
-            F.when(paired, 1.0).otherwise(0.0).alias("n"),
-            F.when(paired, F.col("x")).otherwise(0.0).alias("sx"),
-            F.when(paired, F.col("y")).otherwise(0.0).alias("sy"),
-            F.when(paired, F.col("x") * F.col("x")).otherwise(0.0).alias("sxx"),
-            F.when(paired, F.col("y") * F.col("y")).otherwise(0.0).alias("syy"),
-            F.when(paired, F.col("x") * F.col("y")).otherwise(0.0).alias("sxy"),
-        )
+    short = years.select("station_id", F.col("year").cast("long").alias("at"), F.explode("pairs").alias("p")).select("station_id", "at", "p.*")
+    value = F.col("total_mm")
+    alone = blocks.where(F.col("scale").isin("7D", "15D") & value.isNotNull()).select(
+        "station_id",
+        F.unix_date(F.to_date("block_start")).cast("long").alias("at"),
+        "scale",
+        F.lit(1).cast("long").alias("n_values"),
+        *[F.lit(0.0).alias(c) for c in _SUMS],
+        *[F.lit(None).cast("double").alias(c) for c in ("x_min", "x_max", "y_min", "y_max")],
+        value.alias("first"),
+        value.alias("last"),
     )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    sums = rows.groupBy("station_id", "scale").agg(
-        *[F.sum(c).alias(c) for c in _SUMS],
-        *[(F.min if name.endswith("min") else F.max)(name).alias(name) for name, _, _ in _EXTREMES],
+    before = F.lag("last").over(Window.partitionBy("station_id", "scale").orderBy("at"))
+    runs = short.unionByName(alone).withColumn("x", before).withColumn("y", F.when(F.col("x").isNotNull(), F.col("first")))
+    x, y = F.coalesce("x", F.lit(0.0)), F.coalesce("y", F.lit(0.0))
+    across = dict(zip(_SUMS, (x, y, x * x, y * y, x * y)))
+    sums = runs.groupBy("station_id", "scale").agg(
+        F.sum("n_values").alias("n_values"),
+        (F.sum("n_values") - 1).cast("double").alias("n"),
+        *[F.sum(F.col(c) + pair).alias(c) for c, pair in across.items()],
+        *[F.min(F.least(f"{c}_min", c)).alias(f"{c}_min") for c in "xy"],
+        *[F.max(F.greatest(f"{c}_max", c)).alias(f"{c}_max") for c in "xy"],
     )
     varies = (F.col("x_min") < F.col("x_max")) & (F.col("y_min") < F.col("y_max"))
     r1 = pearson_from_sums(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy"))
-    present = days.select("station_id").distinct().select(
-        "station_id", F.explode(F.array(*[F.lit(s) for s, _ in SCALES])).alias("scale")
-    )
+    present = years.select("station_id").distinct().select("station_id", F.explode(F.array(*[F.lit(s) for s, _ in SCALES])).alias("scale"))
     return present.join(sums, ["station_id", "scale"], "left").select(
         "station_id",
         "scale",

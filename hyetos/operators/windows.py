@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyetos.functions.columns import clean_double
 from hyetos.operators.records import UNITS_PER_MM
-from hyetos.settings import DEFAULTS, HOUR_FIELDS, Settings
+from hyetos.settings import DEFAULTS, SCALES, Settings
 from hyetos.sources.tables import ship_package
 
 WINDOW = "duration_hr int, units long, n_observed int, n_window int"
@@ -32,6 +31,13 @@ YEARS = (
     f"obs_months int, rec_months int, maxima array<struct<{WINDOW.replace(' ', ':').replace(',:', ', ')}, end_time:timestamp_ntz>>"
 )
 HOURS = f"station_id string, ts timestamp_ntz, {WINDOW}"
+# What a year adds to its station's statistics at each scale: how often each value occurs; sums
+# over pairs of consecutive values, with the first and last value to pair across years; and
+# the year's share of each block longer than a day.
+COUNTS = "scale string, x double, c long"
+PAIRS = "scale string, n_values long, sx double, sy double, sxx double, syy double, sxy double, x_min double, x_max double, y_min double, y_max double, first double, last double"
+PARTS = "scale string, block int, n_observed long, units long"
+SERIES = {"counts": COUNTS, "pairs": PAIRS, "parts": PARTS}
 
 
 @dataclass
@@ -48,8 +54,8 @@ class StationYear:
     valid: np.ndarray
 
     def __post_init__(self) -> None:
-        units = np.rint(np.where(self.valid, self.rain, 0) * UNITS_PER_MM).astype(np.int64)
-        self.totals = np.concatenate([[0], np.cumsum(units)])
+        self.units = np.rint(np.where(self.valid, self.rain, 0) * UNITS_PER_MM).astype(np.int64)
+        self.totals = np.concatenate([[0], np.cumsum(self.units)])
         self.seen = np.concatenate([[0], np.cumsum(self.valid)])
 
     def windows(self, duration: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,6 +68,41 @@ class StationYear:
         """When each hour of the year begins."""
         return (np.arange(self.lead, len(self.rain)) + self.start * 24).astype("M8[h]")
 
+    def blocks(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Units of rain and observed hours of the year's blocks of ``width`` hours, from its first midnight."""
+        return tuple(v[self.lead :].reshape(-1, width).sum(axis=1) for v in (self.units, self.valid))
+
+
+def _listed(columns: list[np.ndarray], schema: str) -> pa.Array:
+    """One value: the rows of equally long ``columns`` as a list of structs."""
+    kinds = {"string": pa.string(), "double": pa.float64(), "int": pa.int32(), "long": pa.int64()}
+    fields = [c.split() for c in schema.split(", ")]
+    rows = pa.StructArray.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], [name for name, _ in fields])
+    return pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
+
+
+def _series(year: StationYear, settings: Settings) -> list[pa.Array]:
+    """The values of the ``SERIES`` columns for one year."""
+    counts, pairs, parts = [], [], []
+    for scale, width in SCALES:
+        if width <= 24:
+            units, seen = year.blocks(width)
+            whole = seen / width >= settings.min_window_completeness if width > 1 else seen > 0
+            v = units[whole] / UNITS_PER_MM if width > 1 else year.rain[year.lead :][whole]
+            if len(v):
+                x, y = v[:-1], v[1:]
+                ends = [x.min(), x.max(), y.min(), y.max()] if len(x) else [None] * 4
+                pairs.append((scale, len(v), x.sum(), y.sum(), x @ x, y @ y, x @ y, *ends, v[0], v[-1]))
+                values, n = np.unique(v, return_counts=True)
+                counts.append((np.repeat(scale, len(values)), values, n))
+        else:
+            units, seen = year.blocks(24)
+            day = year.start + year.lead // 24 - year.first_dn
+            block, first = np.unique((day + np.arange(len(units))) // (width // 24), return_index=True)
+            parts.append((np.repeat(scale, len(block)), block, np.add.reduceat(seen, first), np.add.reduceat(units, first)))
+    together = [[np.concatenate(c) for c in zip(*rows)] or [[]] * n for rows, n in ((counts, 3), (parts, 4))]
+    return [_listed(together[0], COUNTS), _listed(list(zip(*pairs)) or [[]] * 13, PAIRS), _listed(together[1], PARTS)]
+
 
 def _read_year(group: pa.Table, days_back: int, settings: Settings) -> StationYear | None:
     """The station-year in ``group``; none for a year beyond the record."""
@@ -75,7 +116,7 @@ def _read_year(group: pa.Table, days_back: int, settings: Settings) -> StationYe
     start, end = max(first, new_year - days_back), min(last, next_year - 1)
     grid = np.full((end - start + 1, 24), np.nan)
     read = group.filter(pa.array(~marks))
-    grid[dn[~marks] - start] = read["hours"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 24)
+    grid[dn[~marks] - start] = read["raw"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 24)
     rain = grid.ravel()
     valid = (rain >= settings.valid_min) & (rain <= settings.max_plausible_hourly_mm)
     return StationYear(group["station_id"][mark].as_py(), year, first, last, start, max(new_year - start, 0) * 24, rain, valid)
@@ -87,13 +128,13 @@ def _each_year(kept: DataFrame, bounds: DataFrame, durations: tuple[int, ...], s
     days_back = math.ceil((max(durations, default=1) - 1) / 24)
     years = F.sequence(F.year("day"), F.year(F.date_add("day", days_back)))
     days = kept.select(
-        "station_id", F.explode(years).alias("year"), F.unix_date("day").alias("dn"), F.array(*[clean_double(F.col(c)) for c in HOUR_FIELDS]).alias("hours"),
+        "station_id", F.explode(years).alias("year"), F.unix_date("day").alias("dn"), "raw",
         F.lit(None).cast("int").alias("first_dn"), F.lit(None).cast("int").alias("last_dn"),
     )
     # A row for each year of a record tells where the record ends, and stands for years without any kept day.
     marks = bounds.select(
         "station_id", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))).alias("year"), F.lit(None).cast("int").alias("dn"),
-        F.lit(None).cast("array<double>").alias("hours"), F.unix_date("first_day").alias("first_dn"), F.unix_date("last_day").alias("last_dn"),
+        F.lit(None).cast("array<double>").alias("raw"), F.unix_date("first_day").alias("first_dn"), F.unix_date("last_day").alias("last_dn"),
     )
     empty = make(StationYear("", 1970, 0, 0, 0, 0, np.zeros(24), np.zeros(24, bool))).slice(0, 0)
 
@@ -109,14 +150,15 @@ def record_bounds(rows: DataFrame) -> DataFrame:
     return rows.groupBy("station_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
-def station_years(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAULTS, durations: tuple[int, ...] | None = None) -> DataFrame:
+def station_years(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAULTS, durations: tuple[int, ...] | None = None, series: bool = False) -> DataFrame:
     """One row per station and calendar year of its record.
 
-    ``kept`` has the day rows that count, ``bounds`` the ends of each record. Returned
+    ``kept`` has the days that count with their hours (``raw``), ``bounds`` the ends of each record. Returned
     are n_hours, n_observed, n_sentinel, n_implausible, the months (as bits) with
     observed hours and those in the record, and ``maxima``: for each of ``durations``
     (those of the settings, if not given) the window with most rain that ends in this year, the
-    earliest on ties, if any hour of a window was observed.
+    earliest on ties, if any hour of a window was observed. With ``series``, the columns of
+    ``SERIES`` follow, from which the statistics of all scales are summed.
     """
     durations = settings.durations_hr if durations is None else durations
     window = pa.struct([("duration_hr", pa.int32()), ("units", pa.int64()), ("n_observed", pa.int32()), ("n_window", pa.int32()), ("end_time", pa.timestamp("us"))])
@@ -135,9 +177,18 @@ def station_years(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAU
         values = [year.station_id, year.year, year.first_dn, year.last_dn, *counts, *bits]
         kinds = [pa.string(), *[pa.int32()] * 3, *[pa.int64()] * 4, *[pa.int32()] * 2]
         listed = pa.array([[dict(zip([f.name for f in window], m)) for m in maxima]], pa.list_(window))
-        return pa.table([*[pa.array([v], k) for v, k in zip(values, kinds)], listed], names=[c.split()[0] for c in YEARS.split(", ")[:11]])
+        more = _series(year, settings) if series else []
+        names = [*[c.split()[0] for c in YEARS.split(", ")[:11]], *list(SERIES)[: len(more)]]
+        return pa.table([*[pa.array([v], k) for v, k in zip(values, kinds)], listed, *more], names=names)
+
+    more = [f"{name} array<struct<{', '.join(c.replace(' ', ':') for c in fields.split(', '))}>>" for name, fields in SERIES.items()] if series else []
+    return _each_year(kept, bounds, durations, settings, summarise, ", ".join([YEARS, *more]))
+
 
-    return _each_year(kept, bounds, durations, settings, summarise, YEARS)
+def day_series(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Station-years with their series alone, from the day grid."""
+    kept = days.where(~F.col("is_gap"))
+    return station_years(kept, record_bounds(kept), settings, (), series=True)
 
 
 def hourly_windows(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

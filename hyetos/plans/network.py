@@ -97,15 +97,18 @@ class Network:
         return records.dedup_readings(self.rows)
 
     @cached_property
-    def days(self) -> DataFrame:
-        """The dense day grid; persisted (memory, then disk) when several reports branch from it.
+    def hours(self) -> DataFrame:
+        """The kept days with their 24 values."""
+        return records.hours_of(self.kept)
 
-        Branches that need different columns cannot share one shuffle, so a
-        report that fans out (statistics at seven scales, profiles, full runs)
-        computes the grid once and reads it back; lost blocks are recomputed
-        from lineage.
-        """
-        days = records.station_days(self.kept, self.settings)
+    @cached_property
+    def bounds(self) -> DataFrame:
+        return windows.record_bounds(self.rows)
+
+    @cached_property
+    def days(self) -> DataFrame:
+        """The dense day grid; persisted (memory, then disk) with ``share_days``, for callers that branch from it."""
+        days = records.station_days(self.kept, self.rows)
         if self.share_days:
             days = days.persist(StorageLevel.MEMORY_AND_DISK)
         return days
@@ -116,23 +119,31 @@ class Network:
             self.days.unpersist()
 
     # -- years and maxima ----------------------------------------------------
-    def _years(self, durations: tuple[int, ...]) -> DataFrame:
-        years = windows.station_years(self.kept, windows.record_bounds(self.rows), self.settings, durations)
+    def _years(self, durations: tuple[int, ...], series: bool = False) -> DataFrame:
+        years = windows.station_years(self.hours, self.bounds, self.settings, durations, series)
         return self._cut(extremes.year_completeness(years, self.settings), "years")
 
     @cached_property
     def years(self) -> DataFrame:
-        """Station-years with the largest window of every duration."""
-        return self._years(self.settings.durations_hr)
+        """Station-years with the largest window of every duration.
+
+        With ``share_days``, the same pass over the hours also gives the series behind all statistics.
+        """
+        return self._years(self.settings.durations_hr, self.share_days)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        """Station-years with the series behind the statistics."""
+        return self.years if self.share_days else self._years((), series=True)
 
     @cached_property
     def calendar(self) -> DataFrame:
         """Station-years for reports on quality alone; windows are not computed for them."""
-        return self.__dict__.get("years") or self._years(())
+        return self.years if self.share_days or "years" in self.__dict__ else self._years(())
 
     @cached_property
     def hourly_windows(self) -> DataFrame:
-        return windows.hourly_windows(self.kept, windows.record_bounds(self.rows), self.settings)
+        return windows.hourly_windows(self.hours, self.bounds, self.settings)
 
     @cached_property
     def maxima(self) -> DataFrame:
@@ -157,11 +168,13 @@ class Network:
     # -- descriptive statistics ----------------------------------------------
     @cached_property
     def value_counts(self) -> DataFrame:
-        return statistics.value_counts(self.days)
+        if self.share_days:
+            return self.scale_counts.where("scale = '1h'").drop("scale")
+        return statistics.value_counts(self.days, self.settings)
 
     @cached_property
     def descriptive(self) -> DataFrame:
-        return statistics.descriptive_stats(self.days, self.value_counts)
+        return statistics.descriptive_stats(self.bounds, self.value_counts)
 
     @cached_property
     def l_moments(self) -> DataFrame:
@@ -169,15 +182,24 @@ class Network:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return statistics.block_aggregate(self.days, self.settings)
+        return statistics.block_aggregate(self.days, self.settings, self.bounds)
+
+    @cached_property
+    def long_blocks(self) -> DataFrame:
+        """The blocks of 7 and 15 days alone."""
+        return self._cut(statistics.long_blocks(self.series, self.settings), "blocks")
+
+    @cached_property
+    def scale_counts(self) -> DataFrame:
+        return self._cut(statistics.scale_counts(self.series, self.long_blocks), "counts")
 
     @cached_property
     def scale_stats(self) -> DataFrame:
-        return statistics.scale_stats(self.value_counts, self.blocks)
+        return statistics.scale_stats(self.scale_counts)
 
     @cached_property
     def lag1(self) -> DataFrame:
-        return statistics.lag1_autocorrelation(self.days, self.blocks, self.settings)
+        return statistics.lag1_of_years(self.series, self.long_blocks)
 
     @cached_property
     def qc(self) -> DataFrame:

@@ -110,12 +110,10 @@ def summary_table(net: Network) -> DataFrame:
         F.lit(s.fit_method).alias("fit_method"), first.alias("n_years"),
         *[F.max(F.when(F.col("duration_hr") == d, F.col(c))).alias(f"{name}_{d}h") for d in s.durations_hr for c, name in scalars.items()],
     )
-    blocks = net.blocks.where("total_mm is not null").groupBy("station_id").agg(F.count_distinct("scale").alias("n"))
-    # A station with statistics has at least those of single hours.
-    n_scales = (F.lit(1) + F.coalesce("n", F.lit(0))).cast("int").alias("n_scales")
+    n_scales = net.scale_stats.groupBy("station_id").agg(F.count("*").cast("int").alias("n_scales"))
     stages = {
         "descriptive": [catalog.descriptive_profile_of(net)],
-        "aggregate": [net.descriptive_ok.join(blocks, "station_id", "left").select("station_id", n_scales)],
+        "aggregate": [net.descriptive_ok.join(n_scales, "station_id")],
         "ams": [catalog.ams_monotonic_of(net), maxima],
         "gev": [gev],
         "idf": [catalog.idf_check_of(net)],
