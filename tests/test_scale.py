@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
 from conftest import record, tables
 
+from hyetos.operators import windows
 from hyetos.plans.network import Network
 
 
@@ -24,3 +26,13 @@ def test_missing_days_are_found_from_dates_alone(spark):
     net = Network(spark, *tables(spark, record("A", dt.date(2000, 1, 1), 3, 1.0)))
     # Only distinct dates, not rows with hours, are sorted by station.
     assert re.search(r"Window \[lead\(day.*\n.*Sort .*\n.*Exchange .*\n.*HashAggregate\(keys=\[station_id#\d+, day#\d+\]", _plan(net.blocks))
+
+
+@pytest.mark.parametrize("report", [windows.rolling_depth])
+def test_times_repeat_within_short_reach(spark, report):
+    net = Network(spark, *tables(spark, record("A", dt.date(2000, 1, 1), 20, 1.0)))
+    times = [r.ts for r in report(net.hourly_windows).collect()]
+    durations = len(net.settings.durations_hr)
+    assert len(times) == 20 * 24 * durations
+    # A week of every duration comes before the next week, so that files hold each time about once.
+    assert len(set(times[: 168 * durations])) == 168
