@@ -28,7 +28,7 @@ def test_missing_days_are_found_from_dates_alone(spark):
     assert re.search(r"Window \[lead\(day.*\n.*Sort .*\n.*Exchange .*\n.*HashAggregate\(keys=\[station_id#\d+, day#\d+\]", _plan(net.blocks))
 
 
-@pytest.mark.parametrize("report", [windows.rolling_depth, windows.rolling_depth_strict])
+@pytest.mark.parametrize("report", [windows.rolling_depth, windows.rolling_depth_strict, windows.window_completeness])
 def test_times_repeat_within_short_reach(spark, report):
     net = Network(spark, *tables(spark, record("A", dt.date(2000, 1, 1), 20, 1.0)))
     times = [r.ts for r in report(net.hourly_windows).collect()]
