@@ -32,9 +32,11 @@ def csv_fields(line: Column) -> Column:
     found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(0))
     plain = F.transform(found, lambda f: F.substr(f, F.lit(2)))
     quoted = r'(?s)^".*"$'
-    return F.transform(
+    parsed = F.transform(
         plain, lambda f: F.when(F.regexp_like(f, F.lit(quoted)), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
     )
+    # Most lines have no quotes, and every comma parts two fields.
+    return F.when(F.contains(line, F.lit('"')), parsed).otherwise(F.split(line, ",", -1))
 
 
 def named_values(names: Sequence[str]) -> list[Column]:
@@ -43,12 +45,12 @@ def named_values(names: Sequence[str]) -> list[Column]:
     return [F.when(~value.isin(*MISSING), value).alias(n) for n, value in raw.items()]
 
 
-def number(text: str) -> Column:
+def number(text: Column | str) -> Column:
     """A text column as double, null unless all of it is a number."""
     return F.when(F.regexp_like(text, F.lit(_NUMBER)), F.trim(text).try_cast("double"))
 
 
-def whole_number(text: str) -> Column:
+def whole_number(text: Column | str) -> Column:
     """A text column as int, null unless all of it is a whole number."""
     return F.when(F.regexp_like(text, F.lit(_WHOLE)), F.trim(text).try_cast("double").try_cast("int"))
 
@@ -82,20 +84,26 @@ def station_rows(lines: DataFrame) -> DataFrame:
 
     Rain is kept as written. ``n_bad_values`` counts rain fields whose text is no number.
     """
-    # Each header is parsed once, not for every line below it.
-    headers = station_files(lines).select("source_file", "station_id", csv_fields(F.col("header")).alias("names"))
+    # Each header is parsed once, not for every line below it. Values stay in one array until
+    # the end: the same short steps then serve all columns, which the JVM can compile.
+    wanted = [*DAY_FIELDS, *HOUR_FIELDS, "remarks"]
+    names = station_files(lines).select("source_file", "station_id", csv_fields(F.col("header")).alias("names"))
+    places = F.transform(F.array(*[F.lit(c) for c in wanted]), lambda c: F.array_position("names", c).cast("int") - 1)
     numbered = data_lines(_of_stations(lines)).where("line_no > 0").select("source_file", "line_no", csv_fields(F.col("text")).alias("fields"))
-    split = numbered.join(headers, "source_file")
-    texts = split.select("station_id", "source_file", "line_no", *named_values([*DAY_FIELDS, *HOUR_FIELDS, "remarks"]))
-    bad = [(F.col(h).isNotNull() & number(h).isNull()).cast("int") for h in HOUR_FIELDS]
-    return texts.select(
+    split = numbered.join(F.broadcast(names.select("source_file", "station_id", places.alias("places"))), "source_file")
+    found = split.select("station_id", "source_file", "line_no", F.transform("places", lambda i: F.get("fields", i)).alias("found"))
+    texts = found.select("station_id", "source_file", "line_no", F.transform("found", lambda t: F.when(~t.isin(*MISSING), t)).alias("texts"))
+    rain = texts.select("*", F.slice("texts", len(DAY_FIELDS) + 1, len(HOUR_FIELDS)).alias("written"))
+    read = rain.select("*", F.transform("written", number).alias("rain"))
+    bad = F.filter(F.zip_with("written", "rain", lambda t, v: t.isNotNull() & v.isNull()), lambda b: b)
+    return read.select(
         "station_id",
         "source_file",
         "line_no",
-        *[whole_number(c).alias(c) for c in DAY_FIELDS],
-        *[number(h).alias(h) for h in HOUR_FIELDS],
-        "remarks",
-        sum(bad[1:], bad[0]).alias("n_bad_values"),
+        *[whole_number(F.col("texts")[i]).alias(c) for i, c in enumerate(DAY_FIELDS)],
+        *[F.col("rain")[i].alias(h) for i, h in enumerate(HOUR_FIELDS)],
+        F.col("texts")[len(wanted) - 1].alias("remarks"),
+        F.size(bad).alias("n_bad_values"),
     )
 
 

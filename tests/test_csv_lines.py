@@ -73,3 +73,10 @@ def test_scans_list_files_and_rejected_sheets(spark, tmp_path):
     listed = spark.read.parquet(f"{out}/station_files").collect()
     assert {tuple(r) for r in listed} == {("data/empty.csv", "empty", "year,month,date"), ("data/one.csv", "one", "year")}
     assert [tuple(r) for r in spark.read.parquet(f"{out}/rejected_sheets").collect()] == [("catchments/b.csv", ["cn"])]
+
+
+def test_one_step_reads_all_columns(spark):
+    lines = spark.createDataFrame([("data/a/1.csv", 1, "year")], "source_file string, line_no int, text string")
+    plan = csv_lines.station_rows(lines)._jdf.queryExecution().optimizedPlan().toString()
+    # A pattern per hour would make code too long for the JVM to compile.
+    assert plan.count("RLIKE") < 24
