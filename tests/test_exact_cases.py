@@ -46,6 +46,12 @@ def test_constant_rain_has_no_autocorrelation(spark):
     assert r1.where(F.col("r1").isNotNull()).count() == 0
 
 
+def test_constant_rain_has_no_variance_at_any_scale(spark):
+    days, files = tables(spark, record("S1", dt.date(2001, 1, 1), 45, 0.1))
+    got = Network(spark, days, files).scale_stats.collect()
+    assert len(got) == 7 and {r.variance for r in got} == {0.0}
+
+
 def test_settings_reject_impossible_windows():
     with pytest.raises(ValueError, match="durations_hr"):
         Settings(durations_hr=(0, 24))
