@@ -6,8 +6,8 @@ enough hours before them, in one short array. With running totals T over that ar
 the window of d hours that ends at hour i holds ``T[i + 1] - T[i + 1 - d]``: one
 subtraction, whatever d is. Totals are whole numbers, so depths and ties are exact.
 
-Tasks hold a station-year at a time. A long record is spread over many tasks, and a
-re-delivered one costs nothing extra, since its repeated days are gone by then.
+Tasks hold some years of one station at a time. A long record is spread over many tasks, and
+a re-delivered one costs nothing extra, since its repeated days are gone by then.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetos.operators.records import UNITS_PER_MM
@@ -40,6 +40,8 @@ PARTS = "scale string, block int, n_observed long, units long"
 SERIES = {"counts": COUNTS, "pairs": PAIRS, "parts": PARTS}
 # Hours written for one duration before the next follows: times then repeat within short reach, which compresses well.
 STRETCH = 168
+# Years of a station that are summed up together: handing them to a task one by one would take longer than the sums.
+SPAN = 10
 
 
 @dataclass
@@ -62,9 +64,14 @@ class StationYear:
 
     def windows(self, duration: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Units of rain, observed hours and hours inside the record, for the window that ends at each hour of the year."""
-        end = np.arange(self.lead + 1, len(self.rain) + 1)
-        begin = np.maximum(end - duration, 0)
-        return self.totals[end] - self.totals[begin], self.seen[end] - self.seen[begin], end - begin
+        first, n = self.lead + 1, len(self.rain) + 1
+        units, seen = (v[first:].copy() for v in (self.totals, self.seen))
+        # Windows that begin with the record have nothing before them to subtract.
+        before = slice(max(first - duration, 0), max(n - duration, 0))
+        begun = n - first - (before.stop - before.start)
+        units[begun:] -= self.totals[before]
+        seen[begun:] -= self.seen[before]
+        return units, seen, np.minimum(np.arange(first, n), duration)
 
     def times(self) -> np.ndarray:
         """When each hour of the year begins."""
@@ -75,18 +82,21 @@ class StationYear:
         return tuple(v[self.lead :].reshape(-1, width).sum(axis=1) for v in (self.units, self.valid))
 
 
-def _listed(columns: list[np.ndarray], schema: str) -> pa.Array:
-    """One value: the rows of equally long ``columns`` as a list of structs."""
-    kinds = {"string": pa.string(), "double": pa.float64(), "int": pa.int32(), "long": pa.int64()}
+def _listed(years: list[list[tuple]], schema: str) -> pa.Array:
+    """A list of structs per year, from the rows or equally long columns of each; text is given as the number of its scale."""
+    kinds = {"double": pa.float64(), "int": pa.int32(), "long": pa.int64()}
     fields = [c.split() for c in schema.split(", ")]
-    rows = pa.StructArray.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], [name for name, _ in fields])
-    return pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
+    columns = [np.concatenate(c) for c in zip(*[part for parts in years for part in parts])] or [[]] * len(fields)
+    labels = pa.array([label for label, _ in SCALES])
+    values = [labels.take(pa.array(c, pa.int32())) if k == "string" else pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)]
+    ends = np.cumsum([0, *[sum(len(part[0]) for part in parts) for parts in years]])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(values, [name for name, _ in fields]))
 
 
-def _series(year: StationYear, settings: Settings) -> list[pa.Array]:
-    """The values of the ``SERIES`` columns for one year."""
+def _series(year: StationYear, settings: Settings) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """One year's parts of the ``SERIES`` columns."""
     counts, pairs, parts = [], [], []
-    for scale, width in SCALES:
+    for scale, (_, width) in enumerate(SCALES):
         if width <= 24:
             units, seen = year.blocks(width)
             whole = seen / width >= settings.min_window_completeness if width > 1 else seen > 0
@@ -102,50 +112,59 @@ def _series(year: StationYear, settings: Settings) -> list[pa.Array]:
             day = year.start + year.lead // 24 - year.first_dn
             block, first = np.unique((day + np.arange(len(units))) // (width // 24), return_index=True)
             parts.append((np.repeat(scale, len(block)), block, np.add.reduceat(seen, first), np.add.reduceat(units, first)))
-    together = [[np.concatenate(c) for c in zip(*rows)] or [[]] * n for rows, n in ((counts, 3), (parts, 4))]
-    return [_listed(together[0], COUNTS), _listed(list(zip(*pairs)) or [[]] * 13, PAIRS), _listed(together[1], PARTS)]
+    return counts, [tuple([v] for v in p) for p in pairs], parts
 
 
-def _read_year(group: pa.Table, days_back: int, settings: Settings) -> StationYear | None:
-    """The station-year in ``group``; none for a year beyond the record."""
+def _read_years(group: pa.Table, span: int, days_back: int, settings: Settings) -> list[StationYear]:
+    """The station-years in ``group``, which holds ``span`` calendar years of a station; none beyond its record."""
     dn = np.asarray(group["dn"].fill_null(0))
     marks = np.asarray(group["first_dn"].is_valid())
     if not marks.any():
-        return None
+        return []
     mark = int(marks.argmax())
-    first, last, year = (group[c][mark].as_py() for c in ("first_dn", "last_dn", "year"))
-    new_year, next_year = (int(np.datetime64(f"{y:04d}-01-01").astype("M8[D]").astype(int)) for y in (year, year + 1))
-    start, end = max(first, new_year - days_back), min(last, next_year - 1)
+    station, first, last, begin = (group[c][mark].as_py() for c in ("station_id", "first_dn", "last_dn", "span"))
+    ends = np.array([first, last]).astype("M8[D]").astype("M8[Y]").astype(int) + 1970
+    years = np.arange(max(begin * span, ends[0]), min(begin * span + span - 1, ends[1]) + 2)
+    new_years = (years - 1970).astype("M8[Y]").astype("M8[D]").astype(int).tolist()
+    start, end = max(first, new_years[0] - days_back), min(last, new_years[-1] - 1)
     grid = np.full((end - start + 1, 24), np.nan)
     read = group.filter(pa.array(~marks))
     grid[dn[~marks] - start] = read["raw"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 24)
-    rain = grid.ravel()
-    valid = (rain >= settings.valid_min) & (rain <= settings.max_plausible_hourly_mm)
-    return StationYear(group["station_id"][mark].as_py(), year, first, last, start, max(new_year - start, 0) * 24, rain, valid)
+    valid = (grid >= settings.valid_min) & (grid <= settings.max_plausible_hourly_mm)
+    found = []
+    for year, new_year, next_year in zip(years.tolist(), new_years, new_years[1:]):
+        begin = max(first, new_year - days_back)
+        days = slice(begin - start, min(last, next_year - 1) - start + 1)
+        found.append(StationYear(station, year, first, last, begin, max(new_year - begin, 0) * 24, grid[days].ravel(), valid[days].ravel()))
+    return found
 
 
-def _each_year(kept: DataFrame, bounds: DataFrame, durations: tuple[int, ...], settings: Settings, make: Callable[[StationYear], pa.Table], schema: str) -> DataFrame:
-    """The rows that ``make`` gives for every station and calendar year of its record."""
+def _each_year(kept: DataFrame, bounds: DataFrame, durations: tuple[int, ...], settings: Settings, make: Callable[[list[StationYear]], pa.Table], schema: str, span: int = 1) -> DataFrame:
+    """The rows that ``make`` gives for every station and calendar year of its record, ``span`` years at a time."""
     ship_package(kept.sparkSession)
     days_back = math.ceil((max(durations, default=1) - 1) / 24)
-    years = F.sequence(F.year("day"), F.year(F.date_add("day", days_back)))
+
+    def spans(first: Column, last: Column) -> Column:
+        """Every span from that of one day to that of another."""
+        return F.explode(F.sequence(*[F.floor(F.year(d) / span).cast("int") for d in (first, last)])).alias("span")
+
     days = kept.select(
-        "station_id", F.explode(years).alias("year"), F.unix_date("day").alias("dn"), "raw",
+        "station_id", spans(F.col("day"), F.date_add("day", days_back)), F.unix_date("day").alias("dn"), "raw",
         F.lit(None).cast("int").alias("first_dn"), F.lit(None).cast("int").alias("last_dn"),
     )
-    # A row for each year of a record tells where the record ends, and stands for years without any kept day.
+    # A row for each span of a record tells where the record ends, and stands for years without any kept day.
     marks = bounds.select(
-        "station_id", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))).alias("year"), F.lit(None).cast("int").alias("dn"),
+        "station_id", spans(F.col("first_day"), F.col("last_day")), F.lit(None).cast("int").alias("dn"),
         F.lit(None).cast("array<double>").alias("raw"), F.unix_date("first_day").alias("first_dn"), F.unix_date("last_day").alias("last_dn"),
     )
-    empty = make(StationYear("", 1970, 0, 0, 0, 0, np.zeros(24), np.zeros(24, bool))).slice(0, 0)
+    empty = make([StationYear("", 1970, 0, 0, 0, 0, np.zeros(24), np.zeros(24, bool))]).slice(0, 0)
 
     def summarise(group: pa.Table) -> pa.Table:
-        year = _read_year(group, days_back, settings)
-        return make(year) if year else empty
+        years = _read_years(group, span, days_back, settings)
+        return make(years) if years else empty
 
     # Years first: a task then writes the same year of many stations in a row, whose times are alike.
-    return days.unionByName(marks).groupBy("year", "station_id").applyInArrow(summarise, schema)
+    return days.unionByName(marks).groupBy("span", "station_id").applyInArrow(summarise, schema)
 
 
 def record_bounds(rows: DataFrame) -> DataFrame:
@@ -165,27 +184,31 @@ def station_years(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAU
     """
     durations = settings.durations_hr if durations is None else durations
     window = pa.struct([("duration_hr", pa.int32()), ("units", pa.int64()), ("n_observed", pa.int32()), ("n_window", pa.int32()), ("end_time", pa.timestamp("us"))])
+    kinds = [pa.string(), *[pa.int32()] * 3, *[pa.int64()] * 4, *[pa.int32()] * 2, pa.list_(window)]
 
-    def summarise(year: StationYear) -> pa.Table:
-        rain, valid, times = year.rain[year.lead :], year.valid[year.lead :], year.times()
+    def values(year: StationYear) -> tuple:
+        rain, valid = year.rain[year.lead :], year.valid[year.lead :]
         maxima = []
         for d in durations:
             units, seen, length = year.windows(d)
             best = int(np.where(seen > 0, units, -1).argmax())
             if seen[best]:
-                maxima.append((d, int(units[best]), int(seen[best]), int(length[best]), times[best].astype("M8[us]").item()))
-        month = times.astype("M8[M]").astype(int) % 12 + 1
-        bits = [int(np.bitwise_or.reduce(1 << m, initial=0)) for m in (np.unique(month[valid]), np.unique(month))]
+                end_time = np.datetime64(year.start * 24 + year.lead + best, "h").astype("M8[us]").item()
+                maxima.append({"duration_hr": d, "units": int(units[best]), "n_observed": int(seen[best]), "n_window": int(length[best]), "end_time": end_time})
+        day = np.arange(len(rain) // 24) + year.start + year.lead // 24
+        month = 1 << (day.astype("M8[D]").astype("M8[M]").astype(int) % 12 + 1)
+        bits = [int(np.bitwise_or.reduce(m, initial=0)) for m in (month[valid.reshape(-1, 24).any(axis=1)], month)]
         counts = len(rain), int(valid.sum()), int((rain < settings.valid_min).sum()), int((rain > settings.max_plausible_hourly_mm).sum())
-        values = [year.station_id, year.year, year.first_dn, year.last_dn, *counts, *bits]
-        kinds = [pa.string(), *[pa.int32()] * 3, *[pa.int64()] * 4, *[pa.int32()] * 2]
-        listed = pa.array([[dict(zip([f.name for f in window], m)) for m in maxima]], pa.list_(window))
-        more = _series(year, settings) if series else []
-        names = [*[c.split()[0] for c in YEARS.split(", ")[:11]], *list(SERIES)[: len(more)]]
-        return pa.table([*[pa.array([v], k) for v, k in zip(values, kinds)], listed, *more], names=names)
+        return year.station_id, year.year, year.first_dn, year.last_dn, *counts, *bits, maxima
+
+    def summarise(years: list[StationYear]) -> pa.Table:
+        columns = [pa.array(c, k) for c, k in zip(zip(*map(values, years)), kinds)]
+        listed = zip(*[_series(year, settings) for year in years]) if series else []
+        more = [_listed(c, fields) for c, fields in zip(listed, SERIES.values())]
+        return pa.table([*columns, *more], names=[*[c.split()[0] for c in YEARS.split(", ")[:11]], *list(SERIES)[: len(more)]])
 
     more = [f"{name} array<struct<{', '.join(c.replace(' ', ':') for c in fields.split(', '))}>>" for name, fields in SERIES.items()] if series else []
-    return _each_year(kept, bounds, durations, settings, summarise, ", ".join([YEARS, *more]))
+    return _each_year(kept, bounds, durations, settings, summarise, ", ".join([YEARS, *more]), SPAN)
 
 
 def day_series(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -211,7 +234,7 @@ def hourly_windows(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFA
         found = pa.table([in_stretches(c) for c in columns], names=["ts", "duration_hr", "units", "n_observed", "n_window"])
         return found.add_column(0, "station_id", pa.repeat(year.station_id, len(found)))
 
-    return _each_year(kept, bounds, settings.durations_hr, settings, spread, HOURS)
+    return _each_year(kept, bounds, settings.durations_hr, settings, lambda years: pa.concat_tables(map(spread, years)), HOURS)
 
 
 def rolling_depth(hours: DataFrame) -> DataFrame:

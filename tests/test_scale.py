@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pyarrow as pa
 import pytest
 from conftest import record, tables
 
-from hyetos.operators import windows
+from hyetos.operators import records, windows
 from hyetos.plans.network import Network
 
 
@@ -36,3 +37,16 @@ def test_times_repeat_within_short_reach(spark, report):
     assert len(times) == 20 * 24 * durations
     # A week of every duration comes before the next week, so that files hold each time about once.
     assert len(set(times[: 168 * durations])) == 168
+
+
+def test_years_of_a_station_are_summed_together(spark):
+    net = Network(spark, *tables(spark, record("A", dt.date(2008, 12, 30), 1200, 1.0)))
+    together = windows._each_year(net.hours, net.bounds, (), net.settings, lambda years: pa.table({"n": pa.array([len(years)], pa.int32())}), "n int", windows.SPAN)
+    assert sorted(r.n for r in together.collect()) == [2, 3]  # 2008 and 2009, then 2010 to 2012
+
+
+def test_windows_reach_back_to_years_summed_elsewhere(spark):
+    net = Network(spark, *tables(spark, record("A", dt.date(2009, 12, 30), 4, 1.0)))
+    deepest = {(r.year, m.duration_hr): (m.units / records.UNITS_PER_MM, m.n_window, m.end_time) for r in net.years.collect() for m in r.maxima}
+    assert deepest[2009, 72] == (48, 48, dt.datetime(2009, 12, 31, 23))
+    assert deepest[2010, 72] == (72, 72, dt.datetime(2010, 1, 1, 23))
