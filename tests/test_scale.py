@@ -50,3 +50,15 @@ def test_windows_reach_back_to_years_summed_elsewhere(spark):
     deepest = {(r.year, m.duration_hr): (m.units / records.UNITS_PER_MM, m.n_window, m.end_time) for r in net.years.collect() for m in r.maxima}
     assert deepest[2009, 72] == (48, 48, dt.datetime(2009, 12, 31, 23))
     assert deepest[2010, 72] == (72, 72, dt.datetime(2010, 1, 1, 23))
+
+
+def test_hours_of_a_day_are_timed_at_once(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # The clocks of this zone skip an hour on that day; gauges do not.
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        series = records.hourly_series(Network(spark, *tables(spark, record("A", dt.date(2020, 3, 29), 1, 1.0))).days)
+        assert "timestampadd" not in _plan(series).lower()
+        assert sorted(r.ts for r in series.collect()) == [dt.datetime(2020, 3, 29, h) for h in range(24)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
