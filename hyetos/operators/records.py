@@ -7,9 +7,10 @@ Pipeline (all stations at once, keyed by ``station_id``)::
     gauge_days ──┘                                                     │
                                             hourly_unpivot / qc_mask / hourly_series
 
-Layout for scale. The raw day rows are shuffled once, on (station_id, day):
-a gauge whose archive was re-delivered many times (a third of all rows) is
-still spread over many tasks, and the copies collapse there. Everything after
+Layout for scale. The raw day rows are shuffled once, by station and span of a
+few years: a gauge whose archive was re-delivered many times (a third of all rows)
+is still spread over many tasks, and the copies collapse there. The number of tasks
+follows the number of rows, so that a task's share stays the same. Everything after
 that works on one row per station-day, 24 times fewer rows than hours; the
 hourly series is produced by a narrow ``posexplode`` only where hours are the
 output. Missing days are found from the dates alone.
@@ -27,6 +28,8 @@ from hyetos.settings import DEFAULTS, HOUR_FIELDS, REQUIRED_COLUMNS, Settings
 # sums, ties and dry tests are exact and independent of partitioning and row order. A
 # year at the highest plausible rain still fits in 64 bits.
 UNITS_PER_MM = 1_000_000_000_000
+# Years of a station that one task handles together.
+SPAN = 5
 
 
 def _day_of(year: Column, month: Column, dom: Column) -> Column:
@@ -34,8 +37,38 @@ def _day_of(year: Column, month: Column, dom: Column) -> Column:
     return F.to_date(F.try_make_timestamp_ntz(year, month, dom, F.lit(0), F.lit(0), F.lit(0)))
 
 
-def file_validation(gauge_files: DataFrame, gauge_days: DataFrame) -> DataFrame:
-    """Station files rejected whole, with the first failing reason.
+def span_of(day: Column, years: int = SPAN) -> Column:
+    """The number of the span of calendar years that a day lies in."""
+    return F.floor(F.year(day) / years).cast("int")
+
+
+def dealt(rows: DataFrame, n_tasks: int | None, *keys: str) -> DataFrame:
+    """Rows spread over tasks by their keys; as many tasks as Spark finds fit, if no number is given."""
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+
+
+def first_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Of rows with equal keys, the first in source order."""
+    first = Window.partitionBy(*keys).orderBy("source_file", "line_no")
+    return rows.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def file_records(gauge_days: DataFrame) -> DataFrame:
+    """What one reading of all day rows tells about each file: its rows, faulty ones, first and last day."""
+    day = _day_of(F.col("year"), F.col("month"), F.col("date"))
+    bad_values = F.sum("n_bad_values") if "n_bad_values" in gauge_days.columns else F.lit(0)
+    return gauge_days.withColumn("day", day).groupBy("source_file", "station_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        # A date with a blank part is no date either.
+        F.count_if(F.col("day").isNull()).alias("n_bad"),
+        bad_values.cast("long").alias("n_bad_values"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+
+
+def file_validation(gauge_files: DataFrame, found: DataFrame) -> DataFrame:
+    """Station files rejected whole, with the first failing reason; ``found`` are their ``file_records``.
 
     Reasons in order: ``missing_column`` (header lacks a required column,
     compared exactly), ``no_rows`` (no data line), ``bad_date`` (a row whose
@@ -43,18 +76,8 @@ def file_validation(gauge_files: DataFrame, gauge_days: DataFrame) -> DataFrame:
     them). Rain values are no reason, but for rows read from text, which count
     in ``n_bad_values`` the fields that hold no number: ``bad_value``.
     """
-    bad_values = F.sum("n_bad_values") if "n_bad_values" in gauge_days.columns else F.lit(0)
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    per_file = gauge_days.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(
-            F.col("year").isNull()
-            | F.col("month").isNull()
-            | F.col("date").isNull()
-            | _day_of(F.col("year"), F.col("month"), F.col("date")).isNull()
-        ).alias("n_bad"),
-        bad_values.alias("n_bad_values"),
-    )
+    per_file = found.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_bad", "n_bad_values")])
     files = gauge_files.select(
         "source_file",
         "station_id",
@@ -104,22 +127,17 @@ def valid_rows(gauge_days: DataFrame, valid: DataFrame) -> DataFrame:
     return rows.withColumn("day", _day_of(F.col("year"), F.col("month"), F.col("date")))
 
 
-def dedup_readings(rows: DataFrame) -> DataFrame:
+def dedup_readings(rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Keep, per station and day, the first row in source order.
 
     Source order is ``source_file`` (binary order) then ``line_no``. The kept
     row wins whole, even when its hours are blank or sentinels; later copies
-    are dropped, never merged hour by hour. Rows are dealt by (station_id, day)
-    before any is sorted, so re-delivered archives spread evenly and no task has to
-    sort all that it read.
+    are dropped, never merged hour by hour. Rows are dealt by station and span of years
+    before any is sorted, so re-delivered archives spread over many tasks, no task has to
+    sort all that it read, and most of a station's equal values meet in one task.
     """
-    first = Window.partitionBy("station_id", "day").orderBy("source_file", "line_no")
-    return (
-        rows.repartition("station_id", "day")
-        .withColumn("_rn", F.row_number().over(first))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    spans = dealt(rows.withColumn("span", span_of(F.col("day"))), n_tasks, "station_id", "span")
+    return first_copies(spans, "station_id", "span", "day").drop("span")
 
 
 def revised_days(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -154,9 +172,9 @@ def revised_days(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def hours_of(rows: DataFrame) -> DataFrame:
-    """Day rows as station_id, day and ``raw``, the 24 hourly values as read (NaN as NULL)."""
-    return rows.select("station_id", "day", F.array(*[clean_double(F.col(c)) for c in HOUR_FIELDS]).alias("raw"))
+def hours_of(rows: DataFrame, *more: str) -> DataFrame:
+    """Day rows as station_id, day, ``raw``, the 24 hourly values as read (NaN as NULL), and ``more`` columns."""
+    return rows.select("station_id", "day", F.array(*[clean_double(F.col(c)) for c in HOUR_FIELDS]).alias("raw"), *more)
 
 
 def station_days(kept: DataFrame, rows: DataFrame) -> DataFrame:

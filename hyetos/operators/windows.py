@@ -6,8 +6,9 @@ enough hours before them, in one short array. With running totals T over that ar
 the window of d hours that ends at hour i holds ``T[i + 1] - T[i + 1 - d]``: one
 subtraction, whatever d is. Totals are whole numbers, so depths and ties are exact.
 
-Tasks hold some years of one station at a time. A long record is spread over many tasks, and
-a re-delivered one costs nothing extra, since its repeated days are gone by then.
+Tasks hold some years of one station at a time, so a long record is spread over many tasks.
+Repeated days may still be among the rows; they are dropped in the same tasks, so that day
+rows move only once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hyetos.operators.records import UNITS_PER_MM
+from hyetos.operators.records import SPAN, UNITS_PER_MM, dealt, first_copies, span_of
 from hyetos.settings import DEFAULTS, SCALES, Settings
 from hyetos.sources.tables import ship_package
 
@@ -31,17 +32,15 @@ YEARS = (
     f"obs_months int, rec_months int, maxima array<struct<{WINDOW.replace(' ', ':').replace(',:', ', ')}, end_time:timestamp_ntz>>"
 )
 HOURS = f"station_id string, ts timestamp_ntz, {WINDOW}"
-# What a year adds to its station's statistics at each scale: how often each value occurs; sums
-# over pairs of consecutive values, with the first and last value to pair across years; and
-# the year's share of each block longer than a day.
+# What a span of years adds to its station's statistics at each scale: how often each value occurs;
+# sums over pairs of consecutive values, with the first and last value to pair across spans; and
+# the span's share of each block longer than a day. The first year of a span holds them for all.
 COUNTS = "scale string, x double, c long"
 PAIRS = "scale string, n_values long, sx double, sy double, sxx double, syy double, sxy double, x_min double, x_max double, y_min double, y_max double, first double, last double"
 PARTS = "scale string, block int, n_observed long, units long"
 SERIES = {"counts": COUNTS, "pairs": PAIRS, "parts": PARTS}
 # Hours written for one duration before the next follows: times then repeat within short reach, which compresses well.
 STRETCH = 168
-# Years of a station that are summed up together: handing them to a task one by one would take longer than the sums.
-SPAN = 10
 
 
 @dataclass
@@ -62,56 +61,73 @@ class StationYear:
         self.totals = np.concatenate([[0], np.cumsum(self.units)])
         self.seen = np.concatenate([[0], np.cumsum(self.valid)])
 
-    def windows(self, duration: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Units of rain, observed hours and hours inside the record, for the window that ends at each hour of the year."""
-        first, n = self.lead + 1, len(self.rain) + 1
-        units, seen = (v[first:].copy() for v in (self.totals, self.seen))
+    def _within(self, totals: np.ndarray, duration: int) -> np.ndarray:
+        """What running totals gain in the window that ends at each hour of the year."""
+        first, n = self.lead + 1, len(totals)
         # Windows that begin with the record have nothing before them to subtract.
         before = slice(max(first - duration, 0), max(n - duration, 0))
-        begun = n - first - (before.stop - before.start)
-        units[begun:] -= self.totals[before]
-        seen[begun:] -= self.seen[before]
-        return units, seen, np.minimum(np.arange(first, n), duration)
+        gained = totals[first:].copy()
+        gained[n - first - (before.stop - before.start) :] -= totals[before]
+        return gained
+
+    def windows(self, duration: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Units of rain, observed hours and hours inside the record, for the window that ends at each hour of the year."""
+        length = np.minimum(np.arange(self.lead + 1, len(self.rain) + 1), duration)
+        return self._within(self.totals, duration), self._within(self.seen, duration), length
+
+    def deepest(self, duration: int) -> tuple[int, int, int, int] | None:
+        """The window with most rain, the first on ties: its last hour of the year, units of rain, observed hours and hours inside the record."""
+        units = self._within(self.totals, duration)
+        best = int(units.argmax())
+        if not units[best]:  # Without rain, it is the first window with an observed hour.
+            best = int((self._within(self.seen, duration) > 0).argmax())
+        end = self.lead + best + 1
+        length = min(end, duration)
+        seen = int(self.seen[end] - self.seen[end - length])
+        return (best, int(units[best]), seen, length) if seen else None
 
     def times(self) -> np.ndarray:
         """When each hour of the year begins."""
         return (np.arange(self.lead, len(self.rain)) + self.start * 24).astype("M8[h]")
 
-    def blocks(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Units of rain and observed hours of the year's blocks of ``width`` hours, from its first midnight."""
-        return tuple(v[self.lead :].reshape(-1, width).sum(axis=1) for v in (self.units, self.valid))
-
 
-def _listed(years: list[list[tuple]], schema: str) -> pa.Array:
-    """A list of structs per year, from the rows or equally long columns of each; text is given as the number of its scale."""
+def _listed(parts: list[tuple], schema: str, n_years: int) -> pa.Array:
+    """A list of structs per year, all in the first, from equally long columns of each part; text is given as the number of its scale."""
     kinds = {"double": pa.float64(), "int": pa.int32(), "long": pa.int64()}
     fields = [c.split() for c in schema.split(", ")]
-    columns = [np.concatenate(c) for c in zip(*[part for parts in years for part in parts])] or [[]] * len(fields)
+    columns = [np.concatenate(c) for c in zip(*parts)] or [[]] * len(fields)
     labels = pa.array([label for label, _ in SCALES])
     values = [labels.take(pa.array(c, pa.int32())) if k == "string" else pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)]
-    ends = np.cumsum([0, *[sum(len(part[0]) for part in parts) for parts in years]])
+    ends = [0, *[len(columns[0])] * n_years]
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(values, [name for name, _ in fields]))
 
 
-def _series(year: StationYear, settings: Settings) -> tuple[list[tuple], list[tuple], list[tuple]]:
-    """One year's parts of the ``SERIES`` columns."""
+def _series(years: list[StationYear], settings: Settings) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """What consecutive years add to the ``SERIES`` columns."""
+    rain, units, valid = (np.concatenate([getattr(y, name)[y.lead :] for y in years]) for name in ("rain", "units", "valid"))
+    # Totals may pass 64 bits and wrap; their differences are right all the same.
+    totals, observed = (np.concatenate([[0], np.cumsum(v)]) for v in (units, valid))
     counts, pairs, parts = [], [], []
     for scale, (_, width) in enumerate(SCALES):
         if width <= 24:
-            units, seen = year.blocks(width)
-            whole = seen / width >= settings.min_window_completeness if width > 1 else seen > 0
-            v = units[whole] / UNITS_PER_MM if width > 1 else year.rain[year.lead :][whole]
+            seen = np.diff(observed[::width])
+            whole = seen / width >= settings.min_window_completeness if width > 1 else valid
+            v = np.diff(totals[::width])[whole] / UNITS_PER_MM if width > 1 else rain[whole]
             if len(v):
                 x, y = v[:-1], v[1:]
                 ends = [x.min(), x.max(), y.min(), y.max()] if len(x) else [None] * 4
                 pairs.append((scale, len(v), x.sum(), y.sum(), x @ x, y @ y, x @ y, *ends, v[0], v[-1]))
-                values, n = np.unique(v, return_counts=True)
+                # Most hours are dry: only the others have to be sorted.
+                wet = v[v != 0]
+                values, n = np.unique(wet, return_counts=True)
+                if len(wet) < len(v):
+                    values, n = np.append(values, 0.0), np.append(n, len(v) - len(wet))
                 counts.append((np.repeat(scale, len(values)), values, n))
         else:
-            units, seen = year.blocks(24)
-            day = year.start + year.lead // 24 - year.first_dn
-            block, first = np.unique((day + np.arange(len(units))) // (width // 24), return_index=True)
-            parts.append((np.repeat(scale, len(block)), block, np.add.reduceat(seen, first), np.add.reduceat(units, first)))
+            first, n_days, days = years[0].start + years[0].lead // 24 - years[0].first_dn, len(rain) // 24, width // 24
+            block = np.arange(first // days, (first + n_days - 1) // days + 1)
+            edges = np.clip(np.append(block, block[-1] + 1) * days - first, 0, n_days) * 24
+            parts.append((np.repeat(scale, len(block)), block, np.diff(observed[edges]), np.diff(totals[edges])))
     return counts, [tuple([v] for v in p) for p in pairs], parts
 
 
@@ -139,18 +155,31 @@ def _read_years(group: pa.Table, span: int, days_back: int, settings: Settings)
     return found
 
 
-def _each_year(kept: DataFrame, bounds: DataFrame, durations: tuple[int, ...], settings: Settings, make: Callable[[list[StationYear]], pa.Table], schema: str, span: int = 1) -> DataFrame:
-    """The rows that ``make`` gives for every station and calendar year of its record, ``span`` years at a time."""
-    ship_package(kept.sparkSession)
+def _each_year(
+    days: DataFrame,
+    bounds: DataFrame,
+    durations: tuple[int, ...],
+    settings: Settings,
+    make: Callable[[list[StationYear]], pa.Table],
+    schema: str,
+    span: int = 1,
+    n_tasks: int | None = None,
+) -> DataFrame:
+    """The rows that ``make`` gives for every station and calendar year of its record, ``span`` years at a time.
+
+    Where ``days`` name their source_file and line_no, the first copy of each day counts.
+    """
+    ship_package(days.sparkSession)
+    source = [c for c in ("source_file", "line_no") if c in days.columns]
     days_back = math.ceil((max(durations, default=1) - 1) / 24)
 
     def spans(first: Column, last: Column) -> Column:
         """Every span from that of one day to that of another."""
-        return F.explode(F.sequence(*[F.floor(F.year(d) / span).cast("int") for d in (first, last)])).alias("span")
+        return F.explode(F.sequence(span_of(first, span), span_of(last, span))).alias("span")
 
-    days = kept.select(
+    rows = days.select(
         "station_id", spans(F.col("day"), F.date_add("day", days_back)), F.unix_date("day").alias("dn"), "raw",
-        F.lit(None).cast("int").alias("first_dn"), F.lit(None).cast("int").alias("last_dn"),
+        F.lit(None).cast("int").alias("first_dn"), F.lit(None).cast("int").alias("last_dn"), *source,
     )
     # A row for each span of a record tells where the record ends, and stands for years without any kept day.
     marks = bounds.select(
@@ -164,7 +193,10 @@ def _each_year(kept: DataFrame, bounds: DataFrame, durations: tuple[int, ...], s
         return make(years) if years else empty
 
     # Years first: a task then writes the same year of many stations in a row, whose times are alike.
-    return days.unionByName(marks).groupBy("span", "station_id").applyInArrow(summarise, schema)
+    together = dealt(rows.unionByName(marks, allowMissingColumns=True), n_tasks, "span", "station_id")
+    if source:
+        together = first_copies(together, "span", "station_id", "dn").drop(*source)
+    return together.groupBy("span", "station_id").applyInArrow(summarise, schema)
 
 
 def record_bounds(rows: DataFrame) -> DataFrame:
@@ -172,10 +204,13 @@ def record_bounds(rows: DataFrame) -> DataFrame:
     return rows.groupBy("station_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
-def station_years(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAULTS, durations: tuple[int, ...] | None = None, series: bool = False) -> DataFrame:
+def station_years(
+    days: DataFrame, bounds: DataFrame, settings: Settings = DEFAULTS, durations: tuple[int, ...] | None = None, series: bool = False, n_tasks: int | None = None
+) -> DataFrame:
     """One row per station and calendar year of its record.
 
-    ``kept`` has the days that count with their hours (``raw``), ``bounds`` the ends of each record. Returned
+    ``days`` have their hours (``raw``) and, if some are repeated, their place in the
+    source; ``bounds`` are the ends of each record. Returned
     are n_hours, n_observed, n_sentinel, n_implausible, the months (as bits) with
     observed hours and those in the record, and ``maxima``: for each of ``durations``
     (those of the settings, if not given) the window with most rain that ends in this year, the
@@ -190,25 +225,23 @@ def station_years(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAU
         rain, valid = year.rain[year.lead :], year.valid[year.lead :]
         maxima = []
         for d in durations:
-            units, seen, length = year.windows(d)
-            best = int(np.where(seen > 0, units, -1).argmax())
-            if seen[best]:
+            if found := year.deepest(d):
+                best, units, seen, length = found
                 end_time = np.datetime64(year.start * 24 + year.lead + best, "h").astype("M8[us]").item()
-                maxima.append({"duration_hr": d, "units": int(units[best]), "n_observed": int(seen[best]), "n_window": int(length[best]), "end_time": end_time})
+                maxima.append({"duration_hr": d, "units": units, "n_observed": seen, "n_window": length, "end_time": end_time})
         day = np.arange(len(rain) // 24) + year.start + year.lead // 24
         month = 1 << (day.astype("M8[D]").astype("M8[M]").astype(int) % 12 + 1)
-        bits = [int(np.bitwise_or.reduce(m, initial=0)) for m in (month[valid.reshape(-1, 24).any(axis=1)], month)]
+        bits = [int(np.bitwise_or.reduce(m, initial=0)) for m in (month[np.diff(year.seen[year.lead :: 24]) > 0], month)]
         counts = len(rain), int(valid.sum()), int((rain < settings.valid_min).sum()), int((rain > settings.max_plausible_hourly_mm).sum())
         return year.station_id, year.year, year.first_dn, year.last_dn, *counts, *bits, maxima
 
     def summarise(years: list[StationYear]) -> pa.Table:
         columns = [pa.array(c, k) for c, k in zip(zip(*map(values, years)), kinds)]
-        listed = zip(*[_series(year, settings) for year in years]) if series else []
-        more = [_listed(c, fields) for c, fields in zip(listed, SERIES.values())]
+        more = [_listed(c, fields, len(years)) for c, fields in zip(_series(years, settings), SERIES.values())] if series else []
         return pa.table([*columns, *more], names=[*[c.split()[0] for c in YEARS.split(", ")[:11]], *list(SERIES)[: len(more)]])
 
     more = [f"{name} array<struct<{', '.join(c.replace(' ', ':') for c in fields.split(', '))}>>" for name, fields in SERIES.items()] if series else []
-    return _each_year(kept, bounds, durations, settings, summarise, ", ".join([YEARS, *more]), SPAN)
+    return _each_year(days, bounds, durations, settings, summarise, ", ".join([YEARS, *more]), SPAN, n_tasks)
 
 
 def day_series(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -217,7 +250,7 @@ def day_series(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return station_years(kept, record_bounds(kept), settings, (), series=True)
 
 
-def hourly_windows(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def hourly_windows(days: DataFrame, bounds: DataFrame, settings: Settings = DEFAULTS, n_tasks: int | None = None) -> DataFrame:
     """One row per station, hour ``ts`` and duration: units of rain, observed hours and hours inside the record."""
 
     def in_stretches(values: np.ndarray) -> np.ndarray:
@@ -234,7 +267,7 @@ def hourly_windows(kept: DataFrame, bounds: DataFrame, settings: Settings = DEFA
         found = pa.table([in_stretches(c) for c in columns], names=["ts", "duration_hr", "units", "n_observed", "n_window"])
         return found.add_column(0, "station_id", pa.repeat(year.station_id, len(found)))
 
-    return _each_year(kept, bounds, settings.durations_hr, settings, lambda years: pa.concat_tables(map(spread, years)), HOURS)
+    return _each_year(days, bounds, settings.durations_hr, settings, lambda years: pa.concat_tables(map(spread, years)), HOURS, n_tasks=n_tasks)
 
 
 def rolling_depth(hours: DataFrame) -> DataFrame:

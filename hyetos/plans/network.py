@@ -11,6 +11,7 @@ later layer.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -22,6 +23,10 @@ from hyetos.settings import DEFAULTS, Settings
 from hyetos.sources.tables import read_table, work_dir
 
 
+# Day rows for one task: with their hours they take some 100 MB there.
+ROWS_PER_TASK = 250_000
+
+
 class Network:
     """All stations of one input folder, under one set of settings."""
 
@@ -80,9 +85,19 @@ class Network:
         return self.spark.read.parquet(path)
 
     # -- records -----------------------------------------------------------
+    @cached_property
+    def file_records(self) -> DataFrame:
+        return self._cut(records.file_records(self.gauge_days), "files")
+
+    @cached_property
+    def n_tasks(self) -> int:
+        """How many tasks day rows are dealt to. Their compressed size would tell Spark little: most hours are dry."""
+        n_rows = self.file_records.agg(F.sum("n_rows")).first()[0] or 0
+        return max(math.ceil(n_rows / ROWS_PER_TASK), self.spark.sparkContext.defaultParallelism)
+
     @cached_property
     def rejected_files(self) -> DataFrame:
-        return records.file_validation(self.gauge_files, self.gauge_days)
+        return records.file_validation(self.gauge_files, self.file_records)
 
     @cached_property
     def valid_files(self) -> DataFrame:
@@ -94,16 +109,23 @@ class Network:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return records.dedup_readings(self.rows)
+        return records.dedup_readings(self.rows, self.n_tasks)
 
     @cached_property
     def hours(self) -> DataFrame:
         """The kept days with their 24 values."""
         return records.hours_of(self.kept)
 
+    @cached_property
+    def readings(self) -> DataFrame:
+        """All days of valid files with their 24 values and their place in the source, repeated ones included."""
+        return records.hours_of(self.rows, "source_file", "line_no")
+
     @cached_property
     def bounds(self) -> DataFrame:
-        return windows.record_bounds(self.rows)
+        """First and last day of every station's record."""
+        valid = self.file_records.join(self.valid_files.select("source_file"), "source_file", "left_semi")
+        return valid.groupBy("station_id").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
 
     @cached_property
     def days(self) -> DataFrame:
@@ -120,7 +142,7 @@ class Network:
 
     # -- years and maxima ----------------------------------------------------
     def _years(self, durations: tuple[int, ...], series: bool = False) -> DataFrame:
-        years = windows.station_years(self.hours, self.bounds, self.settings, durations, series)
+        years = windows.station_years(self.readings, self.bounds, self.settings, durations, series, self.n_tasks)
         return self._cut(extremes.year_completeness(years, self.settings), "years")
 
     @cached_property
@@ -143,7 +165,7 @@ class Network:
 
     @cached_property
     def hourly_windows(self) -> DataFrame:
-        return windows.hourly_windows(self.hours, self.bounds, self.settings)
+        return windows.hourly_windows(self.readings, self.bounds, self.settings, self.n_tasks)
 
     @cached_property
     def maxima(self) -> DataFrame:

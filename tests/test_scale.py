@@ -10,6 +10,7 @@ import pytest
 from conftest import record, tables
 
 from hyetos.operators import records, windows
+from hyetos.plans import network
 from hyetos.plans.network import Network
 
 
@@ -62,3 +63,19 @@ def test_hours_of_a_day_are_timed_at_once(spark):
         assert sorted(r.ts for r in series.collect()) == [dt.datetime(2020, 3, 29, h) for h in range(24)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_tasks_follow_the_number_of_day_rows(spark, monkeypatch):
+    monkeypatch.setattr(network, "ROWS_PER_TASK", 10)
+    net = Network(spark, *tables(spark, record("A", dt.date(2000, 1, 1), 200, 1.0)))
+    assert net.n_tasks == 20
+    # Dry hours compress to almost nothing, so Spark must not merge tasks by their bytes.
+    assert re.search(r"hashpartitioning\(station_id#\d+, span#\d+, 20\), REPARTITION_BY_NUM", _plan(net.kept))
+
+
+def test_day_rows_with_repeats_move_once_to_their_years(spark):
+    first, again = record("A", dt.date(2000, 1, 1), 3, 1.0, "a.csv"), record("A", dt.date(2000, 1, 1), 3, 2.0, "b.csv")
+    net = Network(spark, *tables(spark, again + first))
+    assert _plan(net.hourly_windows).count("REPARTITION_BY") == 1
+    assert not re.search(r"hashpartitioning\(station_id#\d+, day#\d+", _plan(net.hourly_windows))
+    assert {(m.duration_hr, m.units / records.UNITS_PER_MM) for r in net.years.collect() for m in r.maxima} >= {(1, 1.0), (72, 72.0)}
