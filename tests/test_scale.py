@@ -8,6 +8,7 @@ import re
 import pyarrow as pa
 import pytest
 from conftest import record, tables
+from pyspark.sql import functions as F
 
 from hyetos.operators import records, windows
 from hyetos.plans import network
@@ -79,3 +80,13 @@ def test_day_rows_with_repeats_move_once_to_their_years(spark):
     assert _plan(net.hourly_windows).count("REPARTITION_BY") == 1
     assert not re.search(r"hashpartitioning\(station_id#\d+, day#\d+", _plan(net.hourly_windows))
     assert {(m.duration_hr, m.units / records.UNITS_PER_MM) for r in net.years.collect() for m in r.maxima} >= {(1, 1.0), (72, 72.0)}
+
+
+def test_hours_of_one_year_are_written_together(spark):
+    years = (1990, 2000, 2010)
+    rows = [r for i in range(12) for y in years for r in record(f"{y}-{i}", dt.date(y, 1, 1), 1, 1.0)]
+    hours = Network(spark, *tables(spark, rows)).hourly_windows
+    places = hours.select(F.year("ts").alias("year"), F.spark_partition_id().alias("task")).distinct().collect()
+    # Files with many years hold too many times for Parquet to number them.
+    assert {r.year for r in places} == set(years)
+    assert len(places) <= 2 * len(years)
