@@ -18,6 +18,9 @@ output. Missing days are found from the dates alone.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,9 +175,18 @@ def revised_days(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def hours_of(rows: DataFrame, *more: str) -> DataFrame:
-    """Day rows as station_id, day, ``raw``, the 24 hourly values as read (NaN as NULL), and ``more`` columns."""
-    return rows.select("station_id", "day", F.array(*[clean_double(F.col(c)) for c in HOUR_FIELDS]).alias("raw"), *more)
+def hours_of(rows: DataFrame, *more: str, brief: bool = False) -> DataFrame:
+    """Day rows as station_id, day, ``raw``, the 24 hourly values as read (NaN as NULL), and ``more`` columns.
+
+    With ``brief``, a day whose hours are all alike has that one value. Most days are dry, so
+    far less is then moved and sorted.
+    """
+    first, *others = HOUR_FIELDS
+    raw = F.array(*[clean_double(F.col(c)) for c in HOUR_FIELDS])
+    if brief:
+        alike = reduce(and_, [F.col(c).eqNullSafe(F.col(first)) for c in others])
+        raw = F.when(alike, F.array(clean_double(F.col(first)))).otherwise(raw)
+    return rows.select("station_id", "day", raw.alias("raw"), *more)
 
 
 def station_days(kept: DataFrame, rows: DataFrame) -> DataFrame:

@@ -58,11 +58,8 @@ class StationYear:
     lead: int
     rain: np.ndarray  # mm per hour as read, NaN where missing
     valid: np.ndarray
-
-    def __post_init__(self) -> None:
-        self.units = np.rint(np.where(self.valid, self.rain, 0) * UNITS_PER_MM).astype(np.int64)
-        self.totals = np.concatenate([[0], np.cumsum(self.units)])
-        self.seen = np.concatenate([[0], np.cumsum(self.valid)])
+    totals: np.ndarray  # running totals before each hour and after the last: units of rain, and valid hours
+    seen: np.ndarray
 
     def _within(self, totals: np.ndarray, duration: int) -> np.ndarray:
         """What running totals gain in the window that ends at each hour of the year."""
@@ -107,9 +104,9 @@ def _listed(parts: list[tuple], schema: str, n_years: int) -> pa.Array:
 
 def _series(years: list[StationYear], settings: Settings) -> tuple[list[tuple], list[tuple], list[tuple]]:
     """What consecutive years add to the ``SERIES`` columns."""
-    rain, units, valid = (np.concatenate([getattr(y, name)[y.lead :] for y in years]) for name in ("rain", "units", "valid"))
-    # Totals may pass 64 bits and wrap; their differences are right all the same.
-    totals, observed = (np.concatenate([[0], np.cumsum(v)]) for v in (units, valid))
+    rain, valid = (np.concatenate([getattr(y, name)[y.lead :] for y in years]) for name in ("rain", "valid"))
+    # Totals run on from one year to the next, whose first is the last of the year before.
+    totals, observed = (np.concatenate([getattr(y, name)[y.lead + (y is not years[0]) :] for y in years]) for name in ("totals", "seen"))
     counts, pairs, parts = [], [], []
     for scale, (_, width) in enumerate(SCALES):
         if width <= 24:
@@ -147,14 +144,23 @@ def _read_years(group: pa.Table, span: int, days_back: int, settings: Settings)
     new_years = (years - 1970).astype("M8[Y]").astype("M8[D]").astype(int).tolist()
     start, end = max(first, new_years[0] - days_back), min(last, new_years[-1] - 1)
     grid = np.full((end - start + 1, 24), np.nan)
-    read = group.filter(pa.array(~marks))
-    grid[dn[~marks] - start] = read["raw"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 24)
+    read = group["raw"].filter(pa.array(~marks)).combine_chunks()
+    values, place = read.flatten().to_numpy(zero_copy_only=False), dn[~marks] - start
+    size = np.asarray(read.value_lengths())
+    alike, whole = size == 1, np.repeat(size, size) > 1
+    grid[place[alike]] = values[~whole, None]
+    grid[place[~alike]] = values[whole].reshape(-1, 24)
     valid = (grid >= settings.valid_min) & (grid <= settings.max_plausible_hourly_mm)
+    # Totals are summed once for all years. They may pass 64 bits and wrap; their differences are right all the same.
+    totals, seen = np.zeros((2, grid.size + 1), np.int64)
+    np.cumsum(np.rint(np.where(valid, grid, 0) * UNITS_PER_MM).astype(np.int64), out=totals[1:])
+    np.cumsum(valid, out=seen[1:])
     found = []
     for year, new_year, next_year in zip(years.tolist(), new_years, new_years[1:]):
         begin = max(first, new_year - days_back)
-        days = slice(begin - start, min(last, next_year - 1) - start + 1)
-        found.append(StationYear(station, year, first, last, begin, max(new_year - begin, 0) * 24, grid[days].ravel(), valid[days].ravel()))
+        at, end = (begin - start) * 24, (min(last, next_year - 1) - start + 1) * 24
+        hours = [v[at:end] for v in (grid.ravel(), valid.ravel())]
+        found.append(StationYear(station, year, first, last, begin, max(new_year - begin, 0) * 24, *hours, totals[at : end + 1], seen[at : end + 1]))
     return found
 
 
@@ -171,7 +177,8 @@ def _each_year(
 ) -> DataFrame:
     """The rows that ``make`` gives for every station and calendar year of its record, ``span`` years at a time.
 
-    Where ``days`` name their source_file and line_no, the first copy of each day counts.
+    ``days`` hold in ``raw`` 24 values, or one if all are alike. Where they name their
+    source_file and line_no, the first copy of each day counts.
     With ``shares``, the stations of a span are kept together in so many parts.
     """
     ship_package(days.sparkSession)
@@ -191,7 +198,7 @@ def _each_year(
         "station_id", spans(F.col("first_day"), F.col("last_day")), F.lit(None).cast("int").alias("dn"),
         F.lit(None).cast("array<double>").alias("raw"), F.unix_date("first_day").alias("first_dn"), F.unix_date("last_day").alias("last_dn"),
     )
-    empty = make([StationYear("", 1970, 0, 0, 0, 0, np.zeros(24), np.zeros(24, bool))]).slice(0, 0)
+    empty = make([StationYear("", 1970, 0, 0, 0, 0, np.zeros(24), np.zeros(24, bool), np.zeros(25, int), np.zeros(25, int))]).slice(0, 0)
 
     def summarise(group: pa.Table) -> pa.Table:
         years = _read_years(group, span, days_back, settings)

@@ -205,7 +205,9 @@ def descriptive_profile_of(net: Network) -> DataFrame:
 
 
 def descriptive_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return descriptive_profile_of(_net(spark, tables_dir, share_days=True))
+    net = _net(spark, tables_dir, share_days=True)
+    net.years = net.station_years((), series=True)  # no column needs their largest windows
+    return descriptive_profile_of(net)
 
 
 # -- annual maxima -------------------------------------------------------------

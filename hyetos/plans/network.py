@@ -118,8 +118,8 @@ class Network:
 
     @cached_property
     def readings(self) -> DataFrame:
-        """All days of valid files with their 24 values and their place in the source, repeated ones included."""
-        return records.hours_of(self.rows, "source_file", "line_no")
+        """All days of valid files with their values, in brief, and their place in the source, repeated ones included."""
+        return records.hours_of(self.rows, "source_file", "line_no", brief=True)
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -141,7 +141,8 @@ class Network:
             self.days.unpersist()
 
     # -- years and maxima ----------------------------------------------------
-    def _years(self, durations: tuple[int, ...], series: bool = False) -> DataFrame:
+    def station_years(self, durations: tuple[int, ...], series: bool = False) -> DataFrame:
+        """Station-years with the largest windows of these durations and, if asked for, the series behind all statistics."""
         years = windows.station_years(self.readings, self.bounds, self.settings, durations, series, self.n_tasks)
         return self._cut(extremes.year_completeness(years, self.settings), "years")
 
@@ -151,17 +152,17 @@ class Network:
 
         With ``share_days``, the same pass over the hours also gives the series behind all statistics.
         """
-        return self._years(self.settings.durations_hr, self.share_days)
+        return self.station_years(self.settings.durations_hr, self.share_days)
 
     @cached_property
     def series(self) -> DataFrame:
         """Station-years with the series behind the statistics."""
-        return self.years if self.share_days else self._years((), series=True)
+        return self.years if self.share_days else self.station_years((), series=True)
 
     @cached_property
     def calendar(self) -> DataFrame:
         """Station-years for reports on quality alone; windows are not computed for them."""
-        return self.years if self.share_days or "years" in self.__dict__ else self._years(())
+        return self.years if self.share_days or "years" in self.__dict__ else self.station_years(())
 
     @cached_property
     def hourly_windows(self) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 
 import pyarrow as pa
 import pytest
-from conftest import record, tables
+from conftest import day_row, record, tables
 from pyspark.sql import functions as F
 
 from hyetos.operators import records, windows
@@ -47,6 +47,15 @@ def test_years_of_a_station_are_summed_together(spark):
     assert sorted(r.n for r in together.collect()) == [2, 3]  # 2008 and 2009, then 2010 to 2012
 
 
+def test_days_of_equal_hours_travel_as_one_value(spark):
+    # Made-up readings: a dry day, one with rain in a single hour, one without any reading.
+    days = [day_row("A", dt.date(2000, 1, i), hours, line=i) for i, hours in enumerate((0.0, [0.0] * 23 + [1.0], None), 1)]
+    net = Network(spark, *tables(spark, days))
+    assert [len(r.raw) for r in net.readings.orderBy("day").collect()] == [1, 24, 1]
+    year = net.years.first()
+    assert (year.n_hours, year.n_observed, [m.units for m in year.maxima]) == (72, 48, [records.UNITS_PER_MM] * len(year.maxima))
+
+
 def test_windows_reach_back_to_years_summed_elsewhere(spark):
     net = Network(spark, *tables(spark, record("A", dt.date(2009, 12, 30), 4, 1.0)))
     deepest = {(r.year, m.duration_hr): (m.units / records.UNITS_PER_MM, m.n_window, m.end_time) for r in net.years.collect() for m in r.maxima}
