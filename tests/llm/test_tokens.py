@@ -7,6 +7,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from corpus_fixtures import make_docs, vocabulary  # fixtures
 from pyspark.sql import functions as F
@@ -103,7 +104,11 @@ def test_pieces_have_the_best_score_and_decode(spark, make_docs, vocabulary):
     assert len(checked) == len(ROWS) and all(r.intact for r in checked)
     damaged = encoded.where("n_pieces > 1").withColumn("ids", F.slice("ids", 1, F.size("ids") - 1))
     assert not any(r.intact for r in piece_encoding.check_pieces(spark, damaged, path).collect())
-    words = piece_encoding.PieceWords(SentencePieceProcessor(model_file=path), merged=False)
+    library = SentencePieceProcessor(model_file=path)
+    ids = [library.encode(t or "") for _, t in ROWS]
+    joined = piece_encoding.joined_pieces(piece_encoding.piece_bytes(path), pa.array([[5], *ids], pa.list_(pa.int32())).slice(1))
+    assert [t.decode().removeprefix(" ") for t in joined.to_pylist()] == [library.decode(i) for i in ids]
+    words = piece_encoding.PieceWords(library, merged=False)
     scores = {p: s[0] for p, s in words.endings.items() if s}
 
     def best(word):
