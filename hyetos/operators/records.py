@@ -130,6 +130,19 @@ def valid_rows(gauge_days: DataFrame, valid: DataFrame) -> DataFrame:
     return rows.withColumn("day", _day_of(F.col("year"), F.col("month"), F.col("date")))
 
 
+def thin_out(rows: DataFrame, stations: list[str], n_tasks: int | None = None) -> DataFrame:
+    """All rows, but of these stations only the first copy of each day.
+
+    A station delivered again and again has more rows for a few years than one task should
+    get. Its rows are dealt by day here, so that their number may grow.
+    """
+    if not stations:
+        return rows
+    crowded = F.col("station_id").isin(stations)
+    firsts = first_copies(dealt(rows.where(crowded), n_tasks, "station_id", "day"), "station_id", "day")
+    return rows.where(~F.coalesce(crowded, F.lit(False))).unionByName(firsts)
+
+
 def dedup_readings(rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Keep, per station and day, the first row in source order.
 

@@ -107,9 +107,21 @@ class Network:
     def rows(self) -> DataFrame:
         return records.valid_rows(self.gauge_days, self.valid_files)
 
+    @cached_property
+    def crowded(self) -> list[str]:
+        """Stations with more rows in a span of years than a task should get. They are few, as each has that many."""
+        n_spans = records.span_of(F.max("last_day")) - records.span_of(F.min("first_day")) + 1
+        found = self.file_records.groupBy("station_id").agg(F.sum("n_rows").alias("n_rows"), n_spans.alias("n_spans"))
+        return [r.station_id for r in found.where((F.col("n_rows") > F.col("n_spans") * ROWS_PER_TASK) & F.col("station_id").isNotNull()).collect()]
+
+    @cached_property
+    def thinned(self) -> DataFrame:
+        """Rows of valid files, without most copies of days that were delivered very often."""
+        return records.thin_out(self.rows, self.crowded, self.n_tasks)
+
     @cached_property
     def kept(self) -> DataFrame:
-        return records.dedup_readings(self.rows, self.n_tasks)
+        return records.dedup_readings(self.thinned, self.n_tasks)
 
     @cached_property
     def hours(self) -> DataFrame:
@@ -118,8 +130,8 @@ class Network:
 
     @cached_property
     def readings(self) -> DataFrame:
-        """All days of valid files with their values, in brief, and their place in the source, repeated ones included."""
-        return records.hours_of(self.rows, "source_file", "line_no", brief=True)
+        """The days of valid files with their values, in brief, and their place in the source; some are repeated."""
+        return records.hours_of(self.thinned, "source_file", "line_no", brief=True)
 
     @cached_property
     def bounds(self) -> DataFrame:

@@ -25,6 +25,16 @@ def test_day_rows_are_dealt_before_they_are_sorted(spark):
     assert _plan(net.kept).count("Sort [station_id") == 1
 
 
+def test_a_station_delivered_very_often_is_spread_by_day(spark, monkeypatch):
+    monkeypatch.setattr(network, "ROWS_PER_TASK", 10)
+    copies = [row for i in range(4) for row in record("A", dt.date(2000, 1, 1), 3, 1.0 + i, f"{i}/A.csv")]
+    net = Network(spark, *tables(spark, [*copies, *record("B", dt.date(2000, 1, 1), 3, 9.0)]))
+    assert net.crowded == ["A"]
+    assert re.search(r"hashpartitioning\(station_id#\d+, day#\d+, \d+\), REPARTITION", _plan(net.kept))
+    assert sorted((r.station_id, r.source_file, r.HRF01) for r in net.kept.collect()) == [("A", "0/A.csv", 1.0)] * 3 + [("B", "B.csv", 9.0)] * 3
+    assert {r.station_id: r.maxima[0].units // records.UNITS_PER_MM for r in net.years.collect()} == {"A": 1, "B": 9}
+
+
 def test_missing_days_are_found_from_dates_alone(spark):
     net = Network(spark, *tables(spark, record("A", dt.date(2000, 1, 1), 3, 1.0)))
     # Only distinct dates, not rows with hours, are sorted by station.
